@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import cubes, facts, reports
+from parcelscope.operators import cubes, facts, quality, reports
+from parcelscope.plans import publish
+from parcelscope.session import fresh_work_dir
+from parcelscope.sources import schema as S
+from parcelscope.sources import writers as W
 from parcelscope.sources.tables import load_sources
 
 
@@ -195,3 +199,165 @@ def top_categories(spark, source_dir, year=None, state=None, min_eligible: int =
 
 def investigation_focus(spark, source_dir, year=None, state=None, min_eligible: int = 100):
     return cubes.investigation_focus(monthly_cube(spark, source_dir), year, state, min_eligible)
+
+
+# Loading, provenance and validation.
+
+def load_sources_summary(spark, source_dir):
+    """Bind all seven tables by name (failing on a missing table or column)
+    and count the rows read."""
+    from parcelscope.sources.manifest import source_row_counts
+
+    return source_row_counts(load_sources(spark, source_dir).by_table())
+
+
+def source_manifest(spark, source_dir):
+    from parcelscope.sources.manifest import source_manifest as manifest
+
+    return manifest(spark, source_dir)
+
+
+def _raw(spark, source_dir):
+    from parcelscope.sources.tables import read_raw_tables
+
+    return read_raw_tables(spark, source_dir)
+
+
+def check_shape(spark, source_dir):
+    return quality.check_shape(_raw(spark, source_dir))
+
+
+def check_null_keys(spark, source_dir):
+    return quality.check_null_keys(_raw(spark, source_dir))
+
+
+def check_unique_keys(spark, source_dir):
+    return quality.check_unique_keys(_raw(spark, source_dir))
+
+
+def check_foreign_keys(spark, source_dir):
+    return quality.check_foreign_keys(_raw(spark, source_dir))
+
+
+def check_review_scores(spark, source_dir):
+    return quality.check_review_scores(_raw(spark, source_dir)[S.REVIEWS])
+
+
+def check_purchase_timestamps(spark, source_dir):
+    return quality.check_purchase_timestamps(_raw(spark, source_dir)[S.ORDERS])
+
+
+def check_money(spark, source_dir):
+    return quality.check_money(_raw(spark, source_dir)[S.ITEMS])
+
+
+def validate_sources(spark, source_dir):
+    return quality.validate_sources(_raw(spark, source_dir))
+
+
+def validation_offenders(spark, source_dir, dest: str | None = None):
+    """Offending values per failed check; the offending source rows are also
+    written to one quarantine table per source under ``dest``."""
+    raw = _raw(spark, source_dir)
+    dest = dest or fresh_work_dir(spark, "quarantine")
+    for table, rows in quality.offending_rows(raw).items():
+        rows.write.mode("overwrite").parquet(f"{dest}/{table}")
+    return quality.validation_offenders(raw)
+
+
+# Reconciliation and warnings.
+
+def reconcile_grain(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return quality.reconcile_grain(s.orders, _order_fact(spark, source_dir))
+
+
+def reconcile_sales(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return quality.reconcile_sales(s.items, facts.order_fact(s.orders, s.customers, s.items, s.reviews))
+
+
+def reconcile_category_sales(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return quality.reconcile_category_sales(s.items, s.orders, _category_fact(spark, source_dir))
+
+
+def reconcile_model(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    cf = facts.category_fact(facts.category_items(s.items, s.products, s.translation), of)
+    return quality.reconcile_model(s.orders, s.items, of, cf)
+
+
+def reconcile_cube(spark, source_dir):
+    of = _order_fact(spark, source_dir)
+    return quality.reconcile_cube(reports.headline_kpis(of), cubes.monthly_cube(of))
+
+
+def reconcile_headline(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return quality.reconcile_headline(s.orders, s.items, reports.headline_kpis(_order_fact(spark, source_dir)))
+
+
+def quality_warnings(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return quality.quality_warnings(s.reviews, s.products, _order_fact(spark, source_dir))
+
+
+# Stored facts and published outputs.
+
+def _stored(spark, df, purpose):
+    path = fresh_work_dir(spark, purpose)
+    W.write_fact(df, path)
+    return W.read_fact(spark, path, df.schema)
+
+
+def build_order_fact(spark, source_dir):
+    """Build the order fact, store it partitioned by purchase year, and read
+    the stored table back."""
+    return _stored(spark, _order_fact(spark, source_dir), "order_fact")
+
+
+def build_seller_fact(spark, source_dir):
+    return _stored(spark, _seller_fact(spark, source_dir), "seller_fact")
+
+
+def build_category_fact(spark, source_dir):
+    return _stored(spark, _category_fact(spark, source_dir), "category_fact")
+
+
+def build_analytics(spark, source_dir, dest: str | None = None):
+    """Validate, build, reconcile and publish everything as one run; returns
+    the headline row as published."""
+    return publish.build_analytics(spark, source_dir, dest or fresh_work_dir(spark, "analytics"))
+
+
+def export_dashboard_snapshot(spark, source_dir, dest: str | None = None):
+    return publish.export_dashboard_snapshot(spark, load_sources(spark, source_dir),
+                                             dest or fresh_work_dir(spark, "snapshot"))
+
+
+def export_seller_queue(spark, source_dir, year=None, state=None, min_eligible: int = 100, dest: str | None = None):
+    return publish.export_seller_queue(spark, seller_cube(spark, source_dir),
+                                       dest or fresh_work_dir(spark, "seller_queue"), year, state, min_eligible)
+
+
+def audit_record(spark, source_dir, dest: str | None = None):
+    """The audit record of a validation and model build over the sources,
+    written as JSON (NULL fields kept) and read back."""
+    from datetime import datetime, timezone
+
+    from parcelscope.sources.manifest import source_manifest as manifest
+
+    started = datetime.now(timezone.utc)
+    raw = _raw(spark, source_dir)
+    s = load_sources(spark, source_dir)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    cf = facts.category_fact(facts.category_items(s.items, s.products, s.translation), of)
+    audit = publish.audit_record(
+        manifest(spark, source_dir), quality.validate_sources(raw), quality.reconcile_model(s.orders, s.items, of, cf),
+        quality.quality_warnings(s.reviews, s.products, of), started,
+    )
+    path = dest or fresh_work_dir(spark, "audit")
+    W.write_report_json(audit, path)
+    return spark.read.schema(audit.schema).json(path)
