@@ -361,3 +361,35 @@ def audit_record(spark, source_dir, dest: str | None = None):
     path = dest or fresh_work_dir(spark, "audit")
     W.write_report_json(audit, path)
     return spark.read.schema(audit.schema).json(path)
+
+
+# Models and rankings beyond the fixed reports.
+
+def late_delivery_risk_model(spark, source_dir, cutoff=None):
+    from parcelscope.operators import models
+
+    s = load_sources(spark, source_dir)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    return models.late_delivery_risk(of, s.sellers, facts.category_items(s.items, s.products, s.translation), cutoff)
+
+
+def review_score_model(spark, source_dir, cutoff=None):
+    from parcelscope.operators import models
+
+    s = load_sources(spark, source_dir)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    return models.low_review_risk(of, facts.category_items(s.items, s.products, s.translation), cutoff)
+
+
+def seller_late_rate_shrinkage(spark, source_dir):
+    return reports.seller_late_rate_shrinkage(_seller_fact(spark, source_dir))
+
+
+def dashboard_slice_bundle(spark, source_dir, year=None, state=None, min_eligible: int = 100,
+                           dest: str | None = None):
+    """All answers of one dashboard slice from one cube build; see
+    ``plans.dashboard``."""
+    from parcelscope.plans import dashboard
+
+    s = load_sources(spark, source_dir)
+    return dashboard.slice_bundle(spark, s, year, state, min_eligible, dest or fresh_work_dir(spark, "dashboard"))
