@@ -226,15 +226,19 @@ def offending_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if table in S.KEYED_TABLES:
             key = list(S.SPECS[table].key)
             reasons.append(F.when(_any_null(key), F.lit("null_keys")))
-            repeated = _key_counts(df, key).where(F.col("n") > 1).select(*key, F.lit(True).alias("_repeated"))
-            df = df.join(repeated, key, "left")
+            refs = [f"_ref_{k}" for k in key]
+            repeated = _key_counts(df, key).where(F.col("n") > 1).select(
+                *[F.col(k).alias(r) for k, r in zip(key, refs)], F.lit(True).alias("_repeated"))
+            on = [F.col(k) == F.col(r) for k, r in zip(key, refs)]
+            df = df.join(repeated, on, "left").drop(*refs)
             reasons.append(F.when(F.col("_repeated"), F.lit("unique_keys")))
         for child, column, parent in S.FOREIGN_KEYS:
             if child != table:
                 continue
-            flag = f"_orphan_{column}"
-            orphan = _orphans(raw[child], column, raw[parent]).select(column, F.lit(True).alias(flag))
-            df = df.join(orphan, df[column].eqNullSafe(orphan[column]), "left").drop(orphan[column])
+            flag, ref = f"_orphan_{column}", f"_ref_{column}"
+            orphan = _orphans(raw[child], column, raw[parent]).select(
+                F.col(column).alias(ref), F.lit(True).alias(flag))
+            df = df.join(orphan, F.col(column).eqNullSafe(F.col(ref)), "left").drop(ref)
             reasons.append(F.when(F.col(flag), F.lit(f"foreign_keys:{column}")))
         if table == S.REVIEWS:
             bad = F.col("review_score").isNull() | ~F.col("review_score").isin(C.REVIEW_SCORE_TEXTS)

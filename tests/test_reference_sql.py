@@ -1,0 +1,88 @@
+"""Each job equals its DuckDB reference SQL, on clean tables and on the
+dirty copy with NULLs, repeated rows and repeated keys."""
+
+import os
+
+import pytest
+
+from helpers import assert_same_rows, duck
+from parcelscope.operators import cubes, facts, quality, reports
+from parcelscope.plans import jobs
+
+CASES = {
+    "typed_order_items": (jobs.typed_order_items, facts.TYPED_ORDER_ITEMS_SQL),
+    "item_totals": (jobs.item_totals, facts.ITEM_TOTALS_SQL),
+    "review_totals": (jobs.review_totals, facts.REVIEW_TOTALS_SQL),
+    "category_items": (jobs.category_items, facts.CATEGORY_ITEMS_SQL),
+    "order_fact": (jobs.build_order_fact, facts.ORDER_FACT_SQL),
+    "seller_fact": (jobs.build_seller_fact, facts.SELLER_FACT_SQL),
+    "category_fact": (jobs.build_category_fact, facts.CATEGORY_FACT_SQL),
+    "status_distribution": (jobs.status_distribution, reports.STATUS_DISTRIBUTION_SQL),
+    "headline_kpis": (jobs.headline_kpis, reports.HEADLINE_KPIS_SQL),
+    "monthly_trend": (jobs.monthly_trend, reports.MONTHLY_TREND_SQL),
+    "state_priority": (jobs.state_priority, reports.STATE_PRIORITY_SQL),
+    "state_priority_by_rate": (jobs.state_priority_by_rate, reports.STATE_PRIORITY_BY_RATE_SQL),
+    "seller_priority": (jobs.seller_priority, reports.SELLER_PRIORITY_SQL),
+    "seller_priority_top15": (jobs.seller_priority_top15, reports.SELLER_PRIORITY_TOP15_SQL),
+    "category_priority": (jobs.category_priority, reports.CATEGORY_PRIORITY_SQL),
+    "reviews_by_delivery": (jobs.reviews_by_delivery, reports.REVIEWS_BY_DELIVERY_SQL),
+    "grain_counts": (jobs.grain_counts, reports.GRAIN_COUNTS_SQL),
+    "cancellation_rate": (jobs.cancellation_rate, reports.CANCELLATION_RATE_SQL),
+    "scoped_delivery_kpis": (jobs.scoped_delivery_kpis, reports.SCOPED_DELIVERY_KPIS_SQL),
+    "findings": (jobs.findings, reports.FINDINGS_SQL),
+    "seller_state_rank": (jobs.seller_state_rank, reports.SELLER_STATE_RANK_SQL),
+    "lane_delay_matrix": (jobs.lane_delay_matrix, reports.LANE_DELAY_MATRIX_SQL),
+    "seller_scorecard": (jobs.seller_scorecard, reports.SELLER_SCORECARD_SQL),
+    "state_month_late_matrix": (jobs.state_month_late_matrix, reports.STATE_MONTH_LATE_MATRIX_SQL),
+    "delivery_promise_gap_by_state": (jobs.delivery_promise_gap_by_state, reports.DELIVERY_PROMISE_GAP_BY_STATE_SQL),
+    "review_gap_by_state": (jobs.review_gap_by_state, reports.REVIEW_GAP_BY_STATE_SQL),
+    "state_late_rate_by_year": (jobs.state_late_rate_by_year, reports.STATE_LATE_RATE_BY_YEAR_SQL),
+    "monthly_cube": (jobs.monthly_cube, cubes.MONTHLY_CUBE_SQL),
+    "seller_cube": (jobs.seller_cube, cubes.SELLER_CUBE_SQL),
+    "category_cube": (jobs.category_cube, cubes.CATEGORY_CUBE_SQL),
+    "review_cube": (jobs.review_cube, cubes.REVIEW_CUBE_SQL),
+    "cube_regroup_by_state": (jobs.cube_regroup_by_state, cubes.CUBE_REGROUP_BY_STATE_SQL),
+    "slice_domains": (jobs.slice_domains, cubes.SLICE_DOMAINS_SQL),
+    "slice_kpis": (jobs.slice_kpis, cubes.SLICE_KPIS_SQL),
+    "slice_sales_trend": (jobs.slice_sales_trend, cubes.SLICE_SALES_TREND_SQL),
+    "slice_review_means": (jobs.slice_review_means, cubes.SLICE_REVIEW_MEANS_SQL),
+    "top_states": (jobs.top_states, cubes.TOP_STATES_SQL),
+    "top_sellers": (jobs.top_sellers, cubes.TOP_SELLERS_SQL),
+    "top_categories": (jobs.top_categories, cubes.TOP_CATEGORIES_SQL),
+    "investigation_focus": (jobs.investigation_focus, cubes.INVESTIGATION_FOCUS_SQL),
+    "export_seller_queue": (jobs.export_seller_queue, cubes.SELLER_QUEUE_SQL),
+    "load_sources": (jobs.load_sources_summary, quality.LOAD_SOURCES_SQL),
+    "check_shape": (jobs.check_shape, quality.CHECK_SHAPE_SQL),
+    "check_null_keys": (jobs.check_null_keys, quality.CHECK_NULL_KEYS_SQL),
+    "check_unique_keys": (jobs.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
+    "check_foreign_keys": (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    "check_review_scores": (jobs.check_review_scores, quality.CHECK_REVIEW_SCORES_SQL),
+    "check_purchase_timestamps": (jobs.check_purchase_timestamps, quality.CHECK_PURCHASE_TIMESTAMPS_SQL),
+    "check_money": (jobs.check_money, quality.CHECK_MONEY_SQL),
+    "validate_sources": (jobs.validate_sources, quality.VALIDATE_SOURCES_SQL),
+    "reconcile_model": (jobs.reconcile_model, quality.RECONCILE_MODEL_SQL),
+    "reconcile_cube": (jobs.reconcile_cube, quality.RECONCILE_CUBE_SQL),
+    "reconcile_headline": (jobs.reconcile_headline, quality.RECONCILE_HEADLINE_SQL),
+    "quality_warnings": (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    path = os.path.join(data_root, folder)
+    df = job(spark, path)
+    cur = duck(path).execute(sql)
+    assert df.columns == [d[0] for d in cur.description]
+    assert_same_rows(df.collect(), cur.fetchall())
+
+
+@pytest.mark.parametrize("name", ["status_distribution", "state_priority", "state_priority_by_rate",
+                                  "seller_priority", "category_priority", "seller_state_rank", "slice_domains",
+                                  "slice_sales_trend", "top_states", "top_categories", "monthly_trend",
+                                  "state_late_rate_by_year"])
+def test_job_order_matches_reference_sql(spark, data_root, name):
+    job, sql = CASES[name]
+    path = os.path.join(data_root, "odd")
+    assert_same_rows(job(spark, path).collect(), duck(path).execute(sql).fetchall(), ordered=True)
