@@ -8,10 +8,9 @@ bind by header name, never by position; extra columns pass through.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelscope.functions.columns import blank_to_null, to_cents
+from parcelscope.functions.columns import to_cents
 from parcelscope.sources import schema as S
 
 
@@ -54,13 +53,22 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     return blanks_to_null(df)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def blanks_to_null(df: DataFrame) -> DataFrame:
-    """Turn empty text into NULL in every string column; keep other white space."""
-    cols = [
-        blank_to_null(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+    """Turn empty text into NULL in every string column; keep other white space.
+
+    Written as one SQL projection so building it costs one call into the
+    JVM however many columns the table has.
+    """
+    exprs = [
+        f"nullif({_quoted(f.name)}, '') AS {_quoted(f.name)}" if isinstance(f.dataType, StringType)
+        else _quoted(f.name)
         for f in df.schema.fields
     ]
-    return df.select(*cols)
+    return df.selectExpr(*exprs)
 
 
 def missing_columns(df: DataFrame, table: str) -> list[str]:
@@ -75,13 +83,15 @@ def bind(df: DataFrame, table: str) -> DataFrame:
     if missing:
         raise SourceError(f"{table} lacks required column(s): {', '.join(missing)}")
     types = dict(S.SPECS[table].required)
-    cols = []
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        if name in types and dict(df.dtypes)[name] != types[name]:
-            c = c.try_cast(types[name])
-        cols.append(c.alias(name))
-    return df.select(*cols)
+    actual = dict(df.dtypes)
+    if all(actual[c] == t for c, t in types.items()):
+        return df
+    exprs = [
+        f"try_cast({_quoted(c)} AS {types[c]}) AS {_quoted(c)}" if c in types and actual[c] != types[c]
+        else _quoted(c)
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def typed_items(items: DataFrame) -> DataFrame:
