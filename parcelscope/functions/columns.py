@@ -114,6 +114,11 @@ def delivered_value(status, value) -> Column:
     return F.when(_col(status) == DELIVERED, _col(value))
 
 
+def delivery_group(late) -> Column:
+    """``Late`` or ``On time`` for an eligible order's lateness flag."""
+    return F.when(_col(late) == 1, F.lit("Late")).otherwise(F.lit("On time"))
+
+
 def pct(numerator, denominator) -> Column:
     """100 x numerator / denominator as a double; NULL on a zero denominator."""
     return F.try_divide(F.lit(100) * _col(numerator), _col(denominator)).cast("double")

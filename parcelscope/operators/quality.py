@@ -209,9 +209,10 @@ def validation_offenders(raw: dict[str, DataFrame]) -> DataFrame:
         "purchase_timestamps", S.ORDERS, "order_purchase_timestamp", F.col("order_purchase_timestamp")))
     items = raw[S.ITEMS]
     bad_money = items.where(C.to_cents("price").isNull() | C.to_cents("freight_value").isNull())
+    money_text = F.concat(F.col("price"), F.lit(","), F.col("freight_value")).alias("v")
     parts.append(_offender_rows(
-        bad_money.groupBy("price", "freight_value").agg(F.count(F.lit(1)).alias("n")),
-        "money", S.ITEMS, "price,freight_value", F.concat(F.col("price"), F.lit(","), F.col("freight_value"))))
+        bad_money.groupBy(money_text).agg(F.count(F.lit(1)).alias("n")),
+        "money", S.ITEMS, "price,freight_value", F.col("v")))
     return _union(parts)
 
 
@@ -530,3 +531,40 @@ VALIDATE_SOURCES_SQL = " UNION ALL ".join(
 
 LOAD_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in S.SOURCE_TABLES)
+
+_OFFENDER_PARTS = []
+for _t in S.KEYED_TABLES:
+    _key = S.SPECS[_t].key
+    _any = " OR ".join(f"{_nn(k)} IS NULL" for k in _key)
+    _all = " AND ".join(f"{_nn(k)} IS NOT NULL" for k in _key)
+    _label = ", ".join(f"CAST({_nn(k)} AS VARCHAR)" for k in _key)
+    _OFFENDER_PARTS.append(
+        f"SELECT 'null_keys' AS \"check\", '{_t}' AS table_name, '{_key_label(_t)}' AS column_name, "
+        f"NULL::VARCHAR AS offending_value, count(*) AS rows FROM {_t} WHERE {_any} HAVING count(*) > 0")
+    _OFFENDER_PARTS.append(
+        f"SELECT 'unique_keys', '{_t}', '{_key_label(_t)}', concat_ws(',', {_label}), count(*) FROM {_t} "
+        f"WHERE {_all} GROUP BY {', '.join(_nn(k) for k in _key)} HAVING count(*) > 1")
+for _c, _k, _p in S.FOREIGN_KEYS:
+    _OFFENDER_PARTS.append(
+        f"SELECT 'foreign_keys', '{_c}', '{_k}', {_nn(_k)}, count(*) FROM {_c} WHERE {_nn(_k)} IS NULL OR {_nn(_k)} "
+        f"NOT IN (SELECT {_nn(_k)} FROM {_p} WHERE {_nn(_k)} IS NOT NULL) GROUP BY {_nn(_k)}")
+_OFFENDER_PARTS.append(
+    "SELECT 'review_scores', 'order_reviews', 'review_score', nullif(review_score, ''), count(*) FROM order_reviews "
+    "WHERE nullif(review_score, '') IS NULL OR review_score NOT IN ('1', '2', '3', '4', '5') GROUP BY 4")
+_OFFENDER_PARTS.append(
+    r"SELECT 'purchase_timestamps', 'market_orders', 'order_purchase_timestamp', nullif(order_purchase_timestamp, ''), "
+    r"count(*) FROM market_orders WHERE NOT coalesce(regexp_full_match(order_purchase_timestamp, "
+    r"'\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?'), false) "
+    r"OR try_cast(order_purchase_timestamp AS TIMESTAMP) IS NULL GROUP BY 4")
+
+_OFFENDER_PARTS.append(r"""
+SELECT 'money', 'order_items', 'price,freight_value', nullif(price, '') || ',' || nullif(freight_value, ''), count(*)
+FROM (SELECT price, freight_value,
+        try_cast(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) AS pd,
+        try_cast(regexp_replace(freight_value, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) AS fd
+      FROM order_items)
+WHERE NOT coalesce(pd >= 0 AND pd * 100 = floor(pd * 100), false)
+   OR NOT coalesce(fd >= 0 AND fd * 100 = floor(fd * 100), false)
+GROUP BY 4""")
+
+VALIDATION_OFFENDERS_SQL = " UNION ALL ".join(f"SELECT * FROM ({q})" for q in _OFFENDER_PARTS)

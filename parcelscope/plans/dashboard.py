@@ -47,7 +47,7 @@ def stored_cubes(spark: SparkSession, sources: Sources, dest: str) -> dict[str,
     try:
         built = {
             "monthly": cubes.monthly_cube(of),
-            "sellers": cubes.seller_cube(facts.seller_fact(of, sources.sellers)),
+            "sellers": cubes.seller_cube(of, sources.sellers),
             "categories": cubes.category_cube(
                 facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)),
             "reviews": cubes.review_cube(of),

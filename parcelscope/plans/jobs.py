@@ -76,12 +76,17 @@ def state_priority_by_rate(spark, source_dir, min_eligible: int = 100):
     return reports.state_priority(_order_fact(spark, source_dir), min_eligible, by="late_pct")
 
 
+def _order_fact_and_sellers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    s = load_sources(spark, source_dir)
+    return facts.order_fact(s.orders, s.customers, s.items, s.reviews), s.sellers
+
+
 def seller_priority(spark, source_dir, min_eligible: int = 100):
-    return reports.seller_priority(_seller_fact(spark, source_dir), min_eligible)
+    return reports.seller_priority(*_order_fact_and_sellers(spark, source_dir), min_eligible)
 
 
 def seller_priority_top15(spark, source_dir, min_eligible: int = 100):
-    return reports.seller_priority(_seller_fact(spark, source_dir), min_eligible, limit=15)
+    return reports.seller_priority(*_order_fact_and_sellers(spark, source_dir), min_eligible, limit=15)
 
 
 def category_priority(spark, source_dir, min_eligible: int = 100, limit: int = 15):
@@ -107,19 +112,19 @@ def scoped_delivery_kpis(spark, source_dir, year=None, state=None):
 def findings(spark, source_dir, min_eligible: int = 100):
     s = load_sources(spark, source_dir)
     of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
-    return reports.findings(of, facts.seller_fact(of, s.sellers), min_eligible)
+    return reports.findings(of, s.sellers, min_eligible)
 
 
 def seller_state_rank(spark, source_dir, min_eligible: int = 100):
-    return reports.seller_state_rank(_seller_fact(spark, source_dir), min_eligible)
+    return reports.seller_state_rank(*_order_fact_and_sellers(spark, source_dir), min_eligible)
 
 
 def lane_delay_matrix(spark, source_dir):
-    return reports.lane_delay_matrix(_seller_fact(spark, source_dir))
+    return reports.lane_delay_matrix(*_order_fact_and_sellers(spark, source_dir))
 
 
 def seller_scorecard(spark, source_dir):
-    return reports.seller_scorecard(_seller_fact(spark, source_dir))
+    return reports.seller_scorecard(*_order_fact_and_sellers(spark, source_dir))
 
 
 def state_month_late_matrix(spark, source_dir):
@@ -154,7 +159,7 @@ def monthly_cube(spark, source_dir):
 
 
 def seller_cube(spark, source_dir):
-    return cubes.seller_cube(_seller_fact(spark, source_dir))
+    return cubes.seller_cube(*_order_fact_and_sellers(spark, source_dir))
 
 
 def category_cube(spark, source_dir):
@@ -382,7 +387,7 @@ def review_score_model(spark, source_dir, cutoff=None):
 
 
 def seller_late_rate_shrinkage(spark, source_dir):
-    return reports.seller_late_rate_shrinkage(_seller_fact(spark, source_dir))
+    return reports.seller_late_rate_shrinkage(*_order_fact_and_sellers(spark, source_dir))
 
 
 def dashboard_slice_bundle(spark, source_dir, year=None, state=None, min_eligible: int = 100,

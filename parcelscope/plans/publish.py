@@ -76,7 +76,7 @@ def audit_record(manifest: DataFrame, validation: DataFrame, reconciliation: Dat
     )
 
 
-def snapshot_members(order_fact: DataFrame, seller_fact: DataFrame, category_fact: DataFrame,
+def snapshot_members(order_fact: DataFrame, sellers: DataFrame, category_fact: DataFrame,
                      warnings: DataFrame) -> dict[str, DataFrame]:
     """Aggregate-only members: no order, customer or review ids; seller ids
     appear only as seller-cube labels."""
@@ -84,29 +84,36 @@ def snapshot_members(order_fact: DataFrame, seller_fact: DataFrame, category_fac
         "headline": reports.headline_kpis(order_fact),
         "warnings": warnings,
         "monthly": cubes.monthly_cube(order_fact),
-        "sellers": cubes.seller_cube(seller_fact),
+        "sellers": cubes.seller_cube(order_fact, sellers),
         "categories": cubes.category_cube(category_fact),
         "reviews": cubes.review_cube(order_fact),
     }
 
 
-def write_snapshot(spark: SparkSession, members: dict[str, DataFrame], dest: str, run_id: str | None = None) -> str:
-    """Reconcile the monthly cube to the headline, then store one Parquet
-    member per table and publish.  Nothing is written if reconciliation fails."""
+def write_snapshot(spark: SparkSession, members: dict[str, DataFrame], dest: str, run_id: str | None = None,
+                   fmt: str = "parquet") -> str:
+    """Reconcile the monthly cube to the headline, then store one member per
+    table (Parquet, or gzipped JSON lines with ``fmt='json'``) and publish.
+    Nothing is written if reconciliation fails."""
     _gate("cube reconciliation", quality.reconcile_cube(members["headline"], members["monthly"]), ["check"])
     run_id = run_id or W.new_run_id()
     base = W.run_dir(dest, run_id)
     for name in SNAPSHOT_MEMBERS:
-        members[name].write.mode("overwrite").parquet(f"{base}/{name}")
+        writer = members[name].write.mode("overwrite")
+        if fmt == "json":
+            writer.option("compression", "gzip").option("ignoreNullFields", False).json(f"{base}/{name}")
+        else:
+            writer.parquet(f"{base}/{name}")
     W.mark_published(spark, dest, run_id)
     return run_id
 
 
-def read_snapshot(spark: SparkSession, dest: str, member: str, schema=None) -> DataFrame:
-    """A member of the newest published snapshot, with its declared schema."""
+def read_snapshot(spark: SparkSession, dest: str, member: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """A member of the newest published snapshot, read with its declared
+    schema (required for JSON members)."""
     path = W.published_path(spark, dest, member)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)
 
 
 def export_dashboard_snapshot(spark: SparkSession, sources: Sources, dest: str) -> DataFrame:
@@ -115,10 +122,9 @@ def export_dashboard_snapshot(spark: SparkSession, sources: Sources, dest: str)
     of = facts.order_fact(sources.orders, sources.customers, sources.items, sources.reviews).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        sf = facts.seller_fact(of, sources.sellers)
         cf = facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)
         warnings = quality.quality_warnings(sources.reviews, sources.products, of)
-        members = snapshot_members(of, sf, cf, warnings)
+        members = snapshot_members(of, sources.sellers, cf, warnings)
         schemas = {k: v.schema for k, v in members.items()}
         write_snapshot(spark, members, dest)
     finally:
@@ -180,15 +186,15 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
     finally:
         of.unpersist()
         cf.unpersist()
-    sof, ssf, scf = stored["order_fact"], stored["seller_fact"], stored["category_fact"]
+    sof, scf = stored["order_fact"], stored["category_fact"]
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
 
     warnings = quality.quality_warnings(src.reviews, src.products, sof)
-    members = snapshot_members(sof, ssf, scf, warnings)
+    members = snapshot_members(sof, src.sellers, scf, warnings)
     headline = members["headline"]
     W.write_report_csv(members["monthly"], f"{base}/reports/monthly")
-    W.write_report_csv(reports.seller_priority(ssf, min_eligible), f"{base}/reports/seller_priority")
+    W.write_report_csv(reports.seller_priority(sof, src.sellers, min_eligible), f"{base}/reports/seller_priority")
     W.write_report_csv(reports.state_priority(sof, min_eligible), f"{base}/reports/state_priority")
     W.write_report_csv(reports.reviews_by_delivery(sof), f"{base}/reports/reviews_by_delivery")
     W.write_report_csv(members["categories"], f"{base}/reports/category_by_year_state")

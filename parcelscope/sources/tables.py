@@ -154,3 +154,9 @@ def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     deduplicated or dropped.
     """
     return Sources(lambda name: read_raw(spark, source_dir, name, fmt))
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose tables (sources, facts or cubes) to ad hoc Spark SQL by name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -64,7 +64,8 @@ def test_cubes(built):
     assert (m["orders"], m["delivered"], m["sales_orders"], m["sales_cents"], m["eligible"], m["late"],
             m["reviewed"]) == (5, 4, 4, 25000, 2, 1, 2)
     assert math.isclose(m["days_sum"], 9.166667, abs_tol=1e-6) and m["review_sum"] == 5.0
-    seller = cubes.seller_cube(sf).collect()
+    s, _, _, _ = built
+    seller = cubes.seller_cube(of, s.sellers).collect()
     assert [(r.label, r.orders, r.delivered, r.sales_cents, r.eligible, r.late, r.reviewed) for r in seller] == [
         ("s1", 4, 3, 16000, 1, 0, 1)]
     cat = {r.label: r for r in cubes.category_cube(cf).collect()}

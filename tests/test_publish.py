@@ -69,7 +69,7 @@ def test_snapshot_round_trip(spark, data_root, scratch):
 def test_seller_queue_file_equals_rows(spark, data_root, scratch):
     source = os.path.join(data_root, "sf0.01")
     s = load_sources(spark, source)
-    sc = cubes.seller_cube(facts.seller_fact(facts.order_fact(s.orders, s.customers, s.items, s.reviews), s.sellers))
+    sc = cubes.seller_cube(facts.order_fact(s.orders, s.customers, s.items, s.reviews), s.sellers)
     dest = os.path.join(scratch, "queue")
     got = publish.export_seller_queue(spark, sc, dest, min_eligible=20)
     files = [f for f in os.listdir(dest) if f.endswith(".csv")]
