@@ -132,22 +132,53 @@ def check_unique_keys(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(rows)
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Distinct foreign-key values (NULL included) with their child row count,
-    that match no parent key.  The child is reduced to its distinct values
-    first, so the anti join sees each hot value once."""
-    values = child.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.join(keys, column, "left_anti")
+def orphan_values(raw: dict[str, DataFrame]) -> DataFrame:
+    """Foreign-key values (NULL included) that match no parent key, for all
+    five relations at once: (table_name, column_name, value, n).
+
+    Each child table is scanned once for all of its references and folded to
+    distinct (reference, value) pairs with row counts, so a hot value (one
+    seller's tenth of all lines) is one row before the shuffle.  Each parent
+    is scanned once for its distinct keys, and a single anti join on
+    (parent, value) finds the orphans.
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent in S.FOREIGN_KEYS:
+        by_child.setdefault(child, []).append((column, parent))
+    refs = []
+    for child, pairs in by_child.items():
+        tagged = F.explode(F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
+                     F.col(column).cast("string").alias("value"))
+            for column, parent in pairs
+        ]))
+        refs.append(raw[child].select(tagged.alias("r")).select(F.lit(child).alias("table_name"), "r.*"))
+    values = _union(refs).groupBy("table_name", "column_name", "parent", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    keys = _union([
+        raw[parent].select(F.lit(parent).alias("parent"), F.col(column).cast("string").alias("value"))
+        for parent, column in sorted({(p, c) for _, c, p in S.FOREIGN_KEYS})
+    ]).where(F.col("value").isNotNull()).distinct()
+    return values.join(keys, ["parent", "value"], "left_anti").select("table_name", "column_name", "value", "n")
 
 
 def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Orphan child rows for the five relations; a NULL reference is an orphan."""
-    rows = []
-    for child, column, parent in S.FOREIGN_KEYS:
-        v = _orphans(raw[child], column, raw[parent]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
-        rows.append(_check_row(v, "foreign_keys", child, column, F.col("v")))
-    return _union(rows)
+    orphans = orphan_values(raw)
+    sums = orphans.agg(*[
+        F.coalesce(F.sum(F.when((F.col("table_name") == child) & (F.col("column_name") == column), F.col("n"))),
+                   F.lit(0)).alias(f"v{i}")
+        for i, (child, column, _) in enumerate(S.FOREIGN_KEYS)
+    ])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+                 F.col(f"v{i}").cast(BIG_COUNT).alias("violations"))
+        for i, (child, column, _) in enumerate(S.FOREIGN_KEYS)
+    ]))
+    return sums.select(rows.alias("r")).select(
+        F.lit("foreign_keys").alias("check"), "r.table_name", "r.column_name", "r.violations",
+        (F.col("r.violations") == 0).alias("passed"),
+    )
 
 
 def check_review_scores(reviews: DataFrame) -> DataFrame:
@@ -195,9 +226,10 @@ def validation_offenders(raw: dict[str, DataFrame]) -> DataFrame:
         repeated = _key_counts(raw[table], key).where(F.col("n") > 1)
         label = F.concat_ws(",", *[F.col(k).cast("string") for k in key])
         parts.append(_offender_rows(repeated, "unique_keys", table, _key_label(table), label))
-    for child, column, parent in S.FOREIGN_KEYS:
-        parts.append(_offender_rows(_orphans(raw[child], column, raw[parent]), "foreign_keys", child, column,
-                                    F.col(column)))
+    orphans = orphan_values(raw)
+    parts.append(orphans.select(
+        F.lit("foreign_keys").alias("check"), "table_name", "column_name", F.col("value").alias("offending_value"),
+        F.col("n").cast(BIG_COUNT).alias("rows")))
     reviews = raw[S.REVIEWS]
     bad_scores = reviews.where(F.col("review_score").isNull() | ~F.col("review_score").isin(C.REVIEW_SCORE_TEXTS))
     parts.append(_offender_rows(bad_scores.groupBy("review_score").agg(F.count(F.lit(1)).alias("n")),
@@ -221,6 +253,7 @@ def offending_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     list of checks it fails; for quarantining.  Tables without offending rows
     give empty frames."""
     out = {}
+    orphans = orphan_values(raw)
     for table in S.SOURCE_TABLES:
         df = raw[table]
         reasons: list[Column] = []
@@ -237,9 +270,9 @@ def offending_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
             if child != table:
                 continue
             flag, ref = f"_orphan_{column}", f"_ref_{column}"
-            orphan = _orphans(raw[child], column, raw[parent]).select(
-                F.col(column).alias(ref), F.lit(True).alias(flag))
-            df = df.join(orphan, F.col(column).eqNullSafe(F.col(ref)), "left").drop(ref)
+            orphan = orphans.where((F.col("table_name") == child) & (F.col("column_name") == column)).select(
+                F.col("value").alias(ref), F.lit(True).alias(flag))
+            df = df.join(orphan, F.col(column).cast("string").eqNullSafe(F.col(ref)), "left").drop(ref)
             reasons.append(F.when(F.col(flag), F.lit(f"foreign_keys:{column}")))
         if table == S.REVIEWS:
             bad = F.col("review_score").isNull() | ~F.col("review_score").isin(C.REVIEW_SCORE_TEXTS)

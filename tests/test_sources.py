@@ -4,7 +4,6 @@ import hashlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 import fixtures
 from parcelscope.operators import quality
@@ -13,11 +12,11 @@ from parcelscope.sources.tables import SourceError, load_sources, read_raw, read
 
 
 def test_binds_by_name_and_keeps_extra_columns(spark, scratch):
-    rows = dict(fixtures.FIVE_ORDERS)
-    folder = fixtures.write_tables(spark, rows, scratch)
-    sellers = spark.read.parquet(f"{folder}/market_sellers.parquet").select(
-        "seller_state", F.lit("x").alias("extra"), "seller_city", "seller_id")
-    sellers.write.mode("overwrite").parquet(f"{folder}/market_sellers.parquet")
+    folder = fixtures.write_tables(spark, fixtures.FIVE_ORDERS, scratch)
+    reordered = spark.createDataFrame(
+        [(state, "x", city, sid) for sid, city, state in fixtures.FIVE_ORDERS["market_sellers"]],
+        "seller_state string, extra string, seller_city string, seller_id string")
+    reordered.write.mode("overwrite").parquet(f"{folder}/market_sellers.parquet")
     s = load_sources(spark, folder)
     got = {r.seller_id: (r.seller_city, r.seller_state, r.extra) for r in s.sellers.collect()}
     assert got["s1"] == ("city1", "SP", "x")
@@ -28,8 +27,8 @@ def test_missing_table_or_column_fails(spark, scratch):
     folder = fixtures.write_tables(spark, fixtures.FIVE_ORDERS, scratch)
     with pytest.raises(SourceError):
         load_sources(spark, folder + "/nowhere").orders
-    spark.read.parquet(f"{folder}/market_products.parquet").drop("product_category_name").write.mode(
-        "overwrite").parquet(f"{folder}/market_products.parquet")
+    spark.createDataFrame([("p1",)], "product_id string").write.mode("overwrite").parquet(
+        f"{folder}/market_products.parquet")
     with pytest.raises(SourceError):
         load_sources(spark, folder).products
 
