@@ -398,3 +398,18 @@ def dashboard_slice_bundle(spark, source_dir, year=None, state=None, min_eligibl
 
     s = load_sources(spark, source_dir)
     return dashboard.slice_bundle(spark, s, year, state, min_eligible, dest or fresh_work_dir(spark, "dashboard"))
+
+
+def seller_handoff_delay(spark, source_dir):
+    from parcelscope.operators import handoff
+
+    s = load_sources(spark, source_dir)
+    return handoff.seller_handoff_delay(s.orders, s.items)
+
+
+def carrier_transit_by_lane(spark, source_dir):
+    from parcelscope.operators import handoff
+
+    s = load_sources(spark, source_dir)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    return handoff.carrier_transit_by_lane(s.orders, of, s.sellers)

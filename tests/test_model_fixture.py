@@ -116,3 +116,28 @@ def test_delivered_order_without_items_counts_as_delivered_not_in_aov(spark):
     h = reports.headline_kpis(of).first()
     assert h.delivered_orders == 5 and h.aov_brl == 62.5
     assert of.where(F.col("order_id") == "empty").first().item_count is None
+
+
+def test_category_labels_and_merges(spark):
+    rows = dict(fixtures.FIVE_ORDERS)
+    rows["market_products"] = [("p1", "cat1"), ("p2", "cat2"), ("p3", None), ("p4", "gato")]
+    rows["category_translation"] = [("cat1", "shared"), ("cat2", "shared"), ("unused", "never")]
+    rows["order_items"] = [("same", 1, "p1", "s1", "10", "0"), ("same", 2, "p2", "s1", "5", "0"),
+                           ("late", 1, "p3", "s1", "7", "0"), ("late", 2, "p4", "s1", "1", "0"),
+                           ("cancel", 1, "p9", "s1", "3", "0")]
+    s = fixtures.sources(spark, rows)
+    got = sorted(tuple(r) for r in facts.category_items(s.items, s.products, s.translation).collect())
+    assert got == [("late", "Unknown", 700), ("late", "gato", 100), ("same", "shared", 1500)]
+
+
+def test_month_without_delivered_orders(spark):
+    rows = dict(fixtures.FIVE_ORDERS)
+    rows["market_orders"] = fixtures.FIVE_ORDERS["market_orders"] + [
+        ("feb", "c", "canceled", "2018-02-03 10:00:00", None, "2018-02-09 00:00:00")]
+    s = fixtures.sources(spark, rows)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    trend = {r.purchase_month: r for r in reports.monthly_trend(of).collect()}
+    assert trend["2018-02"].all_orders == 1 and trend["2018-02"].sales_brl is None and trend["2018-02"].late_pct is None
+    cube = {r.label: r for r in cubes.monthly_cube(of).collect()}
+    feb = cube["2018-02"]
+    assert (feb.orders, feb.delivered, feb.sales_cents, feb.eligible, feb.late, feb.days_sum) == (1, 0, 0, 0, 0, 0.0)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck
-from parcelscope.operators import cubes, facts, quality, reports
+from parcelscope.operators import cubes, facts, handoff, quality, reports
 from parcelscope.plans import jobs
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "reconcile_cube": (jobs.reconcile_cube, quality.RECONCILE_CUBE_SQL),
     "reconcile_headline": (jobs.reconcile_headline, quality.RECONCILE_HEADLINE_SQL),
     "quality_warnings": (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
+    "validation_offenders": (jobs.validation_offenders, quality.VALIDATION_OFFENDERS_SQL),
+    "seller_handoff_delay": (jobs.seller_handoff_delay, handoff.SELLER_HANDOFF_DELAY_SQL),
+    "carrier_transit_by_lane": (jobs.carrier_transit_by_lane, handoff.CARRIER_TRANSIT_BY_LANE_SQL),
 }
 
 
