@@ -98,12 +98,15 @@ def write_snapshot(spark: SparkSession, members: dict[str, DataFrame], dest: str
     _gate("cube reconciliation", quality.reconcile_cube(members["headline"], members["monthly"]), ["check"])
     run_id = run_id or W.new_run_id()
     base = W.run_dir(dest, run_id)
-    for name in SNAPSHOT_MEMBERS:
+
+    def store(name: str) -> None:
         writer = members[name].write.mode("overwrite")
         if fmt == "json":
             writer.option("compression", "gzip").option("ignoreNullFields", False).json(f"{base}/{name}")
         else:
             writer.parquet(f"{base}/{name}")
+
+    W.run_all([lambda n=name: store(n) for name in SNAPSHOT_MEMBERS])
     W.mark_published(spark, dest, run_id)
     return run_id
 
@@ -176,9 +179,11 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
 
         run_id = W.new_run_id(started)
         base = W.run_dir(dest, run_id)
-        W.write_fact(of, f"{base}/facts/order_fact")
-        W.write_fact(sf, f"{base}/facts/seller_fact")
-        W.write_fact(cf, f"{base}/facts/category_fact")
+        W.run_all([
+            lambda: W.write_fact(of, f"{base}/facts/order_fact"),
+            lambda: W.write_fact(sf, f"{base}/facts/seller_fact"),
+            lambda: W.write_fact(cf, f"{base}/facts/category_fact"),
+        ])
         stored = {
             name: W.read_fact(spark, f"{base}/facts/{name}", df.schema)
             for name, df in (("order_fact", of), ("seller_fact", sf), ("category_fact", cf))
@@ -193,17 +198,21 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
     warnings = quality.quality_warnings(src.reviews, src.products, sof)
     members = snapshot_members(sof, src.sellers, scf, warnings)
     headline = members["headline"]
-    W.write_report_csv(members["monthly"], f"{base}/reports/monthly")
-    W.write_report_csv(reports.seller_priority(sof, src.sellers, min_eligible), f"{base}/reports/seller_priority")
-    W.write_report_csv(reports.state_priority(sof, min_eligible), f"{base}/reports/state_priority")
-    W.write_report_csv(reports.reviews_by_delivery(sof), f"{base}/reports/reviews_by_delivery")
-    W.write_report_csv(members["categories"], f"{base}/reports/category_by_year_state")
-    W.write_report_json(headline, f"{base}/reports/summary")
-
     v = spark.createDataFrame(validation_rows, validation.schema)
     r = spark.createDataFrame(recon_rows, reconciliation.schema)
     audit = audit_record(source_manifest(spark, source_dir, fmt), v, r, warnings, started)
-    W.write_report_json(audit, f"{base}/reports/audit")
-    write_snapshot(spark, members, f"{base}/snapshot", run_id)
+    csv_reports = {
+        "monthly": members["monthly"],
+        "seller_priority": reports.seller_priority(sof, src.sellers, min_eligible),
+        "state_priority": reports.state_priority(sof, min_eligible),
+        "reviews_by_delivery": reports.reviews_by_delivery(sof),
+        "category_by_year_state": members["categories"],
+    }
+    W.run_all(
+        [lambda n=name, df=df: W.write_report_csv(df, f"{base}/reports/{n}") for name, df in csv_reports.items()]
+        + [lambda: W.write_report_json(headline, f"{base}/reports/summary"),
+           lambda: W.write_report_json(audit, f"{base}/reports/audit"),
+           lambda: write_snapshot(spark, members, f"{base}/snapshot", run_id)]
+    )
     W.mark_published(spark, dest, run_id)
     return spark.read.schema(headline.schema).json(f"{W.run_dir(dest, run_id)}/reports/summary")

@@ -17,6 +17,8 @@ not create in the same call.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,22 @@ def new_run_id(now: datetime | None = None) -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def run_all(tasks: list[Callable[[], None]], max_workers: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs from driver threads.
+
+    The scheduler interleaves their stages, so small outputs no longer wait
+    for each other; every task finishes before the first failure is raised.
+    """
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(len(tasks), max_workers)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 def run_dir(dest: str, run_id: str) -> str:
     return f"{dest.rstrip('/')}/runs/{run_id}"
 
