@@ -93,7 +93,7 @@ def _ts(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, {_TIME_RE}) THEN try_cast({col} AS TIMESTAMP) END"
 
 
-# Reference SQL (DuckDB) for the two reports.
+# Independent DuckDB SQL for the two reports.
 SELLER_HANDOFF_DELAY_SQL = FACTS_SQL + f""",
 h AS (
   SELECT nullif(i.seller_id, '') AS seller_id, {_ts("i.shipping_limit_date")} AS limit_ts,

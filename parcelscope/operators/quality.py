@@ -422,7 +422,7 @@ def quality_warnings(reviews: DataFrame, products: DataFrame, order_fact: DataFr
     return rows.select("warning", F.coalesce("value", F.lit(0)).cast(BIG_COUNT).alias("count"))
 
 
-# Reference SQL (DuckDB) for the checks, reconciliations and warnings.
+# Independent DuckDB SQL for the checks, reconciliations and warnings.
 
 def _nn(c: str) -> str:
     if c.endswith("order_item_id"):

@@ -117,7 +117,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Reference SQL (DuckDB) for the final results of the streaming jobs.
+# Independent DuckDB SQL for the final results of the streaming jobs.
 
 STREAM_DAILY_DELIVERIES_SQL = facts.FACTS_SQL + """
 SELECT CAST(delivered_ts AS DATE) AS delivery_date, count(*) AS delivered_eligible, sum(is_late)::BIGINT AS late

@@ -1,4 +1,4 @@
-"""Each job equals its DuckDB reference SQL, on clean tables and on the
+"""Each job equals independent DuckDB SQL for the same result, on clean tables and on the
 dirty copy with NULLs, repeated rows and repeated keys."""
 
 import os
@@ -72,7 +72,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     path = os.path.join(data_root, folder)
     df = job(spark, path)
@@ -85,7 +85,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
                                   "seller_priority", "category_priority", "seller_state_rank", "slice_domains",
                                   "slice_sales_trend", "top_states", "top_categories", "monthly_trend",
                                   "state_late_rate_by_year"])
-def test_job_order_matches_reference_sql(spark, data_root, name):
+def test_job_order_matches_sql(spark, data_root, name):
     job, sql = CASES[name]
     path = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, path).collect(), duck(path).execute(sql).fetchall(), ordered=True)
