@@ -129,3 +129,38 @@ r AS (
 SELECT seller_state, customer_state, orders, handoff_days / orders AS avg_handoff_days,
   transit_days / orders AS avg_transit_days, late_orders, 100 * late_orders / orders AS late_pct
 FROM r"""
+
+
+def approval_lag_by_status(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per order status and purchase month: orders, approved orders, mean and
+    approximate 90th-percentile hours from purchase to payment approval, and
+    orders never approved.  Shows orders stalling before fulfilment starts.
+    Approval times before the purchase are not counted as approvals.
+    """
+    o = facts.order_outcome(orders, keep=("order_approved_at",)).withColumn(
+        "approved_ts", C.parse_time(F.col("order_approved_at")))
+    valid = F.col("approved_ts") >= F.col("purchase_ts")
+    lag = F.when(valid, _hours("purchase_ts", "approved_ts"))
+    g = o.groupBy("order_status", "purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(valid).alias("approved_orders"),
+        F.avg(lag).alias("avg_approval_hours"),
+        F.percentile_approx(lag, 0.9, accuracy).alias("p90_approval_hours"),
+        F.count_if(F.col("approved_ts").isNull()).alias("never_approved"),
+    )
+    return g.select("order_status", "purchase_month", "orders", "approved_orders", "avg_approval_hours",
+                    "p90_approval_hours", "never_approved")
+
+
+# Exact columns of approval_lag_by_status (the approximate percentile is left out).
+APPROVAL_LAG_EXACT_SQL = FACTS_SQL + f""",
+a AS (
+  SELECT o.order_status, o.purchase_month, o.purchase_ts, {_ts("m.order_approved_at")} AS approved_ts
+  FROM outcome o JOIN market_orders m ON nullif(m.order_id, '') IS NOT DISTINCT FROM o.order_id
+)
+SELECT order_status, purchase_month, count(*) AS orders,
+  count(*) FILTER (WHERE approved_ts >= purchase_ts) AS approved_orders,
+  avg(CASE WHEN approved_ts >= purchase_ts THEN (epoch_us(approved_ts) - epoch_us(purchase_ts)) / 3600000000.0 END)
+    AS avg_approval_hours,
+  count(*) FILTER (WHERE approved_ts IS NULL) AS never_approved
+FROM a GROUP BY 1, 2"""

@@ -413,3 +413,13 @@ def carrier_transit_by_lane(spark, source_dir):
     s = load_sources(spark, source_dir)
     of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
     return handoff.carrier_transit_by_lane(s.orders, of, s.sellers)
+
+
+def approval_lag_by_status(spark, source_dir):
+    from parcelscope.operators import handoff
+
+    return handoff.approval_lag_by_status(load_sources(spark, source_dir).orders)
+
+
+def repeat_buyer_late_impact(spark, source_dir):
+    return reports.repeat_buyer_late_impact(_order_fact(spark, source_dir))

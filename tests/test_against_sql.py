@@ -1,6 +1,7 @@
 """Each job equals independent DuckDB SQL for the same result, on clean tables and on the
 dirty copy with NULLs, repeated rows and repeated keys."""
 
+import math
 import os
 
 import pytest
@@ -67,6 +68,7 @@ CASES = {
     "validation_offenders": (jobs.validation_offenders, quality.VALIDATION_OFFENDERS_SQL),
     "seller_handoff_delay": (jobs.seller_handoff_delay, handoff.SELLER_HANDOFF_DELAY_SQL),
     "carrier_transit_by_lane": (jobs.carrier_transit_by_lane, handoff.CARRIER_TRANSIT_BY_LANE_SQL),
+    "repeat_buyer_late_impact": (jobs.repeat_buyer_late_impact, reports.REPEAT_BUYER_LATE_IMPACT_SQL),
 }
 
 
@@ -89,3 +91,25 @@ def test_job_order_matches_sql(spark, data_root, name):
     job, sql = CASES[name]
     path = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, path).collect(), duck(path).execute(sql).fetchall(), ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approval_lag_exact_columns_and_percentile(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    df = jobs.approval_lag_by_status(spark, path)
+    exact = [c for c in df.columns if c != "p90_approval_hours"]
+    assert_same_rows(df.select(*exact).collect(), duck(path).execute(handoff.APPROVAL_LAG_EXACT_SQL).fetchall())
+    lags = duck(path).execute(handoff.APPROVAL_LAG_EXACT_SQL.split("SELECT order_status, purchase_month, count(*)")[0]
+                              + "SELECT order_status, purchase_month, (epoch_us(approved_ts) - epoch_us(purchase_ts))"
+                              " / 3600000000.0 FROM a WHERE approved_ts >= purchase_ts").fetchall()
+    groups = {}
+    for status, month, lag in lags:
+        groups.setdefault((status, month), []).append(lag)
+    for r in df.collect():
+        values = sorted(groups.get((r.order_status, r.purchase_month), []))
+        if not values:
+            assert r.p90_approval_hours is None
+            continue
+        n = len(values)
+        lo, hi = max(math.floor(0.89 * n), 1), min(math.ceil(0.91 * n), n)
+        assert values[lo - 1] <= r.p90_approval_hours <= values[hi - 1]
