@@ -1,4 +1,4 @@
-"""Small source tables built by the tests.
+"""Small source tables built by the tests; every row is made up for them.
 
 The five-order fixture: one customer in SP, two sellers, two products and
 five orders bought on 2018-01-01 10:00:00 and promised for 2018-01-05.

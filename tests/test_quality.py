@@ -37,6 +37,8 @@ def dirty(**changes):
     return rows
 
 
+# Made-up dirty rows for the tests: blank keys, repeats, orphans, bad scores,
+# bad times and bad money text, one kind per case.
 CASES = [
     (dirty(market_customers=lambda r: r + [("", "u2", "RJ")]), ("null_keys", "market_customers", "customer_id"), 1),
     (dirty(order_items=lambda r: r + [r[0]]), ("unique_keys", "order_items", "order_id,order_item_id"), 1),
