@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelscope.operators import facts
 from parcelscope.sources import schema as S
+from parcelscope.sources.writers import run_all
 
 BATCH = "batch"
 INPUT_TABLES = [S.ORDERS, S.CUSTOMERS, S.ITEMS, S.REVIEWS]
@@ -60,11 +61,12 @@ class IncrementalOrderFact:
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Apply one batch: ``batch`` maps each of orders, customers, items and
         reviews to its new rows (bound sources; items with cent columns)."""
-        schemas = {}
-        for table in INPUT_TABLES:
-            rows = batch[table]
-            schemas[table] = rows.schema
-            rows.write.mode("overwrite").parquet(self._path("received", table, f"{BATCH}={batch_id}"))
+        schemas = {table: batch[table].schema for table in INPUT_TABLES}
+        run_all([
+            lambda t=table: batch[t].write.mode("overwrite").parquet(
+                self._path("received", t, f"{BATCH}={batch_id}"))
+            for table in INPUT_TABLES
+        ])
 
         orders = self._received(S.ORDERS, schemas[S.ORDERS], batch_id)
         customers = self._received(S.CUSTOMERS, schemas[S.CUSTOMERS], batch_id)
