@@ -91,12 +91,29 @@ def is_late(eligible, delivered_ts, estimated_ts) -> Column:
     return F.when(eligible == 1, late)
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return (F.hour(ts).cast("bigint") * F.lit(3_600_000_000) + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + seconds.cast("bigint"))
+
+
+def elapsed_micros(start_ts, end_ts) -> Column:
+    """Wall-clock microseconds between two zone-less times.
+
+    Computed from calendar days and time-of-day fields, so the result never
+    depends on the session time zone (a difference of zone-less times taken
+    through a daylight-saving zone would lose or gain an hour).
+    """
+    start, end = _col(start_ts), _col(end_ts)
+    days = F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
+
+
 def delivery_days(eligible, purchase_ts, delivered_ts) -> Column:
     """Elapsed days from purchase to delivery as a fraction, for eligible
     orders only; exact to the microsecond before the single division."""
     eligible, p, d = map(_col, (eligible, purchase_ts, delivered_ts))
-    micros = F.timestamp_diff("MICROSECOND", p, d)
-    return F.when(eligible == 1, micros / F.lit(MICROS_PER_DAY))
+    return F.when(eligible == 1, elapsed_micros(p, d) / F.lit(MICROS_PER_DAY))
 
 
 def calendar_days(start_ts, end_ts) -> Column:

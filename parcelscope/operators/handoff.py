@@ -20,7 +20,7 @@ MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def _hours(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
+    return C.elapsed_micros(start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def seller_handoff_delay(orders: DataFrame, items: DataFrame) -> DataFrame:

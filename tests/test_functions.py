@@ -30,3 +30,15 @@ def test_pct_and_ratio_are_null_on_zero(spark):
     r = spark.range(1).select(C.pct(F.lit(3), F.lit(0)).alias("p"), C.ratio(F.lit(1.0), F.lit(0)).alias("r"),
                               C.pct(F.lit(1), F.lit(4)).alias("q")).first()
     assert r.p is None and r.r is None and r.q == 25.0
+
+
+def test_elapsed_time_ignores_session_time_zone(spark):
+    # 02:30 on 2021-03-14 does not exist in New York; zone-less times must not care.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2021-03-14 02:30:00", "2021-03-15 02:30:00.5")], "p string, d string")
+        r = df.select(C.delivery_days(F.lit(1), C.parse_time("p"), C.parse_time("d")).alias("days")).first()
+        assert r.days == 1.0 + 0.5 / 86400
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
