@@ -3,6 +3,7 @@ several files, in two phases, with a stop and restart in between."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -80,3 +81,19 @@ def test_replayed_epoch_does_not_double_count(spark, scratch):
     t = read_keyed_log(spark, os.path.join(scratch, "t"), ["k"],
                        StructType([StructField("k", StringType()), StructField("n", LongType())]))
     assert sorted(map(tuple, t.collect())) == [("a", 5), ("b", 2)]
+
+
+def test_alerts_are_not_repeated_when_copies_land_later(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch, "work")
+    t = pq.read_table(os.path.join(source, "order_reviews.parquet"))
+    low = t.filter(pc.is_in(t["review_score"], value_set=pa.array(["1", "2"])))
+    pq.write_table(low, os.path.join(landing, "part-000.parquet"))
+    first = SJ.stream_low_review_alerts(spark, source, work=work, landing=landing, glob="*.parquet")
+    n = first.count()
+    pq.write_table(low, os.path.join(landing, "part-001.parquet"))
+    again = SJ.stream_low_review_alerts(spark, source, work=work, landing=landing, glob="*.parquet")
+    assert again.count() == n
+    assert_same_rows(again.collect(), first.collect())
