@@ -63,33 +63,48 @@ def check_shape(raw: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for table in S.SOURCE_TABLES:
         df = raw[table]
-        bad_schema = bool(missing_columns(df, table)) or any(not re.match(_CLEAN_NAME, c) for c in df.columns)
         has_rows = df.limit(1).agg(F.count(F.lit(1)).alias("n"))
-        violations = F.when((F.col("n") == 0) | F.lit(bad_schema), 1).otherwise(0)
+        violations = F.when((F.col("n") == 0) | F.lit(_bad_schema(df, table)), 1).otherwise(0)
         rows.append(_check_row(has_rows, "shape", table, "*", violations))
     return _union(rows)
 
 
+def _bad_schema(df: DataFrame, table: str) -> bool:
+    return bool(missing_columns(df, table)) or any(not re.match(_CLEAN_NAME, c) for c in df.columns)
+
+
 def _single_pass_checks(raw: dict[str, DataFrame]) -> list[DataFrame]:
-    """Null keys plus each table's domain check, one aggregation per table."""
+    """Shape, null keys and each table's domain check in one aggregation per
+    table: the row count for the shape check comes from the same scan.
+
+    A check whose columns are missing reports NULL violations (not passed)
+    instead of failing the whole stage; the shape check names the cause.
+    """
     out = []
     for table in S.SOURCE_TABLES:
         df = raw[table]
-        measures: list[tuple[str, str, Column]] = []
+        present = set(df.columns)
+
+        def guarded(cols, measure):
+            return measure if all(c in present for c in cols) else F.lit(None).cast(BIG_COUNT)
+
+        empty = F.count(F.lit(1)) == 0
+        measures: list[tuple[str, str, Column]] = [
+            ("shape", "*", F.when(empty | F.lit(_bad_schema(df, table)), 1).otherwise(0)),
+        ]
         if table in S.KEYED_TABLES:
             key = list(S.SPECS[table].key)
-            measures.append(("null_keys", _key_label(table), F.count_if(_any_null(key))))
+            measures.append(("null_keys", _key_label(table), guarded(key, F.count_if(_any_null(key)))))
         if table == S.REVIEWS:
             bad = F.col("review_score").isNull() | ~F.col("review_score").isin(C.REVIEW_SCORE_TEXTS)
-            measures.append(("review_scores", "review_score", F.count_if(bad)))
+            measures.append(("review_scores", "review_score", guarded(["review_score"], F.count_if(bad))))
         if table == S.ORDERS:
             bad = C.parse_time("order_purchase_timestamp").isNull()
-            measures.append(("purchase_timestamps", "order_purchase_timestamp", F.count_if(bad)))
+            measures.append(("purchase_timestamps", "order_purchase_timestamp",
+                             guarded(["order_purchase_timestamp"], F.count_if(bad))))
         if table == S.ITEMS:
             bad = C.to_cents("price").isNull() | C.to_cents("freight_value").isNull()
-            measures.append(("money", "price,freight_value", F.count_if(bad)))
-        if not measures:
-            continue
+            measures.append(("money", "price,freight_value", guarded(["price", "freight_value"], F.count_if(bad))))
         agg = df.agg(*[m[2].alias(f"m{i}") for i, m in enumerate(measures)])
         rows = F.explode(
             F.array(*[
@@ -126,12 +141,20 @@ def check_unique_keys(raw: dict[str, DataFrame]) -> DataFrame:
     over rows whose key parts are all present; keys compare as exact text."""
     rows = []
     for table in S.KEYED_TABLES:
-        counts = _key_counts(raw[table], list(S.SPECS[table].key))
-        v = counts.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
+        key = list(S.SPECS[table].key)
+        if not set(key) <= set(raw[table].columns):
+            v = raw[table].limit(1).agg(F.lit(None).cast(BIG_COUNT).alias("v"))
+        else:
+            v = _key_counts(raw[table], key).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
         rows.append(_check_row(v, "unique_keys", table, _key_label(table), F.col("v")))
     return _union(rows)
 
 
+def _checkable_relations(raw: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """Relations whose child and parent both carry the key column."""
+    return [(c, k, p) for c, k, p in S.FOREIGN_KEYS if k in raw[c].columns and k in raw[p].columns]
+
+
 def orphan_values(raw: dict[str, DataFrame]) -> DataFrame:
     """Foreign-key values (NULL included) that match no parent key, for all
     five relations at once: (table_name, column_name, value, n).
@@ -143,7 +166,7 @@ def orphan_values(raw: dict[str, DataFrame]) -> DataFrame:
     (parent, value) finds the orphans.
     """
     by_child: dict[str, list[tuple[str, str]]] = {}
-    for child, column, parent in S.FOREIGN_KEYS:
+    for child, column, parent in _checkable_relations(raw):
         by_child.setdefault(child, []).append((column, parent))
     refs = []
     for child, pairs in by_child.items():
@@ -157,7 +180,7 @@ def orphan_values(raw: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     keys = _union([
         raw[parent].select(F.lit(parent).alias("parent"), F.col(column).cast("string").alias("value"))
-        for parent, column in sorted({(p, c) for _, c, p in S.FOREIGN_KEYS})
+        for parent, column in sorted({(p, c) for _, c, p in _checkable_relations(raw)})
     ]).where(F.col("value").isNotNull()).distinct()
     return values.join(keys, ["parent", "value"], "left_anti").select("table_name", "column_name", "value", "n")
 
@@ -165,10 +188,11 @@ def orphan_values(raw: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Orphan child rows for the five relations; a NULL reference is an orphan."""
     orphans = orphan_values(raw)
+    checkable = set(_checkable_relations(raw))
     sums = orphans.agg(*[
-        F.coalesce(F.sum(F.when((F.col("table_name") == child) & (F.col("column_name") == column), F.col("n"))),
-                   F.lit(0)).alias(f"v{i}")
-        for i, (child, column, _) in enumerate(S.FOREIGN_KEYS)
+        (F.coalesce(F.sum(F.when((F.col("table_name") == child) & (F.col("column_name") == column), F.col("n"))),
+                    F.lit(0)) if (child, column, parent) in checkable else F.lit(None).cast(BIG_COUNT)).alias(f"v{i}")
+        for i, (child, column, parent) in enumerate(S.FOREIGN_KEYS)
     ])
     rows = F.explode(F.array(*[
         F.struct(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
@@ -200,9 +224,7 @@ def check_money(items: DataFrame) -> DataFrame:
 def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     """All 27 fatal checks: shape (7), null keys (6), unique keys (6), foreign
     keys (5), review scores, purchase times and money."""
-    return _union(
-        [check_shape(raw)] + _single_pass_checks(raw) + [check_unique_keys(raw), check_foreign_keys(raw)]
-    ).select(*CHECK_COLUMNS)
+    return _union(_single_pass_checks(raw) + [check_unique_keys(raw), check_foreign_keys(raw)]).select(*CHECK_COLUMNS)
 
 
 OFFENDER_COLUMNS = ["check", "table_name", "column_name", "offending_value", "rows"]

@@ -99,3 +99,15 @@ def test_reconciliations_catch_duplicated_fact_rows(spark):
                .collect()}
     assert not any(r.passed for r in doubled.values())
     assert doubled["order_grain"].expected == 5 and doubled["order_grain"].actual == 10
+
+
+def test_missing_column_fails_shape_without_stopping_other_checks(spark):
+    raw = {t: blanks_to_null(df) for t, df in fixtures.frames(spark, CLEAN).items()}
+    raw["market_products"] = raw["market_products"].drop("product_id")
+    v = {(r.check, r.table_name, r.column_name): r for r in quality.validate_sources(raw).collect()}
+    assert len(v) == 27
+    assert v[("shape", "market_products", "*")].violations == 1
+    assert v[("null_keys", "market_products", "product_id")].passed is None
+    assert v[("foreign_keys", "order_items", "product_id")].passed is None
+    assert v[("foreign_keys", "order_items", "seller_id")].passed is True
+    assert v[("money", "order_items", "price,freight_value")].passed is True
