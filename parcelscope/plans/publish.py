@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelscope.operators import cubes, facts, quality, reports
 from parcelscope.sources import writers as W
 from parcelscope.sources.manifest import source_manifest
-from parcelscope.sources.tables import Sources, read_raw_tables, sources_from_frames
+from parcelscope.sources.tables import Sources, read_raw_tables, register_views, sources_from_frames
 
 REPORT_MIN_ELIGIBLE = 100
 SNAPSHOT_MEMBERS = ["headline", "warnings", "monthly", "sellers", "categories", "reviews"]
@@ -192,8 +192,7 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
         of.unpersist()
         cf.unpersist()
     sof, scf = stored["order_fact"], stored["category_fact"]
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
+    register_views(stored)
 
     warnings = quality.quality_warnings(src.reviews, src.products, sof)
     members = snapshot_members(sof, src.sellers, scf, warnings)
