@@ -207,8 +207,10 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
         "reviews_by_delivery": reports.reviews_by_delivery(sof),
         "category_by_year_state": members["categories"],
     }
+    grows_with_data = {"seller_priority"}
     W.run_all(
-        [lambda n=name, df=df: W.write_report_csv(df, f"{base}/reports/{n}") for name, df in csv_reports.items()]
+        [lambda n=name, df=df: W.write_report_csv(df, f"{base}/reports/{n}", single_file=n not in grows_with_data)
+         for name, df in csv_reports.items()]
         + [lambda: W.write_report_json(headline, f"{base}/reports/summary"),
            lambda: W.write_report_json(audit, f"{base}/reports/audit"),
            lambda: write_snapshot(spark, members, f"{base}/snapshot", run_id)]

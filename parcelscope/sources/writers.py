@@ -69,15 +69,19 @@ def read_fact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """One headed CSV file for a bounded report, rows in the frame's order.
-
-    Reports are aggregates whose size does not grow with orders, so one
-    writer task is enough; values are written untrimmed with quotes escaped
-    by doubling.
+def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """A headed CSV report, rows in the frame's order; values are written
+    untrimmed with quotes escaped by doubling.
+
+    ``single_file`` suits reports whose size is bounded by dimensions (years,
+    regions, months, categories): one writer task makes one file.  Reports
+    that grow with the data (one row per qualifying seller) pass False and
+    are written in parallel, one headed part per partition, the parts
+    following the frame's sort order by file name.
     """
+    out = df.coalesce(1) if single_file else df
     (
-        df.coalesce(1).write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

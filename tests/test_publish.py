@@ -26,9 +26,11 @@ def test_build_publishes_one_run(spark, data_root, scratch):
     base = W.run_dir(dest, run)
     years = sorted(p for p in os.listdir(f"{base}/facts/order_fact") if p.startswith("purchase_year="))
     assert years and all(os.path.isdir(f"{base}/facts/order_fact/{y}") for y in years)
-    for report in ["monthly", "seller_priority", "state_priority", "reviews_by_delivery", "category_by_year_state"]:
+    for report in ["monthly", "state_priority", "reviews_by_delivery", "category_by_year_state"]:
         files = [f for f in os.listdir(f"{base}/reports/{report}") if f.endswith(".csv")]
         assert len(files) == 1
+    sellers = spark.read.option("header", True).csv(f"{base}/reports/seller_priority")
+    assert sellers.count() == reports.seller_priority(of, s.sellers).count()
     audit = spark.read.json(f"{base}/reports/audit")
     kinds = {r.kind: r["count"] for r in audit.groupBy("kind").count().collect()}
     assert kinds == {"table": 7, "check": 30, "warning": 8}
