@@ -8,14 +8,18 @@ regions, a minimum sample of 100 eligible orders).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import cubes, facts, quality, reports
-from parcelscope.plans import publish
+from parcelscope.operators import cubes, facts, handoff, quality, reports
+from parcelscope.plans import dashboard, publish
 from parcelscope.session import fresh_work_dir
 from parcelscope.sources import schema as S
 from parcelscope.sources import writers as W
-from parcelscope.sources.tables import load_sources
+from parcelscope.sources.manifest import source_manifest as manifest_of
+from parcelscope.sources.manifest import source_row_counts
+from parcelscope.sources.tables import load_sources, read_raw, read_raw_tables
 
 
 def _order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,20 +215,14 @@ def investigation_focus(spark, source_dir, year=None, state=None, min_eligible:
 def load_sources_summary(spark, source_dir):
     """Bind all seven tables by name (failing on a missing table or column)
     and count the rows read."""
-    from parcelscope.sources.manifest import source_row_counts
-
     return source_row_counts(load_sources(spark, source_dir).by_table())
 
 
 def source_manifest(spark, source_dir):
-    from parcelscope.sources.manifest import source_manifest as manifest
-
-    return manifest(spark, source_dir)
+    return manifest_of(spark, source_dir)
 
 
 def _raw(spark, source_dir):
-    from parcelscope.sources.tables import read_raw_tables
-
     return read_raw_tables(spark, source_dir)
 
 
@@ -245,15 +243,15 @@ def check_foreign_keys(spark, source_dir):
 
 
 def check_review_scores(spark, source_dir):
-    return quality.check_review_scores(_raw(spark, source_dir)[S.REVIEWS])
+    return quality.check_review_scores(read_raw(spark, source_dir, S.REVIEWS))
 
 
 def check_purchase_timestamps(spark, source_dir):
-    return quality.check_purchase_timestamps(_raw(spark, source_dir)[S.ORDERS])
+    return quality.check_purchase_timestamps(read_raw(spark, source_dir, S.ORDERS))
 
 
 def check_money(spark, source_dir):
-    return quality.check_money(_raw(spark, source_dir)[S.ITEMS])
+    return quality.check_money(read_raw(spark, source_dir, S.ITEMS))
 
 
 def validate_sources(spark, source_dir):
@@ -350,17 +348,13 @@ def export_seller_queue(spark, source_dir, year=None, state=None, min_eligible:
 def audit_record(spark, source_dir, dest: str | None = None):
     """The audit record of a validation and model build over the sources,
     written as JSON (NULL fields kept) and read back."""
-    from datetime import datetime, timezone
-
-    from parcelscope.sources.manifest import source_manifest as manifest
-
     started = datetime.now(timezone.utc)
     raw = _raw(spark, source_dir)
     s = load_sources(spark, source_dir)
     of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
     cf = facts.category_fact(facts.category_items(s.items, s.products, s.translation), of)
     audit = publish.audit_record(
-        manifest(spark, source_dir), quality.validate_sources(raw), quality.reconcile_model(s.orders, s.items, of, cf),
+        manifest_of(spark, source_dir), quality.validate_sources(raw), quality.reconcile_model(s.orders, s.items, of, cf),
         quality.quality_warnings(s.reviews, s.products, of), started,
     )
     path = dest or fresh_work_dir(spark, "audit")
@@ -394,30 +388,22 @@ def dashboard_slice_bundle(spark, source_dir, year=None, state=None, min_eligibl
                            dest: str | None = None):
     """All answers of one dashboard slice from one cube build; see
     ``plans.dashboard``."""
-    from parcelscope.plans import dashboard
-
     s = load_sources(spark, source_dir)
     return dashboard.slice_bundle(spark, s, year, state, min_eligible, dest or fresh_work_dir(spark, "dashboard"))
 
 
 def seller_handoff_delay(spark, source_dir):
-    from parcelscope.operators import handoff
-
     s = load_sources(spark, source_dir)
     return handoff.seller_handoff_delay(s.orders, s.items)
 
 
 def carrier_transit_by_lane(spark, source_dir):
-    from parcelscope.operators import handoff
-
     s = load_sources(spark, source_dir)
     of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
     return handoff.carrier_transit_by_lane(s.orders, of, s.sellers)
 
 
 def approval_lag_by_status(spark, source_dir):
-    from parcelscope.operators import handoff
-
     return handoff.approval_lag_by_status(load_sources(spark, source_dir).orders)
 
 
