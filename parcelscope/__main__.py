@@ -1,6 +1,6 @@
 """Command-line runner.
 
-    python -m parcelscope build SOURCE_DIR DEST_DIR
+    python -m parcelscope build SOURCE_DIR DEST_DIR [--format csv]
         Validate, build, reconcile and publish one analytics run.
     python -m parcelscope show JOB SOURCE_DIR [--rows N]
         Run one job of ``parcelscope.plans.jobs`` and print its first rows.
@@ -23,6 +23,7 @@ def main(argv=None) -> int:
     b = sub.add_parser("build", help="validate, build and publish one run")
     b.add_argument("source_dir")
     b.add_argument("dest_dir")
+    b.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="source file format")
     s = sub.add_parser("show", help="run one job and print its rows")
     s.add_argument("job")
     s.add_argument("source_dir")
@@ -33,7 +34,7 @@ def main(argv=None) -> int:
     if args.command == "build":
         from parcelscope.plans.publish import build_analytics
 
-        build_analytics(spark, args.source_dir, args.dest_dir).show(truncate=False)
+        build_analytics(spark, args.source_dir, args.dest_dir, fmt=args.format).show(truncate=False)
     else:
         from parcelscope.plans import jobs
 

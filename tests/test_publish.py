@@ -84,3 +84,19 @@ def test_seller_queue_file_equals_rows(spark, data_root, scratch):
     assert [r.late_orders for r in rows] == sorted((r.late_orders for r in rows), reverse=True)
     assert_same_rows(rows, cubes.seller_queue(sc, min_eligible=20).collect(), ordered=True)
     assert got.where(F.col("eligible_orders") < 20).count() == 0
+
+
+def test_build_from_headed_csv_sources(spark, scratch):
+    rows = copy.deepcopy(fixtures.FIVE_ORDERS)
+    rows["category_translation"] = [("cat9", "unused")]
+    source = os.path.join(scratch, "csv")
+    os.makedirs(source)
+    for table, df in fixtures.frames(spark, rows).items():
+        df.toPandas().to_csv(os.path.join(source, f"{table}.csv"), index=False)
+    headline = publish.build_analytics(spark, source, os.path.join(scratch, "out"), fmt="csv").first()
+    assert (headline.all_orders, headline.delivered_orders, headline.eligible_orders, headline.late_orders) == (5, 4, 2, 1)
+    assert headline.delivered_sales_brl == 250.0 and headline.late_pct == 50.0
+    audit = spark.read.json(os.path.join(W.run_dir(os.path.join(scratch, "out"),
+                                                   W.latest_run(spark, os.path.join(scratch, "out"))), "reports", "audit"))
+    tables = {r.name: r.value for r in audit.where(F.col("kind") == "table").collect()}
+    assert tables["market_orders"] == 5 and tables["order_items"] == 7
