@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelscope.operators import cubes, facts, handoff, quality, reports
 from parcelscope.plans import dashboard, publish
@@ -409,3 +410,66 @@ def approval_lag_by_status(spark, source_dir):
 
 def repeat_buyer_late_impact(spark, source_dir):
     return reports.repeat_buyer_late_impact(_order_fact(spark, source_dir))
+
+
+# Writers and ad hoc SQL, each writing to a fresh folder and reading back.
+
+def write_facts(spark, source_dir, dest: str | None = None):
+    """Store the three facts partitioned by purchase year and report, per
+    fact, the rows and years read back from storage."""
+    s = load_sources(spark, source_dir)
+    of, sf, cf = facts.build_facts(s)
+    dest = dest or fresh_work_dir(spark, "facts")
+    frames = {"order_fact": of, "seller_fact": sf, "category_fact": cf}
+    W.run_all([lambda n=n, df=df: W.write_fact(df, f"{dest}/{n}") for n, df in frames.items()])
+    parts = [
+        W.read_fact(spark, f"{dest}/{n}", df.schema).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("purchase_year").cast("bigint").alias("years"))
+        .select(F.lit(n).alias("fact"), "rows", "years")
+        for n, df in frames.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def write_report_csv(spark, source_dir, dest: str | None = None):
+    """The region priority report written as one headed CSV file and read
+    back with its declared schema."""
+    report = reports.state_priority(_order_fact(spark, source_dir))
+    dest = dest or fresh_work_dir(spark, "report_csv")
+    W.write_report_csv(report, dest)
+    return W.read_report_csv(spark, dest, report.schema)
+
+
+def write_report_json(spark, source_dir, dest: str | None = None):
+    """The headline row written as JSON (NULL fields kept) and read back."""
+    headline = reports.headline_kpis(_order_fact(spark, source_dir))
+    dest = dest or fresh_work_dir(spark, "report_json")
+    W.write_report_json(headline, dest)
+    return spark.read.schema(headline.schema).json(dest)
+
+
+def register_views(spark, source_dir):
+    """Register the sources and facts as views and answer the seller ranking
+    within each seller region with plain Spark SQL over them."""
+    from parcelscope.sources.tables import register_views as register
+
+    s = load_sources(spark, source_dir)
+    of, sf, cf = facts.build_facts(s)
+    register({**s.by_table(), "order_fact": of, "seller_fact": sf, "category_fact": cf})
+    return spark.sql(SELLER_RANK_ADHOC_SQL)
+
+
+# Ranking of sellers within their own region, as an analyst would write it
+# against the registered views.
+SELLER_RANK_ADHOC_SQL = """
+SELECT seller_id, seller_state, late_orders, eligible_orders,
+       DENSE_RANK() OVER (PARTITION BY seller_state ORDER BY late_orders DESC NULLS LAST) AS state_rank
+FROM (
+  SELECT seller_id, seller_state, CAST(SUM(is_late) AS BIGINT) AS late_orders,
+         CAST(SUM(eligible_delivery) AS BIGINT) AS eligible_orders
+  FROM seller_fact
+  GROUP BY seller_id, seller_state
+  HAVING SUM(eligible_delivery) >= 100
+)
+ORDER BY seller_state ASC NULLS LAST, state_rank, seller_id
+"""

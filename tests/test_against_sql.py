@@ -69,6 +69,10 @@ CASES = {
     "seller_handoff_delay": (jobs.seller_handoff_delay, handoff.SELLER_HANDOFF_DELAY_SQL),
     "carrier_transit_by_lane": (jobs.carrier_transit_by_lane, handoff.CARRIER_TRANSIT_BY_LANE_SQL),
     "repeat_buyer_late_impact": (jobs.repeat_buyer_late_impact, reports.REPEAT_BUYER_LATE_IMPACT_SQL),
+    "write_facts": (jobs.write_facts, facts.FACT_ROWS_SQL),
+    "write_report_csv": (jobs.write_report_csv, reports.STATE_PRIORITY_SQL),
+    "write_report_json": (jobs.write_report_json, reports.HEADLINE_KPIS_SQL),
+    "register_views": (jobs.register_views, reports.SELLER_STATE_RANK_SQL),
 }
 
 
