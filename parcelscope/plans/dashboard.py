@@ -53,7 +53,7 @@ def stored_cubes(spark: SparkSession, sources: Sources, dest: str) -> dict[str,
             "reviews": cubes.review_cube(of),
         }
         for name, df in built.items():
-            df.write.mode("overwrite").parquet(f"{dest}/{name}")
+            df.write.parquet(f"{dest}/{name}")
     finally:
         of.unpersist()
     return {name: spark.read.schema(df.schema).parquet(f"{dest}/{name}") for name, df in built.items()}

@@ -2,9 +2,9 @@
 
 Layout under the destination folder::
 
-    received/<table>/batch=<id>/   the raw rows each batch delivered
-    fact_log/batch=<id>/           fact rows (re)built by that batch
-    _commits/batch=<id>/           written last: the batch is applied
+    received/<table>/batch=<id>/attempt=<a>/   the raw rows each batch delivered
+    fact_log/batch=<id>/attempt=<a>/           fact rows (re)built by that batch
+    _commits/batch=<id>/attempt=<a>/           written last: the batch is applied
 
 Applying batch ``b`` stores its raw rows, finds every order it touches (new
 orders, orders with new lines or reviews, orders of changed customers),
@@ -12,9 +12,11 @@ rebuilds those orders' fact rows from all rows received up to ``b`` with the
 same builder as the full batch job, and logs them under ``b``.  The current
 fact is, per order, its row from the newest committed batch.
 
-Every step overwrites only batch ``b``'s own folders and reads only batches
-up to ``b``, so applying a batch twice, or rerunning after a stop at any
-point, leaves the same stored fact as one clean run.  Work per batch is
+Every application of a batch writes under a new, time-ordered attempt id
+and nothing is ever deleted.  Readers take each batch's rows from its newest
+attempt that holds data (an interrupted attempt holds none), and every step
+reads only batches up to ``b``, so applying a batch twice, or rerunning after
+a stop at any point, leaves the same stored fact as one clean run.  Work per batch is
 proportional to the orders it touches plus a scan of what was received, and
 no step rewrites the whole fact.
 """
@@ -23,13 +25,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelscope.operators import facts
 from parcelscope.sources import schema as S
-from parcelscope.sources.writers import run_all
+from parcelscope.sources.writers import new_run_id, run_all
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 INPUT_TABLES = [S.ORDERS, S.CUSTOMERS, S.ITEMS, S.REVIEWS]
 
 
@@ -46,7 +49,8 @@ class IncrementalOrderFact:
     def committed(self) -> list[int]:
         """Batch ids applied so far, ascending."""
         try:
-            df = self.spark.read.schema(StructType([StructField(BATCH, LongType())])).parquet(self._path("_commits"))
+            df = self.spark.read.schema(StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
+                                        ).parquet(self._path("_commits"))
             return sorted(r[BATCH] for r in df.select(BATCH).distinct().collect())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
@@ -54,17 +58,18 @@ class IncrementalOrderFact:
             raise
 
     def _received(self, table: str, schema: StructType, upto: int) -> DataFrame:
-        full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-        rows = self.spark.read.schema(full).parquet(self._path("received", table))
-        return rows.where(F.col(BATCH) <= upto)
+        full = StructType(list(schema.fields) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
+        rows = self.spark.read.schema(full).parquet(self._path("received", table)).where(F.col(BATCH) <= upto)
+        newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return rows.join(newest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Apply one batch: ``batch`` maps each of orders, customers, items and
         reviews to its new rows (bound sources; items with cent columns)."""
+        attempt = f"{ATTEMPT}={new_run_id()}"
         schemas = {table: batch[table].schema for table in INPUT_TABLES}
         run_all([
-            lambda t=table: batch[t].write.mode("overwrite").parquet(
-                self._path("received", t, f"{BATCH}={batch_id}"))
+            lambda t=table: batch[t].write.parquet(self._path("received", t, f"{BATCH}={batch_id}", attempt))
             for table in INPUT_TABLES
         ])
 
@@ -87,16 +92,16 @@ class IncrementalOrderFact:
         t_items = _newest(items.join(touched, "order_id", "left_semi"), ["order_id", "order_item_id"])
         t_reviews = reviews.join(touched, "order_id", "left_semi").drop(BATCH)
         rebuilt = facts.order_fact(t_orders, t_customers, t_items, t_reviews)
-        rebuilt.write.mode("overwrite").parquet(self._path("fact_log", f"{BATCH}={batch_id}"))
-        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")).write.mode("overwrite").parquet(
-            self._path("_commits", f"{BATCH}={batch_id}"))
+        rebuilt.write.parquet(self._path("fact_log", f"{BATCH}={batch_id}", attempt))
+        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")).write.parquet(
+            self._path("_commits", f"{BATCH}={batch_id}", attempt))
 
     def current(self, schema: StructType) -> DataFrame:
         """The stored fact: per order, its row from the newest committed batch."""
         done = self.committed()
         if not done:
             return self.spark.createDataFrame([], schema)
-        full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
+        full = StructType(list(schema.fields) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
         log = self.spark.read.schema(full).parquet(self._path("fact_log")).where(F.col(BATCH).isin(done))
         values = [c for c in schema.fieldNames() if c != "order_id"]
         latest = log.groupBy("order_id").agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_r"))

@@ -265,7 +265,7 @@ def validation_offenders(spark, source_dir, dest: str | None = None):
     raw = _raw(spark, source_dir)
     dest = dest or fresh_work_dir(spark, "quarantine")
     for table, rows in quality.offending_rows(raw).items():
-        rows.write.mode("overwrite").parquet(f"{dest}/{table}")
+        rows.write.parquet(f"{dest}/{table}")
     return quality.validation_offenders(raw)
 
 

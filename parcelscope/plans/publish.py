@@ -100,7 +100,7 @@ def write_snapshot(spark: SparkSession, members: dict[str, DataFrame], dest: str
     base = W.run_dir(dest, run_id)
 
     def store(name: str) -> None:
-        writer = members[name].write.mode("overwrite")
+        writer = members[name].write
         if fmt == "json":
             writer.option("compression", "gzip").option("ignoreNullFields", False).json(f"{base}/{name}")
         else:
@@ -146,11 +146,22 @@ def export_dashboard_snapshot(spark: SparkSession, sources: Sources, dest: str)
 def export_seller_queue(spark: SparkSession, seller_cube_df: DataFrame, dest: str, year=None, state=None,
                         min_eligible: int = 100) -> DataFrame:
     """Write every qualifying seller of a slice as one headed CSV file, most
-    late first, and return the rows read back from that file."""
+    late first, and return the rows read back from that file.
+
+    Each export is a new published run under ``dest``; the newest one
+    replaces the earlier files for readers (``seller_queue_path``).
+    """
     queue = cubes.seller_queue(seller_cube_df, year, state, min_eligible)
-    schema = queue.schema
-    W.write_report_csv(queue, dest)
-    return W.read_report_csv(spark, dest, schema)
+    run_id = W.new_run_id()
+    path = f"{W.run_dir(dest, run_id)}/seller_queue"
+    W.write_report_csv(queue, path)
+    W.mark_published(spark, dest, run_id)
+    return W.read_report_csv(spark, path, queue.schema)
+
+
+def seller_queue_path(spark: SparkSession, dest: str) -> str:
+    """Folder holding the newest exported seller-queue CSV file."""
+    return W.published_path(spark, dest, "seller_queue")
 
 
 def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str = "parquet",

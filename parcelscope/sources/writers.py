@@ -10,8 +10,8 @@ A run writes all of its files into its own folder first and appends its
 record to ``_published`` last.  Readers resolve the newest published run, so
 a run stopped at any point leaves the previous run current and complete;
 a failed run leaves no record and is never read.  Earlier runs are not
-deleted: they are the history, and the library never removes files it did
-not create in the same call.
+deleted: they are the history.  Every writer here creates a new path and
+fails if it already exists, so nothing a caller points at is ever removed.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def run_dir(dest: str, run_id: str) -> str:
 
 def write_fact(df: DataFrame, path: str) -> None:
     """Store a fact partitioned by purchase year, so year filters prune files."""
-    df.write.mode("overwrite").partitionBy("purchase_year").parquet(path)
+    df.write.partitionBy("purchase_year").parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,7 +81,7 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -96,7 +96,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_report_json(df: DataFrame, path: str) -> None:
     """JSON lines with NULL fields kept."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.coalesce(1).write.option("ignoreNullFields", False).json(path)
 
 
 def mark_published(spark: SparkSession, dest: str, run_id: str) -> None:

@@ -9,6 +9,8 @@ resumes from its checkpoint: records already counted are not counted again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import facts
@@ -19,6 +21,11 @@ from parcelscope.streaming import queries as Q
 from parcelscope.streaming.sinks import read_keyed_log, stream_table
 
 
+def _lookup_dir(work: str) -> str:
+    """A new folder for this run's lookup tables; a restart builds its own."""
+    return f"{work}/lookup/{uuid.uuid4().hex}"
+
+
 def _stream(spark: SparkSession, source_dir: str, table: str, landing: str | None, glob: str | None,
             max_files: int | None) -> DataFrame:
     schema = spark.read.parquet(table_path(source_dir, table)).schema
@@ -42,8 +49,9 @@ def stream_monthly_cube(spark: SparkSession, source_dir: str, work: str | None =
     customers are looked up as stored tables."""
     work = work or fresh_work_dir(spark, "stream_monthly_cube")
     src = load_sources(spark, source_dir)
-    lookup = Q.stored(Q.order_lookup(src.items, src.reviews), f"{work}/lookup/orders")
-    customers = Q.stored(src.customers.select("customer_id", "customer_state"), f"{work}/lookup/customers")
+    lookups = _lookup_dir(work)
+    lookup = Q.stored(Q.order_lookup(src.items, src.reviews), f"{lookups}/orders")
+    customers = Q.stored(src.customers.select("customer_id", "customer_state"), f"{lookups}/customers")
     orders = _stream(spark, source_dir, S.ORDERS, landing, glob, max_files)
     Q.run_stream(Q.monthly_cube_updates(orders, lookup, customers), f"{work}/table", f"{work}/checkpoint")
     return read_keyed_log(spark, f"{work}/table", ["year", "state", "label"], Q.cube_schema())
@@ -67,7 +75,7 @@ def stream_low_review_alerts(spark: SparkSession, source_dir: str, work: str | N
     work = work or fresh_work_dir(spark, "stream_low_review_alerts")
     src = load_sources(spark, source_dir)
     of = facts.order_fact(src.orders, src.customers, src.items, src.reviews)
-    late = Q.stored(Q.late_order_lookup(of), f"{work}/lookup/late_orders")
+    late = Q.stored(Q.late_order_lookup(of), f"{_lookup_dir(work)}/late_orders")
     reviews = _stream(spark, source_dir, S.REVIEWS, landing, glob, max_files)
     updates = Q.low_review_alert_updates(reviews, late)
     Q.run_stream(updates, f"{work}/table", f"{work}/checkpoint")

@@ -112,8 +112,9 @@ def run_stream(agg: DataFrame, table_path: str, checkpoint: str) -> None:
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a lookup table once and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a lookup table once to a new path and read it back, cutting its
+    lineage."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

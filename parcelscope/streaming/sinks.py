@@ -1,22 +1,27 @@
 """A keyed table maintained by a streaming query, and helpers to run streams.
 
 The table is an append-only log of upserts: every micro-batch writes the
-rows it changed into its own ``epoch=<id>`` folder, and readers keep, per
-key, the row of the newest epoch.  Each micro-batch therefore costs writes in
-proportion to what it changed, not to the table's size, and a replayed batch
-(after a stop or an executor loss) overwrites its own epoch folder with the
-same rows, so nothing is counted twice.  The query's checkpoint holds the
+rows it changed into a new ``epoch=<id>/attempt=<uuid>`` folder, and readers
+keep, per key, the row of the newest epoch.  Each micro-batch therefore costs
+writes in proportion to what it changed, not to the table's size.  A batch
+replayed after a stop or an executor loss writes the same rows again under a
+new attempt; an interrupted attempt leaves no data files, and two complete
+attempts of one epoch hold identical rows, so the newest-epoch rule never
+counts anything twice and nothing is ever deleted.  The query's checkpoint holds the
 source offsets and aggregation state; together they give exactly-once
 results.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
 
 
 class KeyedLogSink:
@@ -26,7 +31,7 @@ class KeyedLogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        batch.write.parquet(f"{self.path}/{EPOCH}={epoch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
 def read_keyed_log(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
@@ -35,9 +40,9 @@ def read_keyed_log(spark: SparkSession, path: str, keys: list[str], schema) -> D
     ``max_by`` over a struct is a partial aggregation, so no sort or window is
     needed.  ``schema`` is the row schema the stream wrote (without epoch).
     """
-    from pyspark.sql.types import LongType, StructField, StructType
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-    full = StructType(list(schema.fields) + [StructField(EPOCH, LongType())])
+    full = StructType(list(schema.fields) + [StructField(EPOCH, LongType()), StructField(ATTEMPT, StringType())])
     log = spark.read.schema(full).parquet(path)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(

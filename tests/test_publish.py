@@ -74,9 +74,10 @@ def test_seller_queue_file_equals_rows(spark, data_root, scratch):
     sc = cubes.seller_cube(facts.order_fact(s.orders, s.customers, s.items, s.reviews), s.sellers)
     dest = os.path.join(scratch, "queue")
     got = publish.export_seller_queue(spark, sc, dest, min_eligible=20)
-    files = [f for f in os.listdir(dest) if f.endswith(".csv")]
+    folder = publish.seller_queue_path(spark, dest)
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
-    with open(os.path.join(dest, files[0])) as f:
+    with open(os.path.join(folder, files[0])) as f:
         lines = f.read().splitlines()
     assert lines[0] == "seller_id,eligible_orders,late_orders,late_pct"
     rows = got.collect()
@@ -84,6 +85,9 @@ def test_seller_queue_file_equals_rows(spark, data_root, scratch):
     assert [r.late_orders for r in rows] == sorted((r.late_orders for r in rows), reverse=True)
     assert_same_rows(rows, cubes.seller_queue(sc, min_eligible=20).collect(), ordered=True)
     assert got.where(F.col("eligible_orders") < 20).count() == 0
+    again = publish.export_seller_queue(spark, sc, dest, min_eligible=50)
+    assert publish.seller_queue_path(spark, dest) != folder and os.path.isdir(folder)
+    assert_same_rows(again.collect(), cubes.seller_queue(sc, min_eligible=50).collect(), ordered=True)
 
 
 def test_build_from_headed_csv_sources(spark, scratch):
