@@ -1,0 +1,31 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A stored table cuts the lineage and survives the loss of executors, unlike
+cached blocks, which live on the machines that computed them.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelscope.session import checkpoint_root, fresh_work_dir
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a new shared folder and return it as read back.
+
+    The folder is the one named by ``spark.checkpoint.dir``; a session that
+    names none (a local trial) gets a temporary one.
+    """
+    spark = frame.sparkSession
+    _ensure_root(spark)
+    path = fresh_work_dir(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _ensure_root(spark: SparkSession) -> None:
+    if not checkpoint_root(spark, required=False):
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
