@@ -76,6 +76,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     named = linked.join(lowest, "root").select(F.col("node").alias("fingerprint"), "component_id")
     alone = texts.select("fingerprint", F.col("first_id").alias("component_id"))
     named = alone.unionByName(named).groupBy("fingerprint").agg(F.min("component_id").alias("component_id"))
+    named = stored(named, "components")  # so that the join below can split a fingerprint of many copies
     return hashed.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
