@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 # Accepted time layout: yyyy-MM-dd, optionally followed by a space or T and
 # HH:mm, optionally :ss and a fraction.  Anything else is not a valid time.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\z"
+# A decimal number with digits on at least one side of the point.
+MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -41,22 +43,25 @@ def valid_time(c: Column | str) -> Column:
     return parse_time(c).isNotNull()
 
 
-def _money_decimal(c: Column | str) -> Column:
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return stripped.try_cast("decimal(38,18)")
-
-
 def to_cents(c: Column | str) -> Column:
     """Exact integer cents from decimal text, or NULL.
 
     The text must be a finite, non-negative decimal number (exponents allowed)
-    with a whole number of cents.  Nothing is rounded: ``1.005`` is NULL, not
-    101.  The decimal route avoids the float error of ``19.99 * 100``.
+    with a whole number of cents.  Nothing is rounded: the digits themselves
+    are moved by the exponent, so ``1.005`` and ``1.00000000000000001`` are
+    NULL however many digits they have.
     """
-    value = _money_decimal(c)
-    scaled = value * F.lit(100)
-    whole = scaled == F.floor(scaled)
-    return F.when((value >= 0) & whole, scaled.try_cast("bigint"))
+    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    moved = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")).cast("bigint")
+    digits = F.ltrim(F.replace(mantissa, F.lit("."), F.lit("")), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)$", 1)) - (F.length(digits) - F.length(kept))
+    zeros = F.lit(2) + moved - decimals
+    cents = F.concat(kept, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int"))).try_cast("bigint")
+    value = F.when(kept == "", F.lit(0).cast("bigint")).when(~text.startswith("-") & (zeros >= 0), cents)
+    return F.when(text.rlike(MONEY_PATTERN), value)
 
 
 def purchase_year(ts: Column | str) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import columns as C
 from parcelscope.operators import facts
-from parcelscope.operators.facts import FACTS_SQL
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -28,9 +27,8 @@ def seller_handoff_delay(orders: DataFrame, items: DataFrame) -> DataFrame:
     handed over after the seller's deadline, their share, the mean delay of
     late hand-overs in hours, and how many of those orders then arrived late.
 
-    Lines join their order on ``order_id`` (unique per order, so no skew);
-    the per-seller aggregation is partial-then-final, so the seller with a
-    tenth of all lines is one partial row per task.
+    Lines are folded per seller and order first, so that an order of several
+    lines counts once among those that arrived late.
     """
     outcome = facts.order_outcome(orders, keep=("order_delivered_carrier_date",)).select(
         "order_id", "is_late",
@@ -39,13 +37,18 @@ def seller_handoff_delay(orders: DataFrame, items: DataFrame) -> DataFrame:
     lines = items.select("order_id", "seller_id", C.parse_time("shipping_limit_date").alias("limit_ts"))
     joined = lines.join(outcome, "order_id")
     late_handoff = F.col("carrier_ts") > F.col("limit_ts")
-    g = joined.groupBy("seller_id").agg(
+    per_order = joined.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("carrier_ts").isNotNull() & F.col("limit_ts").isNotNull()).alias("handed_over"),
         F.count_if(late_handoff).alias("late_handoffs"),
-        F.avg(F.when(late_handoff, _hours("limit_ts", "carrier_ts"))).alias("avg_late_handoff_hours"),
-        F.count_if(late_handoff & (F.col("is_late") == 1)).alias("late_handoffs_delivered_late"),
+        F.sum(F.when(late_handoff, _hours("limit_ts", "carrier_ts"))).alias("late_hours"),
+        F.max("is_late").alias("is_late"),
     )
+    g = per_order.groupBy("seller_id").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("lines", "handed_over", "late_handoffs")),
+        F.sum("late_hours").alias("late_hours"),
+        F.count_if((F.col("late_handoffs") > 0) & (F.col("is_late") == 1)).alias("late_handoffs_delivered_late"),
+    ).withColumn("avg_late_handoff_hours", C.ratio("late_hours", "late_handoffs"))
     return g.select(
         "seller_id", "lines", "handed_over", "late_handoffs",
         C.pct("late_handoffs", "handed_over").alias("late_handoff_pct"),
@@ -54,83 +57,40 @@ def seller_handoff_delay(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def carrier_transit_by_lane(orders: DataFrame, order_fact: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per lane (seller region to customer region) over eligible single-seller
-    orders with a valid hand-over between purchase and delivery: mean days
-    from purchase to hand-over, mean carrier transit days, late orders and
-    late rate.  Orders are folded per (seller, customer region) before the
-    seller's region is attached."""
+    """Per lane (seller region to customer region) over all eligible
+    single-seller orders: late orders and late rate, and mean days from
+    purchase to hand-over and in transit.  The means leave out orders without
+    a valid hand-over between purchase and delivery.  Orders are folded per
+    (seller, customer region) before the seller's region is attached."""
     carrier = orders.select("order_id", C.parse_time(F.col("order_delivered_carrier_date")).alias("carrier_ts"))
     rows = (
         facts.single_seller(order_fact).where(F.col("eligible_delivery") == 1)
-        .join(carrier, "order_id")
-        .where((F.col("carrier_ts") >= F.col("purchase_ts")) & (F.col("carrier_ts") <= F.col("delivered_ts")))
+        .join(carrier, "order_id", "left")
     )
+    handed = (F.col("carrier_ts") >= F.col("purchase_ts")) & (F.col("carrier_ts") <= F.col("delivered_ts"))
     per_seller = rows.groupBy(F.col("sole_seller_id").alias("seller_id"), "customer_state").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(_hours("purchase_ts", "carrier_ts") / 24).alias("handoff_days"),
-        F.sum(_hours("carrier_ts", "delivered_ts") / 24).alias("transit_days"),
+        F.count_if(handed).alias("handed"),
+        F.sum(F.when(handed, _hours("purchase_ts", "carrier_ts") / 24)).alias("handoff_days"),
+        F.sum(F.when(handed, _hours("carrier_ts", "delivered_ts") / 24)).alias("transit_days"),
         F.sum("is_late").alias("late"),
     )
     lanes = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id").groupBy(
         "seller_state", "customer_state").agg(
         F.sum("n").cast("bigint").alias("orders"),
+        F.sum("handed").alias("handed"),
         F.sum("handoff_days").alias("handoff_days"),
         F.sum("transit_days").alias("transit_days"),
         F.sum("late").cast("bigint").alias("late_orders"),
     )
     return lanes.select(
         "seller_state", "customer_state", "orders",
-        C.ratio("handoff_days", "orders").alias("avg_handoff_days"),
-        C.ratio("transit_days", "orders").alias("avg_transit_days"),
+        C.ratio("handoff_days", "handed").alias("avg_handoff_days"),
+        C.ratio("transit_days", "handed").alias("avg_transit_days"),
         "late_orders", C.pct("late_orders", "orders").alias("late_pct"),
     )
 
 
-_TIME_RE = r"'\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?'"
-
-
-def _ts(col: str) -> str:
-    return f"CASE WHEN regexp_full_match({col}, {_TIME_RE}) THEN try_cast({col} AS TIMESTAMP) END"
-
-
-# Independent DuckDB SQL for the two reports.
-SELLER_HANDOFF_DELAY_SQL = FACTS_SQL + f""",
-h AS (
-  SELECT nullif(i.seller_id, '') AS seller_id, {_ts("i.shipping_limit_date")} AS limit_ts,
-    {_ts("o.order_delivered_carrier_date")} AS carrier_ts, f.is_late
-  FROM order_items i JOIN market_orders o ON nullif(o.order_id, '') = nullif(i.order_id, '')
-  JOIN order_fact f ON f.order_id = nullif(o.order_id, '')
-)
-SELECT seller_id, count(*) AS lines,
-  count(*) FILTER (WHERE carrier_ts IS NOT NULL AND limit_ts IS NOT NULL) AS handed_over,
-  count(*) FILTER (WHERE carrier_ts > limit_ts) AS late_handoffs,
-  100 * count(*) FILTER (WHERE carrier_ts > limit_ts)
-    / nullif(count(*) FILTER (WHERE carrier_ts IS NOT NULL AND limit_ts IS NOT NULL), 0) AS late_handoff_pct,
-  avg(CASE WHEN carrier_ts > limit_ts THEN (epoch_us(carrier_ts) - epoch_us(limit_ts)) / 3600000000.0 END)
-    AS avg_late_handoff_hours,
-  count(*) FILTER (WHERE carrier_ts > limit_ts AND is_late = 1) AS late_handoffs_delivered_late
-FROM h GROUP BY seller_id"""
-
-CARRIER_TRANSIT_BY_LANE_SQL = FACTS_SQL + f""",
-c AS (
-  SELECT f.*, {_ts("o.order_delivered_carrier_date")} AS carrier_ts
-  FROM order_fact f JOIN market_orders o ON nullif(o.order_id, '') = f.order_id
-  WHERE f.seller_count = 1 AND f.eligible_delivery = 1
-),
-r AS (
-  SELECT nullif(s.seller_state, '') AS seller_state, c.customer_state, count(*) AS orders,
-    sum((epoch_us(carrier_ts) - epoch_us(purchase_ts)) / 3600000000.0 / 24) AS handoff_days,
-    sum((epoch_us(delivered_ts) - epoch_us(carrier_ts)) / 3600000000.0 / 24) AS transit_days,
-    sum(is_late)::BIGINT AS late_orders
-  FROM c JOIN market_sellers s ON nullif(s.seller_id, '') = c.sole_seller_id
-  WHERE carrier_ts >= purchase_ts AND carrier_ts <= delivered_ts
-  GROUP BY 1, 2
-)
-SELECT seller_state, customer_state, orders, handoff_days / orders AS avg_handoff_days,
-  transit_days / orders AS avg_transit_days, late_orders, 100 * late_orders / orders AS late_pct
-FROM r"""
-
-
 def approval_lag_by_status(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per order status and purchase month: orders, approved orders, mean and
     approximate 90th-percentile hours from purchase to payment approval, and
@@ -150,17 +110,3 @@ def approval_lag_by_status(orders: DataFrame, accuracy: int = 1000) -> DataFrame
     )
     return g.select("order_status", "purchase_month", "orders", "approved_orders", "avg_approval_hours",
                     "p90_approval_hours", "never_approved")
-
-
-# Exact columns of approval_lag_by_status (the approximate percentile is left out).
-APPROVAL_LAG_EXACT_SQL = FACTS_SQL + f""",
-a AS (
-  SELECT o.order_status, o.purchase_month, o.purchase_ts, {_ts("m.order_approved_at")} AS approved_ts
-  FROM outcome o JOIN market_orders m ON nullif(m.order_id, '') IS NOT DISTINCT FROM o.order_id
-)
-SELECT order_status, purchase_month, count(*) AS orders,
-  count(*) FILTER (WHERE approved_ts >= purchase_ts) AS approved_orders,
-  avg(CASE WHEN approved_ts >= purchase_ts THEN (epoch_us(approved_ts) - epoch_us(purchase_ts)) / 3600000000.0 END)
-    AS avg_approval_hours,
-  count(*) FILTER (WHERE approved_ts IS NULL) AS never_approved
-FROM a GROUP BY 1, 2"""

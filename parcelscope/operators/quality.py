@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import columns as C
-from parcelscope.operators.cubes import CUBES_SQL
-from parcelscope.operators.facts import FACTS_SQL, order_outcome
+from parcelscope.operators.facts import order_outcome
 from parcelscope.sources import schema as S
 from parcelscope.sources.tables import missing_columns
 
 CHECK_COLUMNS = ["check", "table_name", "column_name", "violations", "passed"]
 BIG_COUNT = "bigint"
-_CLEAN_NAME = r"^[A-Za-z0-9_]+$"
+_CLEAN_NAME = r"[A-Za-z0-9_]+"
 
 
 def _check_row(df: DataFrame, check: str, table: str, column: str, violations: Column) -> DataFrame:
@@ -70,7 +69,7 @@ def check_shape(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _bad_schema(df: DataFrame, table: str) -> bool:
-    return bool(missing_columns(df, table)) or any(not re.match(_CLEAN_NAME, c) for c in df.columns)
+    return bool(missing_columns(df, table)) or any(not re.fullmatch(_CLEAN_NAME, c) for c in df.columns)
 
 
 def _single_pass_checks(raw: dict[str, DataFrame]) -> list[DataFrame]:
@@ -444,7 +443,6 @@ def quality_warnings(reviews: DataFrame, products: DataFrame, order_fact: DataFr
     return rows.select("warning", F.coalesce("value", F.lit(0)).cast(BIG_COUNT).alias("count"))
 
 
-# Independent DuckDB SQL for the checks, reconciliations and warnings.
 
 def _nn(c: str) -> str:
     if c.endswith("order_item_id"):
@@ -452,174 +450,7 @@ def _nn(c: str) -> str:
     return f"nullif({c}, '')"
 
 
-def _null_keys_sql(table: str) -> str:
-    cond = " OR ".join(f"{_nn(k)} IS NULL" for k in S.SPECS[table].key)
-    return (f"SELECT 'null_keys' AS check, '{table}' AS table_name, '{_key_label(table)}' AS column_name, "
-            f"count(*) FILTER (WHERE {cond}) AS violations FROM {table}")
-
-
-def _unique_keys_sql(table: str) -> str:
-    key = S.SPECS[table].key
-    cols = ", ".join(_nn(k) for k in key)
-    cond = " AND ".join(f"{_nn(k)} IS NOT NULL" for k in key)
-    return (f"SELECT 'unique_keys', '{table}', '{_key_label(table)}', "
-            f"(SELECT count(*) FROM {table} WHERE {cond}) - "
-            f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE {cond}))")
-
-
-def _fk_sql(child: str, column: str, parent: str) -> str:
-    return (f"SELECT 'foreign_keys', '{child}', '{column}', count(*) FROM {child} c "
-            f"WHERE {_nn('c.' + column)} IS NULL OR {_nn('c.' + column)} NOT IN "
-            f"(SELECT {_nn(column)} FROM {parent} WHERE {_nn(column)} IS NOT NULL)")
-
-
-CHECK_NULL_KEYS_SQL = "SELECT *, violations = 0 AS passed FROM (" + " UNION ALL ".join(
-    _null_keys_sql(t) for t in S.KEYED_TABLES) + ")"
-
-CHECK_UNIQUE_KEYS_SQL = "SELECT \"check\", table_name, column_name, violations::BIGINT AS violations, " \
-    "violations = 0 AS passed FROM (SELECT NULL AS \"check\", NULL AS table_name, NULL AS column_name, " \
-    "NULL::BIGINT AS violations WHERE false UNION ALL " + " UNION ALL ".join(
-        _unique_keys_sql(t) for t in S.KEYED_TABLES) + ")"
-
-CHECK_FOREIGN_KEYS_SQL = "SELECT \"check\", table_name, column_name, violations::BIGINT AS violations, " \
-    "violations = 0 AS passed FROM (SELECT NULL AS \"check\", NULL AS table_name, NULL AS column_name, " \
-    "NULL::BIGINT AS violations WHERE false UNION ALL " + " UNION ALL ".join(
-        _fk_sql(c, k, p) for c, k, p in S.FOREIGN_KEYS) + ")"
-
-CHECK_REVIEW_SCORES_SQL = """
-SELECT 'review_scores' AS check, 'order_reviews' AS table_name, 'review_score' AS column_name,
-  count(*) FILTER (WHERE nullif(review_score, '') IS NULL OR review_score NOT IN ('1', '2', '3', '4', '5')) AS violations,
-  violations = 0 AS passed
-FROM order_reviews"""
-
-CHECK_PURCHASE_TIMESTAMPS_SQL = r"""
-SELECT 'purchase_timestamps' AS check, 'market_orders' AS table_name, 'order_purchase_timestamp' AS column_name,
-  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(order_purchase_timestamp,
-    '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?'), false)
-    OR try_cast(order_purchase_timestamp AS TIMESTAMP) IS NULL) AS violations,
-  violations = 0 AS passed
-FROM market_orders"""
-
 _CHECK_MONEY_BODY = r"""
 SELECT 'money' AS check, 'order_items' AS table_name, 'price,freight_value' AS column_name,
   count(*) FILTER (WHERE NOT coalesce(money_valid, false)) AS violations, violations = 0 AS passed
 FROM typed_items_checked"""
-
-
-CHECK_MONEY_SQL = FACTS_SQL + """, typed_items_checked AS (
-  SELECT price_cents IS NOT NULL AND freight_cents IS NOT NULL AS money_valid FROM typed_items)
-""" + _CHECK_MONEY_BODY
-
-QUALITY_WARNINGS_SQL_TAIL = """
-SELECT 'orders_with_multiple_reviews' AS warning, (SELECT count(*) FROM (SELECT order_id FROM order_reviews
-  WHERE nullif(order_id, '') IS NOT NULL GROUP BY order_id HAVING count(*) > 1))::BIGINT AS count
-UNION ALL SELECT 'products_without_category',
-  (SELECT count(*) FROM market_products WHERE nullif(product_category_name, '') IS NULL)
-UNION ALL SELECT 'delivered_orders_excluded_from_delivery_kpis',
-  (SELECT count(*) FROM order_fact WHERE order_status = 'delivered' AND eligible_delivery = 0)
-UNION ALL SELECT 'delivered_orders_missing_items',
-  (SELECT count(*) FROM order_fact WHERE order_status = 'delivered' AND item_sales_cents IS NULL)
-UNION ALL SELECT 'multi_seller_orders_excluded_from_seller_ranking',
-  (SELECT count(*) FROM order_fact WHERE seller_count > 1)
-UNION ALL SELECT 'orders_without_reviews', (SELECT count(*) FROM order_fact WHERE review_score IS NULL)
-UNION ALL SELECT 'orders_without_items', (SELECT count(*) FROM order_fact WHERE item_sales_cents IS NULL)
-UNION ALL SELECT 'missing_customer_states', (SELECT count(*) FROM order_fact WHERE customer_state IS NULL)"""
-
-
-def _reconcile_sql_tail() -> str:
-    return """
-SELECT 'order_grain' AS check, (SELECT count(*) FROM market_orders) AS expected,
-  (SELECT count(*) FROM order_fact) AS actual
-UNION ALL SELECT 'all_status_sales', (SELECT sum(price_cents) FROM typed_items)::BIGINT,
-  (SELECT sum(item_sales_cents) FROM order_fact)::BIGINT
-UNION ALL SELECT 'delivered_category_sales',
-  (SELECT sum(price_cents) FROM typed_items WHERE order_id IN
-     (SELECT nullif(order_id, '') FROM market_orders WHERE order_status = 'delivered'))::BIGINT,
-  (SELECT sum(category_sales_cents) FROM category_fact WHERE order_status = 'delivered')::BIGINT"""
-
-
-QUALITY_WARNINGS_SQL = FACTS_SQL + QUALITY_WARNINGS_SQL_TAIL
-
-RECONCILE_MODEL_SQL = FACTS_SQL + ", r AS (" + _reconcile_sql_tail() + """)
-SELECT "check", expected, actual, expected IS NOT DISTINCT FROM actual AS passed FROM r"""
-
-RECONCILE_GRAIN_SQL = RECONCILE_MODEL_SQL + " WHERE \"check\" = 'order_grain'"
-RECONCILE_SALES_SQL = RECONCILE_MODEL_SQL + " WHERE \"check\" = 'all_status_sales'"
-RECONCILE_CATEGORY_SALES_SQL = RECONCILE_MODEL_SQL + " WHERE \"check\" = 'delivered_category_sales'"
-
-RECONCILE_CUBE_SQL = CUBES_SQL + """, h AS (SELECT count(*) AS all_orders, coalesce(sum(is_late), 0) AS late FROM order_fact),
-m AS (SELECT sum(orders) AS orders, sum(late) AS late FROM monthly_cube)
-SELECT 'cube_orders' AS check, h.all_orders::BIGINT AS expected, m.orders::BIGINT AS actual,
-  h.all_orders = m.orders AS passed FROM h, m
-UNION ALL SELECT 'cube_late', h.late::BIGINT, m.late::BIGINT, h.late = m.late FROM h, m"""
-
-RECONCILE_HEADLINE_SQL = FACTS_SQL + """,
-src AS (
-  SELECT 'all_orders' AS measure, count(*)::BIGINT AS expected FROM outcome
-  UNION ALL SELECT 'delivered_orders', count(*) FILTER (WHERE order_status = 'delivered') FROM outcome
-  UNION ALL SELECT 'eligible_orders', sum(eligible_delivery)::BIGINT FROM outcome
-  UNION ALL SELECT 'late_orders', sum(CASE WHEN eligible_delivery = 1 AND CAST(delivered_ts AS DATE)
-    > CAST(estimated_ts AS DATE) THEN 1 WHEN eligible_delivery = 1 THEN 0 END)::BIGINT FROM outcome
-  UNION ALL SELECT 'delivered_sales_cents', sum(price_cents)::BIGINT FROM typed_items WHERE order_id IN
-    (SELECT order_id FROM outcome WHERE order_status = 'delivered')
-),
-hl AS (
-  SELECT 'all_orders' AS measure, count(*)::BIGINT AS actual FROM order_fact
-  UNION ALL SELECT 'delivered_orders', count(*) FILTER (WHERE order_status = 'delivered') FROM order_fact
-  UNION ALL SELECT 'eligible_orders', sum(eligible_delivery)::BIGINT FROM order_fact
-  UNION ALL SELECT 'late_orders', sum(is_late)::BIGINT FROM order_fact
-  UNION ALL SELECT 'delivered_sales_cents', round(sum(CASE WHEN order_status = 'delivered'
-    THEN item_sales_cents END) / 100.0 * 100)::BIGINT FROM order_fact
-)
-SELECT src.measure, expected, actual, expected IS NOT DISTINCT FROM actual AS passed
-FROM src JOIN hl ON hl.measure = src.measure"""
-
-CHECK_SHAPE_SQL = "SELECT \"check\", table_name, column_name, violations::BIGINT AS violations, violations = 0 AS passed " \
-    "FROM (" + " UNION ALL ".join(
-        f"SELECT 'shape' AS check, '{t}' AS table_name, '*' AS column_name, "
-        f"CASE WHEN (SELECT count(*) FROM {t}) = 0 THEN 1 ELSE 0 END AS violations" for t in S.SOURCE_TABLES) + ")"
-
-VALIDATE_SOURCES_SQL = " UNION ALL ".join(
-    f"SELECT \"check\", table_name, column_name, violations::BIGINT AS violations, passed FROM ({q})"
-    for q in (CHECK_SHAPE_SQL, CHECK_NULL_KEYS_SQL, CHECK_UNIQUE_KEYS_SQL, CHECK_FOREIGN_KEYS_SQL,
-              CHECK_REVIEW_SCORES_SQL, CHECK_PURCHASE_TIMESTAMPS_SQL, CHECK_MONEY_SQL))
-
-LOAD_SOURCES_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in S.SOURCE_TABLES)
-
-_OFFENDER_PARTS = []
-for _t in S.KEYED_TABLES:
-    _key = S.SPECS[_t].key
-    _any = " OR ".join(f"{_nn(k)} IS NULL" for k in _key)
-    _all = " AND ".join(f"{_nn(k)} IS NOT NULL" for k in _key)
-    _label = ", ".join(f"CAST({_nn(k)} AS VARCHAR)" for k in _key)
-    _OFFENDER_PARTS.append(
-        f"SELECT 'null_keys' AS \"check\", '{_t}' AS table_name, '{_key_label(_t)}' AS column_name, "
-        f"NULL::VARCHAR AS offending_value, count(*) AS rows FROM {_t} WHERE {_any} HAVING count(*) > 0")
-    _OFFENDER_PARTS.append(
-        f"SELECT 'unique_keys', '{_t}', '{_key_label(_t)}', concat_ws(',', {_label}), count(*) FROM {_t} "
-        f"WHERE {_all} GROUP BY {', '.join(_nn(k) for k in _key)} HAVING count(*) > 1")
-for _c, _k, _p in S.FOREIGN_KEYS:
-    _OFFENDER_PARTS.append(
-        f"SELECT 'foreign_keys', '{_c}', '{_k}', {_nn(_k)}, count(*) FROM {_c} WHERE {_nn(_k)} IS NULL OR {_nn(_k)} "
-        f"NOT IN (SELECT {_nn(_k)} FROM {_p} WHERE {_nn(_k)} IS NOT NULL) GROUP BY {_nn(_k)}")
-_OFFENDER_PARTS.append(
-    "SELECT 'review_scores', 'order_reviews', 'review_score', nullif(review_score, ''), count(*) FROM order_reviews "
-    "WHERE nullif(review_score, '') IS NULL OR review_score NOT IN ('1', '2', '3', '4', '5') GROUP BY 4")
-_OFFENDER_PARTS.append(
-    r"SELECT 'purchase_timestamps', 'market_orders', 'order_purchase_timestamp', nullif(order_purchase_timestamp, ''), "
-    r"count(*) FROM market_orders WHERE NOT coalesce(regexp_full_match(order_purchase_timestamp, "
-    r"'\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?'), false) "
-    r"OR try_cast(order_purchase_timestamp AS TIMESTAMP) IS NULL GROUP BY 4")
-
-_OFFENDER_PARTS.append(r"""
-SELECT 'money', 'order_items', 'price,freight_value', nullif(price, '') || ',' || nullif(freight_value, ''), count(*)
-FROM (SELECT price, freight_value,
-        try_cast(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) AS pd,
-        try_cast(regexp_replace(freight_value, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) AS fd
-      FROM order_items)
-WHERE NOT coalesce(pd >= 0 AND pd * 100 = floor(pd * 100), false)
-   OR NOT coalesce(fd >= 0 AND fd * 100 = floor(fd * 100), false)
-GROUP BY 4""")
-
-VALIDATION_OFFENDERS_SQL = " UNION ALL ".join(f"SELECT * FROM ({q})" for q in _OFFENDER_PARTS)

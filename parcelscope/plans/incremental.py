@@ -103,6 +103,9 @@ class IncrementalOrderFact:
             return self.spark.createDataFrame([], schema)
         full = StructType(list(schema.fields) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
         log = self.spark.read.schema(full).parquet(self._path("fact_log")).where(F.col(BATCH).isin(done))
+        newest = self.spark.read.schema(StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
+                                        ).parquet(self._path("_commits")).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        log = log.join(newest, [BATCH, ATTEMPT], "left_semi")
         values = [c for c in schema.fieldNames() if c != "order_id"]
         latest = log.groupBy("order_id").agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_r"))
         return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in values]).select(*schema.fieldNames())

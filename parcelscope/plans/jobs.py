@@ -412,6 +412,15 @@ def repeat_buyer_late_impact(spark, source_dir):
     return reports.repeat_buyer_late_impact(_order_fact(spark, source_dir))
 
 
+def first_delivery_review_drop(spark, source_dir):
+    return reports.first_delivery_review_drop(_order_fact(spark, source_dir))
+
+
+def category_promise_slack(spark, source_dir):
+    of, _, cf = facts.build_facts(load_sources(spark, source_dir))
+    return reports.category_promise_slack(cf, of)
+
+
 # Writers and ad hoc SQL, each writing to a fresh folder and reading back.
 
 def write_facts(spark, source_dir, dest: str | None = None):
@@ -449,27 +458,15 @@ def write_report_json(spark, source_dir, dest: str | None = None):
 
 
 def register_views(spark, source_dir):
-    """Register the sources and facts as views and answer the seller ranking
-    within each seller region with plain Spark SQL over them."""
+    """Register the sources and facts as views and ask them, in plain Spark SQL,
+    how much of each category's sales crosses a region border."""
     from parcelscope.sources.tables import register_views as register
 
     s = load_sources(spark, source_dir)
     of, sf, cf = facts.build_facts(s)
     register({**s.by_table(), "order_fact": of, "seller_fact": sf, "category_fact": cf})
-    return spark.sql(SELLER_RANK_ADHOC_SQL)
-
-
-# Ranking of sellers within their own region, as an analyst would write it
-# against the registered views.
-SELLER_RANK_ADHOC_SQL = """
-SELECT seller_id, seller_state, late_orders, eligible_orders,
-       DENSE_RANK() OVER (PARTITION BY seller_state ORDER BY late_orders DESC NULLS LAST) AS state_rank
-FROM (
-  SELECT seller_id, seller_state, CAST(SUM(is_late) AS BIGINT) AS late_orders,
-         CAST(SUM(eligible_delivery) AS BIGINT) AS eligible_orders
-  FROM seller_fact
-  GROUP BY seller_id, seller_state
-  HAVING SUM(eligible_delivery) >= 100
-)
-ORDER BY seller_state ASC NULLS LAST, state_rank, seller_id
-"""
+    return spark.sql("""
+        SELECT c.category, SUM(c.category_sales_cents) / 100 AS sales_brl,
+               SUM(IF(s.seller_state = s.customer_state, 0, c.category_sales_cents)) / 100 AS crossing_brl
+        FROM category_fact c JOIN seller_fact s USING (order_id)
+        GROUP BY c.category""")

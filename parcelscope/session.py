@@ -8,31 +8,39 @@ repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   app_name: str = "parcelscope") -> SparkSession:
     """A session with the settings the jobs assume (UTC, adaptive execution).
 
-    ``checkpoint_dir`` is applied only when the cluster has not named one.
+    Settings that were submitted with the application stand: the master and
+    the number of shuffle partitions change only if given here, the defaults
+    fill in what was not set, and ``checkpoint_dir`` is applied only when the
+    cluster has not named one.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in SESSION_DEFAULTS.items():
-        builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master).config("spark.ui.enabled", "false").config(
+            "spark.ui.showConsoleProgress", "false")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
     if checkpoint_dir and not checkpoint_root(spark, required=False):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
@@ -52,3 +60,18 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/parcelscope/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a new shared folder and return it as read back.
+
+    This cuts the lineage and survives the loss of executors, unlike cached
+    blocks, which live on the machines that computed them.  A session that
+    names no ``spark.checkpoint.dir`` (a local trial) gets a temporary one.
+    """
+    spark = frame.sparkSession
+    if not checkpoint_root(spark, required=False):
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    path = fresh_work_dir(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -28,7 +28,8 @@ def file_manifest(spark: SparkSession, table: str, path: str, rows: DataFrame, f
     sizes = files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
     digests = files.where(F.col("length") <= F.lit(MAX_HASHED_BYTES)).select(
         F.col("path").alias("file_path"), F.sha2(F.col("content"), 256).alias("sha256"))
-    counts = rows.select(F.col("_metadata.file_path").alias("file_path")).groupBy("file_path").agg(
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # decoding would make + a blank
+    counts = rows.select(F.url_decode(encoded).alias("file_path")).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("row_count"))
     return (
         sizes.join(counts, "file_path", "left")

@@ -28,10 +28,13 @@ def _lookup_dir(work: str) -> str:
 
 def _stream(spark: SparkSession, source_dir: str, table: str, landing: str | None, glob: str | None,
             max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(table_path(source_dir, table)).schema
-    folder = landing or source_dir
-    pattern = glob or f"{table}.parquet"
-    return blanks_to_null(stream_table(spark, folder, pattern, schema, max_files))
+    path = table_path(source_dir, table)
+    files = spark.read.parquet(path)
+    schema = files.schema
+    folder = landing or path
+    if not landing and any(f.endswith(f"/{table}.parquet") for f in files.inputFiles()):
+        folder, glob = source_dir, f"{table}.parquet"  # one file: a stream watches the folder that holds it
+    return blanks_to_null(stream_table(spark, folder, glob, schema, max_files))
 
 
 def stream_review_totals(spark: SparkSession, source_dir: str, work: str | None = None, landing: str | None = None,

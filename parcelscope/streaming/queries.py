@@ -26,6 +26,7 @@ from parcelscope.streaming.sinks import read_keyed_log, start_update_stream
 REVIEW_TOTALS_STATE = StructType([
     StructField("order_id", StringType()),
     StructField("score_sum", LongType()),
+    StructField("scored_records", LongType()),
     StructField("review_records", LongType()),
 ])
 
@@ -34,6 +35,7 @@ def review_totals_updates(reviews: DataFrame) -> DataFrame:
     """Running score sum and record count per order (exact repeats count)."""
     return reviews.groupBy("order_id").agg(
         F.sum(F.col("review_score").try_cast("int")).cast("bigint").alias("score_sum"),
+        F.count(F.col("review_score").try_cast("int")).alias("scored_records"),
         F.count(F.lit(1)).alias("review_records"),
     )
 
@@ -42,7 +44,7 @@ def read_review_totals(spark: SparkSession, table_path: str) -> DataFrame:
     t = read_keyed_log(spark, table_path, ["order_id"], REVIEW_TOTALS_STATE)
     return t.select(
         "order_id",
-        (F.col("score_sum").cast("double") / F.col("review_records")).alias("review_score"),
+        F.try_divide(F.col("score_sum").cast("double"), F.col("scored_records")).alias("review_score"),
         "review_records",
     )
 
@@ -118,15 +120,3 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Independent DuckDB SQL for the final results of the streaming jobs.
-
-STREAM_DAILY_DELIVERIES_SQL = facts.FACTS_SQL + """
-SELECT CAST(delivered_ts AS DATE) AS delivery_date, count(*) AS delivered_eligible, sum(is_late)::BIGINT AS late
-FROM order_fact WHERE eligible_delivery = 1 GROUP BY 1"""
-
-STREAM_LOW_REVIEW_ALERTS_SQL = facts.FACTS_SQL + """
-SELECT nullif(r.review_id, '') AS review_id, f.order_id, min(CAST(r.review_score AS INTEGER)) AS review_score,
-  min(f.customer_state) AS customer_state, min(f.sole_seller_id) AS sole_seller_id, min(r.ingested_at) AS alert_at
-FROM order_reviews r JOIN order_fact f ON f.order_id = nullif(r.order_id, '')
-WHERE r.review_score IN ('1', '2') AND f.is_late = 1
-GROUP BY 1, 2"""

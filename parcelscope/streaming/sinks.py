@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,17 +44,24 @@ def read_keyed_log(spark: SparkSession, path: str, keys: list[str], schema) -> D
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     full = StructType(list(schema.fields) + [StructField(EPOCH, LongType()), StructField(ATTEMPT, StringType())])
-    log = spark.read.schema(full).parquet(path)
+    try:
+        log = spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has arrived yet
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
-def stream_table(spark: SparkSession, folder: str, glob: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table as a stream: files under ``folder`` whose names match
-    ``glob`` arrive as they land, in any order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def stream_table(spark: SparkSession, folder: str, glob: str | None, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: its file, or the files of its folder (those
+    whose names match ``glob``, if given) as they land, in any order."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -1,7 +1,7 @@
 """Small source tables built by the tests; every row is made up for them.
 
-The five-order fixture: one customer in SP, two sellers, two products and
-five orders bought on 2018-01-01 10:00:00 and promised for 2018-01-05.
+Six orders by two buyers in two regions over two months: one arrives in time,
+one late, one has no lines, and three can't be judged.
 """
 
 from parcelscope.sources.tables import sources_from_frames
@@ -20,32 +20,31 @@ SCHEMAS = {
     "category_translation": "product_category_name string, product_category_name_english string",
 }
 
-P, E = "2018-01-01 10:00:00", "2018-01-05 00:00:00"
-
-FIVE_ORDERS = {
+SIX_ORDERS = {
     "market_orders": [
-        ("same", "c", "delivered", P, "2018-01-05 23:59:59", E),
-        ("late", "c", "delivered", P, "2018-01-06 00:00:01", E),
-        ("missing", "c", "delivered", P, None, E),
-        ("cancel", "c", "canceled", P, None, E),
-        ("invalid", "c", "delivered", P, "2017-12-31 00:00:00", E),
+        ("a1", "k1", "delivered", "2022-03-10 08:15:00", "2022-03-14 20:15:00", "2022-03-20 00:00:00"),
+        ("a2", "k2", "delivered", "2022-03-11 00:00:00", "2022-03-21 12:00:00", "2022-03-20 00:00:00"),
+        ("a3", "k1", "shipped", "2022-03-12 09:00:00", None, "2022-03-25 00:00:00"),
+        ("a4", "k3", "delivered", "2022-04-01 10:00:00", "2022-04-03 10:00:00", "2022-04-12 00:00:00"),
+        ("a5", "k3", "canceled", "2022-04-02 10:00:00", None, "2022-04-12 00:00:00"),
+        ("a6", "k2", "delivered", "2022-04-05 10:00:00", "", "2022-04-15 00:00:00"),
     ],
-    "market_customers": [("c", "unique-c", "SP")],
+    "market_customers": [("k1", "ana", "BA"), ("k2", "rui", "MG"), ("k3", "ana", "BA")],
     "order_items": [
-        ("same", 1, "p1", "s1", "10.00", "1.00"), ("same", 2, "p1", "s1", "20", "1"),
-        ("late", 1, "p1", "s1", "40.0", "1.00"), ("late", 2, "p2", "s2", "50.00", "1.00"),
-        ("missing", 1, "p1", "s1", "60.00", "1.00"), ("cancel", 1, "p1", "s1", "90.00", "1.00"),
-        ("invalid", 1, "p1", "s1", "70.00", "1.00"),
+        ("a1", 1, "p1", "v1", "12.50", "3.00"), ("a1", 2, "p2", "v1", "7.5", "0"),
+        ("a2", 1, "p2", "v2", "100", "10.00"),
+        ("a3", 1, "p1", "v1", "5.00", "1.00"), ("a3", 2, "p3", "v2", "6.00", "1.00"),
+        ("a5", 1, "p3", "v2", "9.99", "2.01"), ("a6", 1, "p1", "v1", "30", "4"),
     ],
-    "order_reviews": [("r1", "same", "1", None), ("r2", "same", "5", None), ("r3", "late", "2", None)],
-    "market_sellers": [("s1", "city1", "SP"), ("s2", "city2", "RJ")],
-    "market_products": [("p1", "cat1"), ("p2", "cat2")],
-    "category_translation": [],
+    "order_reviews": [("w1", "a1", "4", None), ("w2", "a2", "1", None), ("w3", "a2", "2", None), ("w4", "a4", "5", None)],
+    "market_sellers": [("v1", "ilheus", "BA"), ("v2", "londrina", "PR")],
+    "market_products": [("p1", "moveis"), ("p2", "livros"), ("p3", None)],
+    "category_translation": [("moveis", "furniture"), ("livros", "books")],
 }
 
 
 def frames(spark, rows=None):
-    rows = rows or FIVE_ORDERS
+    rows = rows or SIX_ORDERS
     return {t: spark.createDataFrame(rows.get(t, []), SCHEMAS[t]) for t in SCHEMAS}
 
 

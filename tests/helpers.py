@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-from conftest import SOURCE_TABLES
+from parcelscope.sources.schema import SOURCE_TABLES
 
 
 def duck(folder):

@@ -10,6 +10,8 @@ from parcelscope.functions import columns as C
     ("0", 0), ("19.99", 1999), ("19.9", 1990), ("1.500", 150), ("57.020", 5702), ("1e2", 10000),
     (" 19.9 ", 1990), ("-0", 0), ("120.00", 12000),
     ("", None), (None, None), ("-1", None), ("1.005", None), ("NaN", None), ("abc", None), ("Infinity", None),
+    ("1.00000000000000001", None), ("1e-30", None), ("1.5e1", 1500), ("125e-2", 125), ("125e-3", None), (".5", 50), ("5.", 500),
+    ("0e-9", 0), ("1e99999999999", None), ("99999999999999999999", None), (".", None), ("1,5", None),
 ])
 def test_to_cents(spark, text, cents):
     got = spark.createDataFrame([(text,)], "t string").select(C.to_cents(C.blank_to_null("t")).alias("c")).first().c
@@ -18,7 +20,7 @@ def test_to_cents(spark, text, cents):
 
 @pytest.mark.parametrize("text,valid", [
     ("2021-01-04 10:00:00", True), ("2021-01-04 10:00", True), ("2021-01-04T10:00:01.25", True),
-    ("2021-01-04", True), ("2021-1-4 10:00:00", False), ("2021/01/04 10:00", False), ("2021-02-30 10:00:00", False),
+    ("2021-01-04", True), ("2021-01-04 10:00:00\n", False), ("2021-1-4 10:00:00", False), ("2021/01/04 10:00", False), ("2021-02-30 10:00:00", False),
     ("2021-01-04 25:00:00", False), ("unknown", False), ("", False), (None, False), ("2021-01-04 10:00:00+02:00", False),
 ])
 def test_parse_time(spark, text, valid):

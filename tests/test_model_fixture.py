@@ -1,143 +1,155 @@
-"""The order, seller and category facts and the cubes on the five-order
-fixture, plus edge cases of eligibility, lateness and money."""
-
-import math
+"""Facts, cubes and reports over six orders, against values worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import fixtures
-from parcelscope.operators import cubes, facts, quality, reports
+from parcelscope.operators import cubes, facts, handoff, quality, reports
+from parcelscope.plans import jobs
 
 
 @pytest.fixture(scope="module")
 def built(spark):
     s = fixtures.sources(spark)
-    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
-    sf = facts.seller_fact(of, s.sellers)
-    cf = facts.category_fact(facts.category_items(s.items, s.products, s.translation), of)
-    return s, of, sf, cf
+    return s, *facts.build_facts(s)
 
 
-def by_id(df, key="order_id"):
-    return {r[key]: r.asDict() for r in df.collect()}
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return fixtures.write_tables(spark, None, str(tmp_path_factory.mktemp("six")))
 
 
-def test_order_fact_values(built):
-    _, of, _, _ = built
-    rows = by_id(of)
-    assert len(rows) == 5
-    expect = {
-        "same": (2, 3000, 200, 1, "s1", 3.0, 2, 1, 0, 4.583322),
-        "late": (2, 9000, 200, 2, "s1", 2.0, 1, 1, 1, 4.583345),
-        "missing": (1, 6000, 100, 1, "s1", None, None, 0, None, None),
-        "cancel": (1, 9000, 100, 1, "s1", None, None, 0, None, None),
-        "invalid": (1, 7000, 100, 1, "s1", None, None, 0, None, None),
-    }
-    cols = ["item_count", "item_sales_cents", "freight_cents", "seller_count", "sole_seller_id", "review_score",
-            "review_records", "eligible_delivery", "is_late", "delivery_days"]
-    for oid, values in expect.items():
-        for c, v in zip(cols, values):
-            got = rows[oid][c]
-            if isinstance(v, float) and got is not None:
-                assert math.isclose(got, v, abs_tol=1e-6), (oid, c, got)
-            else:
-                assert got == v, (oid, c, got)
-    assert rows["same"]["purchase_year"] == "2018" and rows["same"]["purchase_month"] == "2018-01"
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_order_fact(built):
+    got = rows(built[1], "order_id", "customer_state", "purchase_month", "item_count", "item_sales_cents", "freight_cents",
+               "seller_count", "sole_seller_id", "review_score", "eligible_delivery", "is_late", "delivery_days")
+    assert got == [
+        ("a1", "BA", "2022-03", 2, 2000, 300, 1, "v1", 4.0, 1, 0, 4.5),
+        ("a2", "MG", "2022-03", 1, 10000, 1000, 1, "v2", 1.5, 1, 1, 10.5),
+        ("a3", "BA", "2022-03", 2, 1100, 200, 2, "v1", None, 0, None, None),
+        ("a4", "BA", "2022-04", None, None, None, None, None, 5.0, 1, 0, 2.0),
+        ("a5", "BA", "2022-04", 1, 999, 201, 1, "v2", None, 0, None, None),
+        ("a6", "MG", "2022-04", 1, 3000, 400, 1, "v1", None, 0, None, None),
+    ]
 
 
 def test_seller_and_category_facts(built):
-    _, _, sf, cf = built
-    assert sorted(r.order_id for r in sf.collect()) == ["cancel", "invalid", "missing", "same"]
-    cats = {(r.order_id, r.category): r.category_sales_cents for r in cf.collect()}
-    assert len(cats) == 6
-    assert cats[("late", "cat1")] == 4000 and cats[("late", "cat2")] == 5000
-    assert sum(cats.values()) == 34000
+    _, _, sellers, categories = built
+    assert rows(sellers, "order_id", "seller_state") == [("a1", "BA"), ("a2", "PR"), ("a5", "PR"), ("a6", "BA")]
+    assert rows(categories, "order_id", "category", "category_sales_cents") == [
+        ("a1", "books", 750), ("a1", "furniture", 1250), ("a2", "books", 10000), ("a3", "Unknown", 600),
+        ("a3", "furniture", 500), ("a5", "Unknown", 999), ("a6", "furniture", 3000)]
 
 
 def test_cubes(built):
-    _, of, sf, cf = built
-    monthly = [r.asDict() for r in cubes.monthly_cube(of).collect()]
-    assert len(monthly) == 1
-    m = monthly[0]
-    assert (m["year"], m["state"], m["label"]) == ("2018", "SP", "2018-01")
-    assert (m["orders"], m["delivered"], m["sales_orders"], m["sales_cents"], m["eligible"], m["late"],
-            m["reviewed"]) == (5, 4, 4, 25000, 2, 1, 2)
-    assert math.isclose(m["days_sum"], 9.166667, abs_tol=1e-6) and m["review_sum"] == 5.0
-    s, _, _, _ = built
-    seller = cubes.seller_cube(of, s.sellers).collect()
-    assert [(r.label, r.orders, r.delivered, r.sales_cents, r.eligible, r.late, r.reviewed) for r in seller] == [
-        ("s1", 4, 3, 16000, 1, 0, 1)]
-    cat = {r.label: r for r in cubes.category_cube(cf).collect()}
-    assert (cat["cat1"].orders, cat["cat1"].sales_cents, cat["cat1"].late) == (5, 20000, 1)
-    assert (cat["cat2"].orders, cat["cat2"].sales_cents, cat["cat2"].late) == (1, 5000, 1)
-
-
-def test_headline_and_warnings(built):
+    s, of, _, cf = built
+    measures = ["orders", "delivered", "sales_orders", "sales_cents", "eligible", "late", "days_sum", "reviewed", "review_sum"]
+    assert rows(cubes.monthly_cube(of), "state", "label", *measures) == [
+        ("BA", "2022-03", 2, 1, 1, 2000, 1, 0, 4.5, 1, 4.0), ("BA", "2022-04", 2, 1, 0, 0, 1, 0, 2.0, 1, 5.0),
+        ("MG", "2022-03", 1, 1, 1, 10000, 1, 1, 10.5, 1, 1.5), ("MG", "2022-04", 1, 1, 1, 3000, 0, 0, 0.0, 0, 0.0)]
+    assert rows(cubes.seller_cube(of, s.sellers), "state", "label", "orders", "sales_cents", "late") == [
+        ("BA", "v1", 1, 2000, 0), ("BA", "v2", 1, 0, 0), ("MG", "v1", 1, 3000, 0), ("MG", "v2", 1, 10000, 1)]
+    assert rows(cubes.category_cube(cf), "state", "label", "orders", "sales_cents", "eligible") == [
+        ("BA", "Unknown", 2, 0, 0), ("BA", "books", 1, 750, 1), ("BA", "furniture", 2, 1250, 1),
+        ("MG", "books", 1, 10000, 1), ("MG", "furniture", 1, 3000, 0)]
+    assert rows(cubes.review_cube(of), "state", "is_late", "eligible", "reviewed", "review_sum") == [
+        ("BA", 0, 2, 2, 9.0), ("MG", 1, 1, 1, 1.5)]
+
+
+def test_headline_and_simple_reports(built):
     s, of, _, _ = built
     h = reports.headline_kpis(of).first()
-    assert h.delivered_sales_brl == 250.0 and h.aov_brl == 62.5 and h.late_pct == 50.0
-    assert math.isclose(h.avg_delivery_days, 4.583333, abs_tol=1e-6)
-    assert reports.cancellation_rate(s.orders).first().cancellation_pct == 20.0
-    w = {r.warning: r["count"] for r in quality.quality_warnings(s.reviews, s.products, of).collect()}
-    assert [w[n] for n in quality.WARNING_NAMES] == [1, 0, 2, 0, 1, 3, 0, 0]
-
-
-def _one_order(spark, status, purchase, delivered, estimate):
-    rows = dict(fixtures.FIVE_ORDERS)
-    rows["market_orders"] = [("o", "c", status, purchase, delivered, estimate)]
-    rows["order_items"] = [("o", 1, "p1", "s1", "1", "0")]
-    rows["order_reviews"] = []
-    s = fixtures.sources(spark, rows)
-    return facts.order_fact(s.orders, s.customers, s.items, s.reviews).first()
-
-
-@pytest.mark.parametrize("purchase,delivered,estimate,eligible,late,days", [
-    ("2018-01-01 10:00:00", "2018-01-03 10:00:00", "2018-01-01 00:00:00", 1, 1, 2.0),   # promise at purchase day midnight
-    ("2018-01-01 10:00:00", "2018-01-03 10:00:00", "2017-12-31 00:00:00", 0, None, None),  # promised the day before
-    ("2018-01-01 10:00:00", "2018-01-01 10:00:00", "2018-01-05 00:00:00", 1, 0, 0.0),   # delivered at purchase instant
-    ("2018-01-01 10:00:00", "2018-01-01 09:00:00", "2018-01-05 00:00:00", 0, None, None),  # delivered earlier that day
-    ("2018-01-01 10:00:00", "2018/01/03 10:00", "2018-01-05 00:00:00", 0, None, None),  # other layout
-    ("2018-01-01 10:00:00", "2018-02-30 10:00:00", "2018-01-05 00:00:00", 0, None, None),  # no such day
-    ("2018-01-01T10:00", "2018-01-02 10:00:00.5", "2018-01-05", 1, 0, 1.0 + 0.5 / 86400),
+    assert (h.all_orders, h.delivered_orders, h.delivered_sales_brl, h.aov_brl) == (6, 4, 150.0, 50.0)
+    assert (h.eligible_orders, h.late_orders, h.avg_delivery_days) == (3, 1, 17 / 3)
+    assert rows(reports.status_distribution(s.orders), "order_status", "orders") == [
+        ("canceled", 1), ("delivered", 4), ("shipped", 1)]
+    assert reports.cancellation_rate(s.orders).first().cancellation_pct == pytest.approx(100 / 6)
+    assert tuple(reports.grain_counts(of).first()) == (6, 6)
+    assert rows(reports.monthly_trend(of), "purchase_month", "all_orders", "sales_brl", "late_pct") == [
+        ("2022-03", 3, 120.0, 50.0), ("2022-04", 3, 30.0, 0.0)]
+
+
+def test_priorities(built):
+    s, of, _, cf = built
+    got = [(r.customer_state, r.late_orders) for r in reports.state_priority(of, min_eligible=1).collect()]
+    assert got == [("MG", 1), ("BA", 0)]
+    assert [r.customer_state for r in reports.state_priority(of, min_eligible=2).collect()] == ["BA"]
+    assert [r.seller_id for r in reports.seller_priority(of, s.sellers, min_eligible=1).collect()] == ["v2", "v1"]
+    assert [(r.category, r.late_orders) for r in reports.category_priority(cf, min_eligible=1).collect()] == [
+        ("books", 1), ("furniture", 0)]
+
+
+def test_slices(built):
+    _, of, _, _ = built
+    cube = cubes.monthly_cube(of)
+    k = cubes.slice_kpis(cube, "2022", "BA").first()
+    assert (k.orders, k.sales_brl, k.eligible, k.late, k.late_pct) == (4, 20.0, 2, 0, 0.0)
+    assert rows(cubes.slice_review_means(cubes.review_cube(of)), "delivery_group", "mean_review") == [
+        ("Late", 1.5), ("On time", 4.5)]
+
+
+def test_warnings_cover_missing_lines_and_reviews(built):
+    s, of, _, _ = built
+    got = {r.warning: r["count"] for r in quality.quality_warnings(s.reviews, s.products, of).collect()}
+    assert got["products_without_category"] == 1 and got["delivered_orders_missing_items"] == 1
+    assert got["multi_seller_orders_excluded_from_seller_ranking"] == 1 and got["orders_without_reviews"] == 3
+
+
+def test_first_delivery_review_drop(spark):
+    # Buyer x: late first delivery, then two orders, one reviewed; y: on time, a later one bought before it arrived.
+    schema = ("customer_unique_id string, order_id string, purchase string, delivered string, is_late int, "
+              "review_score double, eligible_delivery int")
+    of = spark.createDataFrame([
+        ("x", "1", "2022-01-01", "2022-01-09", 1, 1.0, 1), ("x", "2", "2022-02-01", "2022-02-03", 0, 2.0, 1),
+        ("x", "3", "2022-03-01", "2022-03-03", 0, None, 1), ("y", "4", "2022-01-01", "2022-01-05", 0, 5.0, 1),
+        ("y", "5", "2022-01-04", "2022-01-08", 0, 3.0, 1), ("", "6", "2022-01-04", "2022-01-08", 1, 3.0, 1),
+        ("z", "7", "2022-01-04", "2022-01-08", 1, 3.0, 0)], schema).selectExpr(
+        "*", "CAST(purchase AS TIMESTAMP_NTZ) AS purchase_ts", "CAST(delivered AS TIMESTAMP_NTZ) AS delivered_ts")
+    assert [tuple(r) for r in reports.first_delivery_review_drop(of).orderBy("first_delivery").collect()] == [
+        ("Late", 1, 2, 1, 2.0), ("On time", 1, 0, 0, None)]
+
+
+def test_category_promise_slack(built):
+    _, of, _, cf = built
+    assert rows(reports.category_promise_slack(cf, of), "*") == [
+        ("books", "2022-03", 2, 1, 9.5, 2.5), ("furniture", "2022-03", 1, 0, 10.0, 6.0)]
+
+
+def test_handover_reports_count_orders(spark):
+    orders = spark.createDataFrame(
+        [("o1", "c", "delivered", "2022-01-01 00:00:00", "2022-01-05 00:00:00", "2022-01-20 00:00:00", "2022-01-10 00:00:00"),
+         ("o2", "c", "delivered", "2022-01-01 00:00:00", None, "2022-01-05 00:00:00", "2022-01-10 00:00:00")],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
+        "order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string")
+    items = spark.createDataFrame([("o1", "v", "2022-01-04 00:00:00")] * 3 + [("o2", "v", "2022-01-04 00:00:00")],
+                                  "order_id string, seller_id string, shipping_limit_date string")
+    r = handoff.seller_handoff_delay(orders, items).first()
+    assert (r.lines, r.handed_over, r.late_handoffs, r.avg_late_handoff_hours, r.late_handoffs_delivered_late) == (
+        4, 3, 3, 24.0, 1)
+    of = facts.order_outcome(orders).selectExpr("*", "'BA' AS customer_state", "1 AS seller_count", "'v' AS sole_seller_id")
+    sellers = spark.createDataFrame([("v", "PR")], "seller_id string, seller_state string")
+    lane = handoff.carrier_transit_by_lane(orders, of, sellers).first()
+    assert (lane.orders, lane.avg_handoff_days, lane.avg_transit_days, lane.late_orders, lane.late_pct) == (2, 4.0, 15.0, 1, 50.0)
+
+
+def test_views_answer_sql(spark, folder):
+    assert rows(jobs.register_views(spark, folder), "*") == [
+        ("Unknown", 9.99, 9.99), ("books", 107.5, 100.0), ("furniture", 42.5, 30.0)]
+
+
+@pytest.mark.parametrize("purchase,delivered,promised,eligible,late,days", [
+    ("2022-05-02 18:00:00", "2022-05-04 06:00:00", "2022-05-02 00:00:00", 1, 1, 1.5),  # promised for the day of purchase
+    ("2022-05-02 18:00:00", "2022-05-04 06:00:00", "2022-05-01 00:00:00", 0, None, None),  # promised for the day before
+    ("2022-05-02 18:00:00", "2022-05-02 18:00:00", "2022-05-09 00:00:00", 1, 0, 0.0),
+    ("2022-05-02 18:00:00", "2022-05-02 17:59:59", "2022-05-09 00:00:00", 0, None, None),
+    ("2022-05-02 18:00:00", "2022-05-09 23:59:59", "2022-05-09 00:00:00", 1, 0, 7 + 21599 / 86400),
+    ("2022-05-02 18:00:00", "2022/05/04 18:00", "2022-05-09 00:00:00", 0, None, None),
+    ("2022-05-02 18:00:00", "2022-06-31 18:00:00", "2022-05-09 00:00:00", 0, None, None),
 ])
-def test_eligibility_edges(spark, purchase, delivered, estimate, eligible, late, days):
-    r = _one_order(spark, "delivered", purchase, delivered, estimate)
-    assert r.eligible_delivery == eligible and r.is_late == late
-    assert (r.delivery_days is None and days is None) or math.isclose(r.delivery_days, days, abs_tol=1e-9)
-
-
-def test_delivered_order_without_items_counts_as_delivered_not_in_aov(spark):
-    rows = dict(fixtures.FIVE_ORDERS)
-    rows["market_orders"] = fixtures.FIVE_ORDERS["market_orders"] + [
-        ("empty", "c", "delivered", fixtures.P, "2018-01-02 00:00:00", fixtures.E)]
-    s = fixtures.sources(spark, rows)
-    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
-    h = reports.headline_kpis(of).first()
-    assert h.delivered_orders == 5 and h.aov_brl == 62.5
-    assert of.where(F.col("order_id") == "empty").first().item_count is None
-
-
-def test_category_labels_and_merges(spark):
-    rows = dict(fixtures.FIVE_ORDERS)
-    rows["market_products"] = [("p1", "cat1"), ("p2", "cat2"), ("p3", None), ("p4", "gato")]
-    rows["category_translation"] = [("cat1", "shared"), ("cat2", "shared"), ("unused", "never")]
-    rows["order_items"] = [("same", 1, "p1", "s1", "10", "0"), ("same", 2, "p2", "s1", "5", "0"),
-                           ("late", 1, "p3", "s1", "7", "0"), ("late", 2, "p4", "s1", "1", "0"),
-                           ("cancel", 1, "p9", "s1", "3", "0")]
-    s = fixtures.sources(spark, rows)
-    got = sorted(tuple(r) for r in facts.category_items(s.items, s.products, s.translation).collect())
-    assert got == [("late", "Unknown", 700), ("late", "gato", 100), ("same", "shared", 1500)]
-
-
-def test_month_without_delivered_orders(spark):
-    rows = dict(fixtures.FIVE_ORDERS)
-    rows["market_orders"] = fixtures.FIVE_ORDERS["market_orders"] + [
-        ("feb", "c", "canceled", "2018-02-03 10:00:00", None, "2018-02-09 00:00:00")]
-    s = fixtures.sources(spark, rows)
-    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
-    trend = {r.purchase_month: r for r in reports.monthly_trend(of).collect()}
-    assert trend["2018-02"].all_orders == 1 and trend["2018-02"].sales_brl is None and trend["2018-02"].late_pct is None
-    cube = {r.label: r for r in cubes.monthly_cube(of).collect()}
-    feb = cube["2018-02"]
-    assert (feb.orders, feb.delivered, feb.sales_cents, feb.eligible, feb.late, feb.days_sum) == (1, 0, 0, 0, 0, 0.0)
+def test_eligibility_edges(spark, purchase, delivered, promised, eligible, late, days):
+    changed = dict(fixtures.SIX_ORDERS, market_orders=[("a1", "k1", "delivered", purchase, delivered, promised)])
+    r = facts.order_outcome(fixtures.sources(spark, changed).orders).first()
+    assert (r.eligible_delivery, r.is_late) == (eligible, late)
+    assert r.delivery_days == (None if days is None else pytest.approx(days))

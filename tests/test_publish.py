@@ -41,9 +41,8 @@ def test_build_publishes_one_run(spark, data_root, scratch):
 
 
 def test_failed_gate_writes_nothing(spark, scratch):
-    rows = copy.deepcopy(fixtures.FIVE_ORDERS)
-    rows["category_translation"] = [("cat9", "unused")]
-    rows["order_reviews"].append(("r9", "same", "5.0", None))
+    rows = copy.deepcopy(fixtures.SIX_ORDERS)
+    rows["order_reviews"].append(("r9", "a1", "5.0", None))
     source = fixtures.write_tables(spark, rows, os.path.join(scratch, "src"))
     dest = os.path.join(scratch, "out")
     with pytest.raises(publish.GateFailed) as err:
@@ -91,16 +90,15 @@ def test_seller_queue_file_equals_rows(spark, data_root, scratch):
 
 
 def test_build_from_headed_csv_sources(spark, scratch):
-    rows = copy.deepcopy(fixtures.FIVE_ORDERS)
-    rows["category_translation"] = [("cat9", "unused")]
+    rows = copy.deepcopy(fixtures.SIX_ORDERS)
     source = os.path.join(scratch, "csv")
     os.makedirs(source)
     for table, df in fixtures.frames(spark, rows).items():
         df.toPandas().to_csv(os.path.join(source, f"{table}.csv"), index=False)
     headline = publish.build_analytics(spark, source, os.path.join(scratch, "out"), fmt="csv").first()
-    assert (headline.all_orders, headline.delivered_orders, headline.eligible_orders, headline.late_orders) == (5, 4, 2, 1)
-    assert headline.delivered_sales_brl == 250.0 and headline.late_pct == 50.0
+    assert (headline.all_orders, headline.delivered_orders, headline.eligible_orders, headline.late_orders) == (6, 4, 3, 1)
+    assert headline.delivered_sales_brl == 150.0 and abs(headline.late_pct - 100 / 3) < 1e-9
     audit = spark.read.json(os.path.join(W.run_dir(os.path.join(scratch, "out"),
                                                    W.latest_run(spark, os.path.join(scratch, "out"))), "reports", "audit"))
     tables = {r.name: r.value for r in audit.where(F.col("kind") == "table").collect()}
-    assert tables["market_orders"] == 5 and tables["order_items"] == 7
+    assert tables["market_orders"] == 6 and tables["order_items"] == 7

@@ -16,11 +16,11 @@ def checks(spark, rows):
     return raw, v
 
 
-CLEAN = dict(fixtures.FIVE_ORDERS, category_translation=[("cat9", "unused")])
+CLEAN = fixtures.SIX_ORDERS
 
 
 def test_empty_translation_fails_shape_only(spark):
-    _, v = checks(spark, fixtures.FIVE_ORDERS)
+    _, v = checks(spark, dict(CLEAN, category_translation=[]))
     assert [k for k, r in v.items() if not r.passed] == [("shape", "category_translation", "*")]
 
 
@@ -42,21 +42,21 @@ def dirty(**changes):
 CASES = [
     (dirty(market_customers=lambda r: r + [("", "u2", "RJ")]), ("null_keys", "market_customers", "customer_id"), 1),
     (dirty(order_items=lambda r: r + [r[0]]), ("unique_keys", "order_items", "order_id,order_item_id"), 1),
-    (dirty(market_sellers=lambda r: r + [("s1", "x", "SP"), ("s1", "y", "SP")]),
+    (dirty(market_sellers=lambda r: r + [("v1", "x", "SP"), ("v1", "y", "SP")]),
      ("unique_keys", "market_sellers", "seller_id"), 2),
-    (dirty(market_sellers=lambda r: r + [("S1", "x", "SP")]), ("unique_keys", "market_sellers", "seller_id"), 0),
-    (dirty(market_customers=lambda r: []), ("foreign_keys", "market_orders", "customer_id"), 5),
-    (dirty(order_items=lambda r: r + [("ghost", 1, "p1", "s1", "1", "1"), ("ghost", 2, "p1", "s1", "1", "1")]),
+    (dirty(market_sellers=lambda r: r + [("V1", "x", "SP")]), ("unique_keys", "market_sellers", "seller_id"), 0),
+    (dirty(market_customers=lambda r: []), ("foreign_keys", "market_orders", "customer_id"), 6),
+    (dirty(order_items=lambda r: r + [("ghost", 1, "p1", "v1", "1", "1"), ("ghost", 2, "p1", "v1", "1", "1")]),
      ("foreign_keys", "order_items", "order_id"), 2),
     (dirty(order_reviews=lambda r: r + [("r9", None, "3", None)]), ("foreign_keys", "order_reviews", "order_id"), 1),
-    (dirty(order_reviews=lambda r: r + [("r4", "same", "5.0", None), ("r5", "same", " 4", None),
-                                        ("r6", "same", "0", None), ("r7", "same", "", None)]),
+    (dirty(order_reviews=lambda r: r + [("r4", "a1", "5.0", None), ("r5", "a1", " 4", None),
+                                        ("r6", "a1", "0", None), ("r7", "a1", "", None)]),
      ("review_scores", "order_reviews", "review_score"), 4),
-    (dirty(market_orders=lambda r: r + [("x", "c", "created", "unknown", None, None),
-                                        ("y", "c", "created", "", None, None)]),
+    (dirty(market_orders=lambda r: r + [("x", "k1", "created", "unknown", None, None),
+                                        ("y", "k1", "created", "", None, None)]),
      ("purchase_timestamps", "market_orders", "order_purchase_timestamp"), 2),
-    (dirty(order_items=lambda r: r + [("same", 3, "p1", "s1", "1.005", "1"), ("same", 4, "p1", "s1", "1", "-1"),
-                                      ("same", 5, "p1", "s1", "", "1")]),
+    (dirty(order_items=lambda r: r + [("a1", 3, "p1", "v1", "1.005", "1"), ("a1", 4, "p1", "v1", "1", "-1"),
+                                      ("a1", 5, "p1", "v1", "", "1")]),
      ("money", "order_items", "price,freight_value"), 3),
     (dirty(category_translation=lambda r: []), ("shape", "category_translation", "*"), 1),
 ]
@@ -82,7 +82,7 @@ def test_bad_header_fails_shape(spark):
 
 
 def test_offending_rows_are_listed_for_quarantine(spark):
-    rows = dirty(order_items=lambda r: r + [("same", 3, "p1", "s1", "1.005", "1"), r[0]])
+    rows = dirty(order_items=lambda r: r + [("a1", 3, "p1", "v1", "1.005", "1"), r[0]])
     raw = {t: blanks_to_null(df) for t, df in fixtures.frames(spark, rows).items()}
     bad = quality.offending_rows(raw)["order_items"].collect()
     reasons = sorted(tuple(r.failed_checks) for r in bad)
@@ -98,7 +98,7 @@ def test_reconciliations_catch_duplicated_fact_rows(spark):
     doubled = {r.check: r for r in quality.reconcile_model(s.orders, s.items, of.unionByName(of), cf.unionByName(cf))
                .collect()}
     assert not any(r.passed for r in doubled.values())
-    assert doubled["order_grain"].expected == 5 and doubled["order_grain"].actual == 10
+    assert doubled["order_grain"].expected == 6 and doubled["order_grain"].actual == 12
 
 
 def test_missing_column_fails_shape_without_stopping_other_checks(spark):
@@ -118,8 +118,8 @@ def test_offenders_job_writes_quarantine_tables(spark, scratch):
 
     from parcelscope.plans import jobs
 
-    rows = dirty(order_items=lambda r: r + [("same", 3, "p1", "s1", "1.005", "1")],
-                 order_reviews=lambda r: r + [("r8", "same", "6", None)])
+    rows = dirty(order_items=lambda r: r + [("a1", 3, "p1", "v1", "1.005", "1")],
+                 order_reviews=lambda r: r + [("r8", "a1", "6", None)])
     source = fixtures.write_tables(spark, rows, os.path.join(scratch, "src"))
     dest = os.path.join(scratch, "quarantine")
     offenders = {(r.check, r.offending_value): r.rows for r in jobs.validation_offenders(spark, source, dest).collect()}

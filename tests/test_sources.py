@@ -12,19 +12,19 @@ from parcelscope.sources.tables import SourceError, load_sources, read_raw, read
 
 
 def test_binds_by_name_and_keeps_extra_columns(spark, scratch):
-    folder = fixtures.write_tables(spark, fixtures.FIVE_ORDERS, scratch)
+    folder = fixtures.write_tables(spark, fixtures.SIX_ORDERS, scratch)
     reordered = spark.createDataFrame(
-        [(state, "x", city, sid) for sid, city, state in fixtures.FIVE_ORDERS["market_sellers"]],
+        [(state, "x", city, sid) for sid, city, state in fixtures.SIX_ORDERS["market_sellers"]],
         "seller_state string, extra string, seller_city string, seller_id string")
     reordered.write.mode("overwrite").parquet(f"{folder}/market_sellers.parquet")
     s = load_sources(spark, folder)
     got = {r.seller_id: (r.seller_city, r.seller_state, r.extra) for r in s.sellers.collect()}
-    assert got["s1"] == ("city1", "SP", "x")
-    assert {r.price_cents for r in s.items.collect()} == {1000, 2000, 4000, 5000, 6000, 9000, 7000}
+    assert got["v1"] == ("ilheus", "BA", "x")
+    assert {r.price_cents for r in s.items.collect()} == {1250, 750, 10000, 500, 600, 999, 3000}
 
 
 def test_missing_table_or_column_fails(spark, scratch):
-    folder = fixtures.write_tables(spark, fixtures.FIVE_ORDERS, scratch)
+    folder = fixtures.write_tables(spark, fixtures.SIX_ORDERS, scratch)
     with pytest.raises(SourceError):
         load_sources(spark, folder + "/nowhere").orders
     spark.createDataFrame([("p1",)], "product_id string").write.mode("overwrite").parquet(
@@ -67,3 +67,9 @@ def test_manifest_digests_and_counts(spark, data_root):
         assert rows["order_items"].sha256 == hashlib.sha256(f.read()).hexdigest()
     assert rows["order_items"].size_bytes == os.path.getsize(path)
     assert rows["order_items"].row_count == spark.read.parquet(path).count()
+
+
+def test_manifest_counts_rows_in_a_path_with_a_blank_and_a_plus(spark, scratch):
+    folder = fixtures.write_tables(spark, fixtures.SIX_ORDERS, f"{scratch}/a b+c")
+    rows = {r.table_name: r.row_count for r in source_manifest(spark, folder).collect()}
+    assert rows["order_items"] == 7 and rows["market_customers"] == 3

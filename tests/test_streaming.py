@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+import fixtures
 from helpers import assert_same_rows
 from parcelscope.operators import cubes, facts
 from parcelscope.sources.tables import load_sources
@@ -76,8 +78,6 @@ def test_replayed_epoch_does_not_double_count(spark, scratch):
     sink(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
     sink(spark.createDataFrame([("a", 5)], schema), 1)
     sink(spark.createDataFrame([("a", 5)], schema), 1)
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
     t = read_keyed_log(spark, os.path.join(scratch, "t"), ["k"],
                        StructType([StructField("k", StringType()), StructField("n", LongType())]))
     assert sorted(map(tuple, t.collect())) == [("a", 5), ("b", 2)]
@@ -97,3 +97,21 @@ def test_alerts_are_not_repeated_when_copies_land_later(spark, data_root, scratc
     again = SJ.stream_low_review_alerts(spark, source, work=work, landing=landing, glob="*.parquet")
     assert again.count() == n
     assert_same_rows(again.collect(), first.collect())
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch):
+    source = fixtures.write_tables(spark, fixtures.SIX_ORDERS, os.path.join(scratch, "a b"))
+    days = SJ.stream_daily_deliveries(spark, source, work=os.path.join(scratch, "daily")).collect()
+    assert sorted((str(r.delivery_date), r.delivered_eligible, r.late) for r in days) == [
+        ("2022-03-14", 1, 0), ("2022-03-21", 1, 1), ("2022-04-03", 1, 0)]
+    alerts = SJ.stream_low_review_alerts(spark, source, work=os.path.join(scratch, "alerts")).collect()
+    assert sorted((r.review_id, r.order_id, r.review_score, r.customer_state) for r in alerts) == [
+        ("w2", "a2", 1, "MG"), ("w3", "a2", 2, "MG")]
+    totals = SJ.stream_review_totals(spark, source, work=os.path.join(scratch, "totals")).collect()
+    assert sorted((r.order_id, r.review_score, r.review_records) for r in totals) == [
+        ("a1", 4.0, 1), ("a2", 1.5, 2), ("a4", 5.0, 1)]
+
+
+def test_table_is_empty_before_the_first_batch(spark, scratch):
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    assert read_keyed_log(spark, os.path.join(scratch, "none"), ["k"], schema).collect() == []
