@@ -74,8 +74,8 @@ def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str,
     family, chance, match``.
 
     A paragraph is a line, counted from 0.  ``match`` is the largest share of
-    five-word shingles of a notice of the proposed family that the paragraph
-    has; under ``least_match`` the family is ``unknown``.  Null and empty
+    five-word shingles (a shorter notice is one) of a notice of the proposed
+    family that the paragraph has; under ``least_match`` the family is ``unknown``.  Null and empty
     texts have no row; repeated documents and lines have one each.
     """
     telling = F.filter(F.transform(F.split("text", "\n"), lambda p, i: F.struct(i.alias("no"), p.alias("paragraph"))),
@@ -87,8 +87,10 @@ def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str,
         F.lit(f), F.array(*(_shingles(_words(F.lit(n))) for n in own)))))
     proposed = F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1)
     judged = judged.select("doc_id", "paragraph_no", "paragraph", proposed.alias("proposed"),
-                           F.array_max("chances").alias("chance"), _shingles(F.col("words")).alias("own"))
-    share = lambda notice: F.size(F.array_intersect(notice, F.col("own"))) / F.size(notice)
+                           F.array_max("chances").alias("chance"),
+                           F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("own"))
+    holds = lambda shingle: F.contains(F.col("own"), F.concat(F.lit(" "), shingle, F.lit(" ")))
+    share = lambda notice: F.size(F.filter(notice, holds)) / F.size(notice)
     match = F.coalesce(F.array_max(F.transform(F.try_element_at(known, F.col("proposed")), share)), F.lit(0.0))
     sure = (F.col("chance") > model.least) & (F.col("match") >= least_match)
     return judged.withColumn("match", match).select(
