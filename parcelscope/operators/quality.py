@@ -441,16 +441,3 @@ def quality_warnings(reviews: DataFrame, products: DataFrame, order_fact: DataFr
         .unionByName(_long(fact, WARNING_NAMES[2:], "warning"))
     )
     return rows.select("warning", F.coalesce("value", F.lit(0)).cast(BIG_COUNT).alias("count"))
-
-
-
-def _nn(c: str) -> str:
-    if c.endswith("order_item_id"):
-        return c
-    return f"nullif({c}, '')"
-
-
-_CHECK_MONEY_BODY = r"""
-SELECT 'money' AS check, 'order_items' AS table_name, 'price,freight_value' AS column_name,
-  count(*) FILTER (WHERE NOT coalesce(money_valid, false)) AS violations, violations = 0 AS passed
-FROM typed_items_checked"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators import cubes, facts
-from parcelscope.plans.publish import export_seller_queue
+from parcelscope.plans.publish import export_seller_queue, read_snapshot
 from parcelscope.sources.tables import Sources
 
 BUNDLE_COLUMNS = {
@@ -80,3 +80,9 @@ def slice_bundle(spark: SparkSession, sources: Sources, year=None, state=None, m
         F.col("eligible_orders").alias("eligible"), F.col("late_orders").alias("late"), "late_pct")
     panels = [kpis, trend, reviews, states, sellers, categories, focus, queue]
     return reduce(lambda a, b: a.unionByName(b), [_conform(p) for p in panels])
+
+
+def stored_slices(spark: SparkSession, snapshot: str, year=None, state=None, min_eligible: int = 100) -> DataFrame:
+    """All slices of the newest snapshot at ``snapshot``; no source or fact table is read."""
+    stored = [read_snapshot(spark, snapshot, name) for name in ("monthly", "sellers", "categories", "reviews")]
+    return cubes.all_slices(*stored, year, state, min_eligible)

@@ -9,18 +9,20 @@ regions, a minimum sample of 100 eligible orders).
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import cubes, facts, handoff, quality, reports
-from parcelscope.plans import dashboard, publish
+from parcelscope.operators import cubes, facts, handoff, promises, quality, reports
+from parcelscope.plans import cleaning, dashboard, publish
 from parcelscope.session import fresh_work_dir
+from parcelscope.sources import csv_files
 from parcelscope.sources import schema as S
 from parcelscope.sources import writers as W
 from parcelscope.sources.manifest import source_manifest as manifest_of
 from parcelscope.sources.manifest import source_row_counts
-from parcelscope.sources.tables import load_sources, read_raw, read_raw_tables
+from parcelscope.sources.tables import load_sources, read_landed, read_raw, read_raw_tables
 
 
 def _order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +423,36 @@ def category_promise_slack(spark, source_dir):
     return reports.category_promise_slack(cf, of)
 
 
-# Writers and ad hoc SQL, each writing to a fresh folder and reading back.
+def seller_delay_against_peers(spark, source_dir):
+    return reports.seller_delay_against_peers(*_order_fact_and_sellers(spark, source_dir))
+
+
+def promise_backtest(spark, source_dir, target_pct: float = 95, min_history: int = 100):
+    return promises.promise_backtest(_order_fact(spark, source_dir), target_pct, min_history)
+
+
+def slices_from_snapshot(spark, source_dir, year=None, state=None, min_eligible: int = 100, dest: str | None = None):
+    """Store the dashboard snapshot, then answer all its slices from the stored cubes alone."""
+    dest = dest or fresh_work_dir(spark, "snapshot")
+    export_dashboard_snapshot(spark, source_dir, dest)
+    return dashboard.stored_slices(spark, dest, year, state, min_eligible)
+
+
+# Cleaning, writers and ad hoc SQL, each writing to a fresh folder and reading back.
+
+def clean_sources(spark, source_dir, dest: str | None = None):
+    """Rows kept and quarantined per source; see ``plans.cleaning``."""
+    landed = {t: read_landed(spark, source_dir, t) for t in S.SOURCE_TABLES}
+    return cleaning.clean_sources(spark, landed, dest or fresh_work_dir(spark, "clean"))
+
+
+def read_source_csv(spark, source_dir, dest: str | None = None):
+    """The sources written as headed CSV and read back: rows, values and characters of each column."""
+    dest = dest or fresh_work_dir(spark, "source_csv")
+    W.run_all([lambda t=t: csv_files.write_source_csv(read_landed(spark, source_dir, t), dest, t) for t in S.SOURCE_TABLES])
+    parts = [csv_files.column_contents(csv_files.read_source_csv(spark, dest, t), t) for t in S.SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
 
 def write_facts(spark, source_dir, dest: str | None = None):
     """Store the three facts partitioned by purchase year and report, per

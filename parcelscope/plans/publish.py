@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import cubes, facts, quality, reports
+from parcelscope.session import stored
 from parcelscope.sources import writers as W
 from parcelscope.sources.manifest import source_manifest
 from parcelscope.sources.tables import Sources, read_raw_tables, register_views, sources_from_frames
@@ -94,7 +95,8 @@ def write_snapshot(spark: SparkSession, members: dict[str, DataFrame], dest: str
                    fmt: str = "parquet") -> str:
     """Reconcile the monthly cube to the headline, then store one member per
     table (Parquet, or gzipped JSON lines with ``fmt='json'``) and publish.
-    Nothing is written if reconciliation fails."""
+    Nothing is published if reconciliation fails."""
+    members = members | {name: stored(members[name], name) for name in ("headline", "monthly")}
     _gate("cube reconciliation", quality.reconcile_cube(members["headline"], members["monthly"]), ["check"])
     run_id = run_id or W.new_run_id()
     base = W.run_dir(dest, run_id)
@@ -172,7 +174,8 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
     headed CSV reports (monthly cube, seller priority, state priority,
     reviews by delivery, category cube); JSON of the headline and of the
     audit record; and the dashboard snapshot.  The facts are also registered
-    as temporary views for ad hoc SQL.
+    as temporary views for ad hoc SQL.  The snapshot is written first, and the
+    reports that show its cubes are read from it.
     """
     started = datetime.now(timezone.utc)
     raw = read_raw_tables(spark, source_dir, fmt)
@@ -195,22 +198,24 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
             lambda: W.write_fact(sf, f"{base}/facts/seller_fact"),
             lambda: W.write_fact(cf, f"{base}/facts/category_fact"),
         ])
-        stored = {
+        written = {
             name: W.read_fact(spark, f"{base}/facts/{name}", df.schema)
             for name, df in (("order_fact", of), ("seller_fact", sf), ("category_fact", cf))
         }
     finally:
         of.unpersist()
         cf.unpersist()
-    sof, scf = stored["order_fact"], stored["category_fact"]
-    register_views(stored)
+    sof, scf = written["order_fact"], written["category_fact"]
+    register_views(written)
 
     warnings = quality.quality_warnings(src.reviews, src.products, sof)
     members = snapshot_members(sof, src.sellers, scf, warnings)
+    write_snapshot(spark, members, f"{base}/snapshot", run_id)
+    members = {name: read_snapshot(spark, f"{base}/snapshot", name, df.schema) for name, df in members.items()}
     headline = members["headline"]
     v = spark.createDataFrame(validation_rows, validation.schema)
     r = spark.createDataFrame(recon_rows, reconciliation.schema)
-    audit = audit_record(source_manifest(spark, source_dir, fmt), v, r, warnings, started)
+    audit = audit_record(source_manifest(spark, source_dir, fmt), v, r, members["warnings"], started)
     csv_reports = {
         "monthly": members["monthly"],
         "seller_priority": reports.seller_priority(sof, src.sellers, min_eligible),
@@ -223,8 +228,7 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
         [lambda n=name, df=df: W.write_report_csv(df, f"{base}/reports/{n}", single_file=n not in grows_with_data)
          for name, df in csv_reports.items()]
         + [lambda: W.write_report_json(headline, f"{base}/reports/summary"),
-           lambda: W.write_report_json(audit, f"{base}/reports/audit"),
-           lambda: write_snapshot(spark, members, f"{base}/snapshot", run_id)]
+           lambda: W.write_report_json(audit, f"{base}/reports/audit")]
     )
     W.mark_published(spark, dest, run_id)
     return spark.read.schema(headline.schema).json(f"{W.run_dir(dest, run_id)}/reports/summary")

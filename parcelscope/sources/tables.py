@@ -23,7 +23,12 @@ def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """The table as landed, with empty text turned into NULL.
+    """The table as landed, with empty text turned into NULL."""
+    return blanks_to_null(read_landed(spark, source_dir, table, fmt))
+
+
+def read_landed(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The table exactly as landed.
 
     CSV is read as text only (no inference), honouring quotes, doubled quotes
     and embedded newlines, and failing on malformed rows.
@@ -31,13 +36,14 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     path = table_path(source_dir, table, fmt)
     try:
         if fmt == "parquet":
-            df = spark.read.parquet(path)
+            return spark.read.parquet(path)
         elif fmt == "csv":
-            df = (
+            return (
                 spark.read.option("header", True)
                 .option("multiLine", True)
                 .option("escape", '"')
                 .option("mode", "FAILFAST")
+                .option("enforceSchema", False)
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .csv(path)
@@ -50,7 +56,6 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise SourceError(f"missing source table {table} at {path}") from exc
         raise
-    return blanks_to_null(df)
 
 
 def _quoted(name: str) -> str:
