@@ -14,15 +14,17 @@ fact is, per order, its row from the newest committed batch.
 
 Every application of a batch writes under a new, time-ordered attempt id
 and nothing is ever deleted.  Readers take each batch's rows from its newest
-attempt that holds data (an interrupted attempt holds none), and every step
-reads only batches up to ``b``, so applying a batch twice, or rerunning after
-a stop at any point, leaves the same stored fact as one clean run.  Work per batch is
-proportional to the orders it touches plus a scan of what was received, and
-no step rewrites the whole fact.
+committed attempt, and every step reads only batches up to ``b``, so applying
+a batch twice, or rerunning after a stop at any point, leaves the same stored
+fact as one clean run, and a corrected batch replaces its earlier version.
+A batch reads the ids of what was received, and whole rows only from the
+batches that hold orders it touches; no step rewrites the whole fact.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -46,38 +48,48 @@ class IncrementalOrderFact:
     def _path(self, *parts) -> str:
         return "/".join([self.dest, *parts])
 
-    def committed(self) -> list[int]:
-        """Batch ids applied so far, ascending."""
+    def _committed_attempts(self) -> dict[int, str]:
+        """The newest committed attempt of each batch."""
+        parts = StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
         try:
-            df = self.spark.read.schema(StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
-                                        ).parquet(self._path("_commits"))
-            return sorted(r[BATCH] for r in df.select(BATCH).distinct().collect())
+            commits = self.spark.read.schema(parts).parquet(self._path("_commits"))
+            return dict(map(tuple, commits.groupBy(BATCH).agg(F.max(ATTEMPT)).collect()))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-                return []
+                return {}
             raise
 
-    def _received(self, table: str, schema: StructType, upto: int) -> DataFrame:
-        full = StructType(list(schema.fields) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
-        rows = self.spark.read.schema(full).parquet(self._path("received", table)).where(F.col(BATCH) <= upto)
-        newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-        return rows.join(newest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+    def committed(self) -> list[int]:
+        """Batch ids applied so far, ascending."""
+        return sorted(self._committed_attempts())
+
+    def _stored(self, folder: str, schema: StructType, attempts: list[str]) -> DataFrame:
+        """What the given attempts wrote; files of all others are not read."""
+        full = StructType([*schema.fields, StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
+        return self.spark.read.schema(full).parquet(self._path(folder)).where(F.col(ATTEMPT).isin(attempts))
+
+    def attempts_with(self, order_ids: DataFrame, attempts: list[str]) -> list[str]:
+        """Those of ``attempts`` that received rows of the given orders.
+
+        Reads one column of the received rows.  Reviews land within months of
+        the purchase, so a batch's orders lie in few attempts.
+        """
+        one = StructType([StructField("order_id", StringType())])
+        rows = reduce(DataFrame.unionByName, (
+            self._stored(f"received/{t}", one, attempts) for t in (S.ORDERS, S.ITEMS, S.REVIEWS)))
+        found = rows.join(order_ids, "order_id", "left_semi").select(ATTEMPT).distinct()
+        return sorted(r[ATTEMPT] for r in found.collect())
 
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Apply one batch: ``batch`` maps each of orders, customers, items and
         reviews to its new rows (bound sources; items with cent columns)."""
-        attempt = f"{ATTEMPT}={new_run_id()}"
-        schemas = {table: batch[table].schema for table in INPUT_TABLES}
-        run_all([
-            lambda t=table: batch[t].write.parquet(self._path("received", t, f"{BATCH}={batch_id}", attempt))
-            for table in INPUT_TABLES
-        ])
-
-        orders = self._received(S.ORDERS, schemas[S.ORDERS], batch_id)
-        customers = self._received(S.CUSTOMERS, schemas[S.CUSTOMERS], batch_id)
-        items = self._received(S.ITEMS, schemas[S.ITEMS], batch_id)
-        reviews = self._received(S.REVIEWS, schemas[S.REVIEWS], batch_id)
+        attempt = new_run_id()
+        known = [a for b, a in self._committed_attempts().items() if b < batch_id] + [attempt]
+        place = [f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"]
+        run_all([lambda t=table: batch[t].write.parquet(self._path("received", t, *place)) for table in INPUT_TABLES])
+        received = lambda table, attempts: self._stored(f"received/{table}", batch[table].schema, attempts)
 
+        orders = received(S.ORDERS, known)
         touched_customers = batch[S.CUSTOMERS].select("customer_id").distinct()
         touched = (
             batch[S.ORDERS].select("order_id")
@@ -86,26 +98,24 @@ class IncrementalOrderFact:
             .unionByName(orders.join(touched_customers, "customer_id", "left_semi").select("order_id"))
             .distinct()
         )
+        holding = self.attempts_with(touched, known)
+        orders, items, reviews = (received(t, holding) for t in (S.ORDERS, S.ITEMS, S.REVIEWS))
         t_orders = _newest(orders.join(touched, "order_id", "left_semi"), ["order_id"])
-        t_customers = _newest(customers.join(t_orders.select("customer_id"), "customer_id", "left_semi"),
+        t_customers = _newest(received(S.CUSTOMERS, known).join(t_orders.select("customer_id"), "customer_id", "left_semi"),
                               ["customer_id"])
         t_items = _newest(items.join(touched, "order_id", "left_semi"), ["order_id", "order_item_id"])
         t_reviews = reviews.join(touched, "order_id", "left_semi").drop(BATCH)
         rebuilt = facts.order_fact(t_orders, t_customers, t_items, t_reviews)
-        rebuilt.write.parquet(self._path("fact_log", f"{BATCH}={batch_id}", attempt))
+        rebuilt.write.parquet(self._path("fact_log", *place))
         self.spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")).write.parquet(
-            self._path("_commits", f"{BATCH}={batch_id}", attempt))
+            self._path("_commits", *place))
 
     def current(self, schema: StructType) -> DataFrame:
         """The stored fact: per order, its row from the newest committed batch."""
-        done = self.committed()
+        done = self._committed_attempts()
         if not done:
             return self.spark.createDataFrame([], schema)
-        full = StructType(list(schema.fields) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
-        log = self.spark.read.schema(full).parquet(self._path("fact_log")).where(F.col(BATCH).isin(done))
-        newest = self.spark.read.schema(StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
-                                        ).parquet(self._path("_commits")).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-        log = log.join(newest, [BATCH, ATTEMPT], "left_semi")
+        log = self._stored("fact_log", schema, list(done.values()))
         values = [c for c in schema.fieldNames() if c != "order_id"]
         latest = log.groupBy("order_id").agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_r"))
         return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in values]).select(*schema.fieldNames())

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import fixtures
 from helpers import assert_same_rows
 from parcelscope.operators import facts
 from parcelscope.plans.incremental import IncrementalOrderFact, fact_schema
@@ -47,3 +48,21 @@ def test_incremental_equals_full_build_with_replay_and_change(spark, data_root,
     got = IncrementalOrderFact(spark, os.path.join(scratch, "fact")).current(schema)
     assert_same_rows(got.collect(), expected.select(*schema.fieldNames()).collect())
     assert got.where(F.col("order_id") == changed_id).first().eligible_delivery == 0
+
+
+def test_corrected_batch_replaces_the_earlier_one_and_late_reviews_read_little(spark, scratch):
+    s = fixtures.sources(spark)
+    tables = {S.ORDERS: s.orders, S.CUSTOMERS: s.customers, S.ITEMS: s.items, S.REVIEWS: s.reviews}
+    only = lambda *ids: {t: df.where(F.col("order_id").isin(*ids)) if "order_id" in df.columns else df for t, df in tables.items()}
+    store = IncrementalOrderFact(spark, os.path.join(scratch, "fact"))
+    for number, ids in enumerate([["a1", "a2"], ["a3"], ["a4"]]):
+        store.apply_batch(number, only(*ids))
+    store.apply_batch(2, only("a5"))
+    current = store.current(fact_schema(spark, tables))
+    assert sorted(r.order_id for r in current.collect()) == ["a1", "a2", "a3", "a5"]
+    attempts = store._committed_attempts()
+    late = spark.createDataFrame([("a3",)], "order_id string")
+    nobody = {t: df.limit(0) for t, df in tables.items()}
+    assert attempts[1] in store.attempts_with(late, list(attempts.values())) and len(attempts) == 3
+    store.apply_batch(3, dict(nobody, **{S.REVIEWS: s.reviews.limit(1).withColumn("order_id", F.lit("a3"))}))
+    assert {r.order_id: r.review_score for r in store.current(fact_schema(spark, tables)).collect()}["a3"] == 4.0
