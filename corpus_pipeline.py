@@ -27,16 +27,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return simhash.one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages of benchmark items; a document of which nothing is left goes."""
+    """Texts without passages of benchmark items; a document without any other word goes."""
     found = decontamination.find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    cut = F.size("hit_words") > 0
-    clean = decontamination.cut_hits(found.where(cut)).where(F.trim("text") != "")
+    cut, first = F.size("hit_words") > 0, F.get("hit_words", 0)
+    clean = decontamination.cut_hits(found.where(cut & (first["end"] - first["first"] < F.col("n_words"))))
     clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.where(~cut).select(*docs.columns).unionByName(clean.select(*docs.columns))
 

@@ -78,7 +78,7 @@ class LanguageModel:
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language of a whole text and the chance of it; ``und`` and 0 if it has no letter."""
         counts = list(Counter(words(text)).items())
-        if not counts or not self.languages:
+        if not self.languages or not any(c.isalpha() for word, _ in counts for c in word):  # signs such as ½ are in words
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for at in range(0, len(counts), REMEMBERED):

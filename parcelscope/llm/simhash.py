@@ -81,6 +81,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that of the smallest id.
+
+    Rows count by themselves: of repeated rows one stays, and different texts
+    that share an id are judged apart.  A row without an id stays only if no
+    other of its group has one.
+    """
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(numbered.select(row.alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row")
+    return numbered.join(extra, "_row", "left_anti").select(*documents.columns)
+
+
 def fingerprint_links(values: DataFrame, max_bits: int, blocks: int | None = None,
                       bucket_rows: int = 20_000) -> DataFrame:
     """Links ``a, b`` that connect whatever lies within ``max_bits`` bits.

@@ -15,6 +15,25 @@ def test_stages_keep_the_columns_and_take_effect(spark, small):
     assert again.where("doc_id <> component_id").count() == 0
 
 
+def test_near_duplicates_leave_one_row_of_each_group(spark):
+    # Made-up texts: a copy, a repeated row, a second text under a used id, and rows without an id.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue", "green"))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (2, two), (None, two), (None, three), (None, three)],
+                                 "doc_id long, text string")
+    kept = simhash.one_of_each_group(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (None, three)], key=str)
+
+
+def test_passages_are_cut_and_a_text_of_nothing_else_goes(spark, small):
+    item = spark.read.parquet(f"{small}/benchmark.parquet").where("size(split(text, ' ')) > 12").first()["text"]
+    docs = spark.createDataFrame([(1, f"({item}).", 0), (2, f"before {item} after", 0), (3, "clean", 5), (4, None, None)],
+                                 "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.cut_benchmark_passages(spark, docs, small).collect()
+    texts = {r["doc_id"]: r["text"] for r in kept}
+    assert set(texts) == {2, 3, 4} and texts[2].split()[::len(texts[2].split()) - 1] == ["before", "after"]
+    assert item not in texts[2] and texts[3] == "clean"
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_documents, no_documents, small):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents, small).count() <= 8
