@@ -236,9 +236,10 @@ def _offender_rows(counts: DataFrame, check: str, table: str, column: str, value
     )
 
 
-def validation_offenders(raw: dict[str, DataFrame]) -> DataFrame:
+def validation_offenders(raw: dict[str, DataFrame], orphans: DataFrame | None = None) -> DataFrame:
     """What failed each fatal value check, value by value, with the number of
-    source rows carrying it (for repeated keys: all rows of the key)."""
+    source rows carrying it (for repeated keys: all rows of the key).
+    ``orphans`` may give the stored result of ``orphan_values``."""
     parts = []
     for table in S.KEYED_TABLES:
         key = list(S.SPECS[table].key)
@@ -247,7 +248,7 @@ def validation_offenders(raw: dict[str, DataFrame]) -> DataFrame:
         repeated = _key_counts(raw[table], key).where(F.col("n") > 1)
         label = F.concat_ws(",", *[F.col(k).cast("string") for k in key])
         parts.append(_offender_rows(repeated, "unique_keys", table, _key_label(table), label))
-    orphans = orphan_values(raw)
+    orphans = orphan_values(raw) if orphans is None else orphans
     parts.append(orphans.select(
         F.lit("foreign_keys").alias("check"), "table_name", "column_name", F.col("value").alias("offending_value"),
         F.col("n").cast(BIG_COUNT).alias("rows")))
@@ -269,12 +270,13 @@ def validation_offenders(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def offending_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def offending_rows(raw: dict[str, DataFrame], orphans: DataFrame | None = None) -> dict[str, DataFrame]:
     """Per source table, its rows that fail a fatal value check, each with the
     list of checks it fails; for quarantining.  Tables without offending rows
-    give empty frames."""
+    give empty frames.  ``orphans`` may give the stored result of
+    ``orphan_values``, which each foreign key looks up."""
     out = {}
-    orphans = orphan_values(raw)
+    orphans = orphan_values(raw) if orphans is None else orphans
     for table in S.SOURCE_TABLES:
         df = raw[table]
         reasons: list[Column] = []

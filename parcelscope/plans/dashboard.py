@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators import cubes, facts
 from parcelscope.plans.publish import export_seller_queue, read_snapshot
+from parcelscope.session import stored
 from parcelscope.sources.tables import Sources
 
 BUNDLE_COLUMNS = {
@@ -42,20 +42,16 @@ def _conform(df: DataFrame) -> DataFrame:
 
 def stored_cubes(spark: SparkSession, sources: Sources, dest: str) -> dict[str, DataFrame]:
     """Build the four cubes once and store them under ``dest``."""
-    of = facts.order_fact(sources.orders, sources.customers, sources.items, sources.reviews).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = {
-            "monthly": cubes.monthly_cube(of),
-            "sellers": cubes.seller_cube(of, sources.sellers),
-            "categories": cubes.category_cube(
-                facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)),
-            "reviews": cubes.review_cube(of),
-        }
-        for name, df in built.items():
-            df.write.parquet(f"{dest}/{name}")
-    finally:
-        of.unpersist()
+    of = stored(facts.order_fact(sources.orders, sources.customers, sources.items, sources.reviews), "order_fact")
+    built = {
+        "monthly": cubes.monthly_cube(of),
+        "sellers": cubes.seller_cube(of, sources.sellers),
+        "categories": cubes.category_cube(
+            facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)),
+        "reviews": cubes.review_cube(of),
+    }
+    for name, df in built.items():
+        df.write.parquet(f"{dest}/{name}")
     return {name: spark.read.schema(df.schema).parquet(f"{dest}/{name}") for name, df in built.items()}
 
 
@@ -84,5 +80,5 @@ def slice_bundle(spark: SparkSession, sources: Sources, year=None, state=None, m
 
 def stored_slices(spark: SparkSession, snapshot: str, year=None, state=None, min_eligible: int = 100) -> DataFrame:
     """All slices of the newest snapshot at ``snapshot``; no source or fact table is read."""
-    stored = [read_snapshot(spark, snapshot, name) for name in ("monthly", "sellers", "categories", "reviews")]
-    return cubes.all_slices(*stored, year, state, min_eligible)
+    members = [read_snapshot(spark, snapshot, name) for name in ("monthly", "sellers", "categories", "reviews")]
+    return cubes.all_slices(*members, year, state, min_eligible)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import cubes, facts, handoff, promises, quality, reports
 from parcelscope.plans import cleaning, dashboard, publish
-from parcelscope.session import fresh_work_dir
+from parcelscope.session import fresh_work_dir, stored
 from parcelscope.sources import csv_files
 from parcelscope.sources import schema as S
 from parcelscope.sources import writers as W
@@ -266,9 +266,10 @@ def validation_offenders(spark, source_dir, dest: str | None = None):
     written to one quarantine table per source under ``dest``."""
     raw = _raw(spark, source_dir)
     dest = dest or fresh_work_dir(spark, "quarantine")
-    for table, rows in quality.offending_rows(raw).items():
+    orphans = stored(quality.orphan_values(raw), "orphans")
+    for table, rows in quality.offending_rows(raw, orphans).items():
         rows.write.parquet(f"{dest}/{table}")
-    return quality.validation_offenders(raw)
+    return quality.validation_offenders(raw, orphans)
 
 
 # Reconciliation and warnings.

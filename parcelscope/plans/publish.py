@@ -3,16 +3,16 @@ the seller-queue export.
 
 Gates run before any write: all fatal source checks, then the model
 reconciliations.  A failing gate raises ``GateFailed`` naming every failed
-check of that stage and writes nothing.  Passing runs write into their own
-run folder and become current only when their publish record lands (see
-``sources.writers``), so readers never see half a run.
+check of that stage and writes nothing to the destination; facts that several
+steps read are kept as tables in the shared work folder.  Passing runs write
+into their own run folder and become current only when their publish record
+lands (see ``sources.writers``), so readers never see half a run.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,16 +124,12 @@ def read_snapshot(spark: SparkSession, dest: str, member: str, schema=None, fmt:
 def export_dashboard_snapshot(spark: SparkSession, sources: Sources, dest: str) -> DataFrame:
     """Build, reconcile and store the snapshot; returns (member, rows) as
     read back from the stored members."""
-    of = facts.order_fact(sources.orders, sources.customers, sources.items, sources.reviews).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        cf = facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)
-        warnings = quality.quality_warnings(sources.reviews, sources.products, of)
-        members = snapshot_members(of, sources.sellers, cf, warnings)
-        schemas = {k: v.schema for k, v in members.items()}
-        write_snapshot(spark, members, dest)
-    finally:
-        of.unpersist()
+    of = stored(facts.order_fact(sources.orders, sources.customers, sources.items, sources.reviews), "order_fact")
+    cf = facts.category_fact(facts.category_items(sources.items, sources.products, sources.translation), of)
+    warnings = quality.quality_warnings(sources.reviews, sources.products, of)
+    members = snapshot_members(of, sources.sellers, cf, warnings)
+    schemas = {k: v.schema for k, v in members.items()}
+    write_snapshot(spark, members, dest)
     counts = [
         read_snapshot(spark, dest, m, schemas[m]).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(m).alias("member"), "rows")
@@ -183,28 +179,23 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
     validation_rows = _gate("source validation", validation, ["check", "table_name", "column_name"])
 
     src = sources_from_frames(raw)
-    of = facts.order_fact(src.orders, src.customers, src.items, src.reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    cf = facts.category_fact(facts.category_items(src.items, src.products, src.translation), of).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    of = stored(facts.order_fact(src.orders, src.customers, src.items, src.reviews), "order_fact")
+    cf = stored(facts.category_fact(facts.category_items(src.items, src.products, src.translation), of), "category_fact")
     sf = facts.seller_fact(of, src.sellers)
-    try:
-        reconciliation = quality.reconcile_model(src.orders, src.items, of, cf)
-        recon_rows = _gate("model reconciliation", reconciliation, ["check"])
-
-        run_id = W.new_run_id(started)
-        base = W.run_dir(dest, run_id)
-        W.run_all([
-            lambda: W.write_fact(of, f"{base}/facts/order_fact"),
-            lambda: W.write_fact(sf, f"{base}/facts/seller_fact"),
-            lambda: W.write_fact(cf, f"{base}/facts/category_fact"),
-        ])
-        written = {
-            name: W.read_fact(spark, f"{base}/facts/{name}", df.schema)
-            for name, df in (("order_fact", of), ("seller_fact", sf), ("category_fact", cf))
-        }
-    finally:
-        of.unpersist()
-        cf.unpersist()
+    reconciliation = quality.reconcile_model(src.orders, src.items, of, cf)
+    recon_rows = _gate("model reconciliation", reconciliation, ["check"])
+
+    run_id = W.new_run_id(started)
+    base = W.run_dir(dest, run_id)
+    W.run_all([
+        lambda: W.write_fact(of, f"{base}/facts/order_fact"),
+        lambda: W.write_fact(sf, f"{base}/facts/seller_fact"),
+        lambda: W.write_fact(cf, f"{base}/facts/category_fact"),
+    ])
+    written = {
+        name: W.read_fact(spark, f"{base}/facts/{name}", df.schema)
+        for name, df in (("order_fact", of), ("seller_fact", sf), ("category_fact", cf))
+    }
     sof, scf = written["order_fact"], written["category_fact"]
     register_views(written)
 
