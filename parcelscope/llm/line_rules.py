@@ -70,16 +70,16 @@ def _covered(places: str) -> Column:
 
 
 def apply_line_rules(documents: DataFrame, host: str = "source", least_words: int = 10, most_repeated: int = 20,
-                     least_documents: int = 20, most_share: float = 0.1, least_left: float = 0.2) -> DataFrame:
+                     most_texts: int = 20, least_left: float = 0.2) -> DataFrame:
     """``doc_id``, the measures, ``base_failed``, ``n_common_words`` and ``kept`` for every document.
 
     A text fails outright with fewer than ``least_words`` words or over
     ``most_repeated`` percent of them in repeated windows.  Of the others,
     lines are compared in lower case, with single blanks and 0 for any digit.
-    A line that over ``most_share`` of the different texts of a host have, and
-    over ``least_documents`` of them, is boilerplate and its words do not
-    count; a document is rejected when under ``least_left`` of its words
-    remain.  Exact copies count as one text, so being copied rejects nobody.
+    A line that over ``most_texts`` different texts of a host have, however
+    large the host, is boilerplate and its words do not count; a document is
+    rejected when under ``least_left`` of its words remain.  Exact copies
+    count as one text, so being copied rejects nobody.
     A null host is a host.  Repeated rows are judged each.
     """
     plain = F.transform("_lines", lambda x: F.regexp_replace(F.regexp_replace(F.lower(F.trim(x)), BLANKS, " "), "[0-9]", "0"))
@@ -92,12 +92,9 @@ def apply_line_rules(documents: DataFrame, host: str = "source", least_words: in
             "base_failed"), F.transform(plain, line).alias("lines")), "measures")
 
     lines = measured.select("row", "host", "copy", F.explode("lines").alias("l")).select("row", "host", "copy", "l.*")
-    texts = measured.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     shared = lines.select("host", "line", "copy").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
     same_host = lambda a, b: a["host"].eqNullSafe(b["host"])
-    shared = shared.where(F.col("n") > least_documents)
-    common = shared.join(texts, same_host(shared, texts)).where(F.col("n") > most_share * F.col("texts")).select(
-        shared["host"], "line")
+    common = shared.where(F.col("n") > most_texts).select("host", "line")
     hits = lines.join(common, same_host(lines, common) & (lines["line"] == common["line"]), "left_semi")
     hits = hits.groupBy("row").agg(F.sum("words").alias("n_common_words"))
     judged = measured.drop("lines").join(hits, "row", "left").withColumn(
