@@ -46,7 +46,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Text measures of every document and whether quality rules keep it; sources are the hosts."""
+    """Text measures of every document, whether quality rules keep it, and its text without common lines; sources are the hosts."""
     return line_rules.apply_line_rules(_table(spark, folder, "documents"))
 
 

@@ -1,10 +1,11 @@
-"""Quality rules for texts, and lines that too many documents of a host share."""
+"""Quality rules for texts, which lose the lines that too many documents of a host share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.llm.mixing import text_words
 from parcelscope.session import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -69,36 +70,59 @@ def _covered(places: str) -> Column:
     return F.aggregate(places, start, step, lambda total: total["words"])
 
 
-def apply_line_rules(documents: DataFrame, host: str = "source", least_words: int = 10, most_repeated: int = 20,
-                     most_texts: int = 20, least_left: float = 0.2) -> DataFrame:
-    """``doc_id``, the measures, ``base_failed``, ``n_common_words`` and ``kept`` for every document.
-
-    A text fails outright with fewer than ``least_words`` words or over
-    ``most_repeated`` percent of them in repeated windows.  Of the others,
-    lines are compared in lower case, with single blanks and 0 for any digit.
-    A line that over ``most_texts`` different texts of a host have, however
-    large the host, is boilerplate and its words do not count; a document is
-    rejected when under ``least_left`` of its words remain.  Exact copies
-    count as one text, so being copied rejects nobody.
-    A null host is a host.  Repeated rows are judged each.
+def common_lines(documents: DataFrame, most_texts: int = 20) -> DataFrame:
+    """Where texts hold lines that over ``most_texts`` different texts of their host have.
+
+    From ``host, text`` to ``host, copy, places``: ``copy`` is the hash of a
+    text, ``places`` count its lines from 0, in order.  Lines are compared in
+    lower case, with single blanks and 0 for any digit; blank ones are left out.
     """
-    plain = F.transform("_lines", lambda x: F.regexp_replace(F.regexp_replace(F.lower(F.trim(x)), BLANKS, " "), "[0-9]", "0"))
-    line = lambda x: F.struct(F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(r"[^ ]+")).alias("words"))
-    measured = text_measures(documents.select("doc_id", F.col(host).alias("host"), "text"))
-    measured = stored(measured.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("copy"), "n_words",
-        "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        ((F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))).alias(
-            "base_failed"), F.transform(plain, line).alias("lines")), "measures")
-
-    lines = measured.select("row", "host", "copy", F.explode("lines").alias("l")).select("row", "host", "copy", "l.*")
+    plain = lambda x: F.trim(F.regexp_replace(F.regexp_replace(F.lower(x), BLANKS, " "), "[0-9]", "0"))
+    placed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), x.alias("line")))
+    full = F.filter(placed, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
+    hashed = F.transform(full, lambda x: F.struct(x["place"].alias("place"), F.xxhash64(plain(x["line"])).alias("line")))
+    texts = stored(documents.select("host", F.xxhash64("text").alias("copy"), hashed.alias("lines")), "lines")
+
+    lines = texts.select("host", "copy", F.explode("lines").alias("l")).select("host", "copy", "l.*")
     shared = lines.select("host", "line", "copy").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    same_host = lambda a, b: a["host"].eqNullSafe(b["host"])
     common = shared.where(F.col("n") > most_texts).select("host", "line")
-    hits = lines.join(common, same_host(lines, common) & (lines["line"] == common["line"]), "left_semi")
-    hits = hits.groupBy("row").agg(F.sum("words").alias("n_common_words"))
-    judged = measured.drop("lines").join(hits, "row", "left").withColumn(
-        "n_common_words", F.coalesce("n_common_words", F.lit(0)).cast("long"))
-    left = F.col("n_words") - F.col("n_common_words")
-    return judged.withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))).drop(
-        "row", "host", "copy")
+    hits = lines.join(common, lines["host"].eqNullSafe(common["host"]) & (lines["line"] == common["line"]), "left_semi")
+    return hits.groupBy("host", "copy").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def without_lines(text: str, places: str) -> Column:
+    """``text`` without the lines at ``places``, which count from 0 and ascend."""
+
+    def rest(lines: Column) -> Column:
+        first = lambda i: F.coalesce(F.get(places, i - 1) + 1, F.lit(0))
+        between = lambda end, i: F.slice(lines, first(i) + 1, end - first(i))
+        return F.flatten(F.transform(F.array_append(places, F.size(lines)), between))
+
+    return F.array_join(F.transform(F.array(F.split(text, "\n")), rest)[0], "\n")
+
+
+def apply_line_rules(documents: DataFrame, host: str = "source", least_words: int = 10, most_repeated: int = 20,
+                     most_texts: int = 20, least_left: float = 0.2) -> DataFrame:
+    """``doc_id``, the measures, ``base_failed``, ``n_common_words``, ``kept`` and the cleaned ``text`` of every document.
+
+    The measures are those of the whole text, which fails outright with fewer
+    than ``least_words`` words or over ``most_repeated`` percent of them in
+    repeated windows.  A line that over ``most_texts`` different texts of a
+    host have, however large the host, is boilerplate: ``text`` comes back
+    without it, and a document is rejected when under ``least_left`` of its
+    words remain.  Exact copies count as one text, so being copied rejects
+    nobody.  A null host is a host.  Repeated rows are judged each.
+    """
+    rows = documents.select("doc_id", F.col(host).alias("host"), "text")
+    common = stored(common_lines(rows, most_texts), "common-lines")
+    measured = text_measures(rows).drop("_lines").withColumn("copy", F.xxhash64("text"))
+    found = measured.join(common.withColumnsRenamed({"host": "same", "copy": "hit"}),
+                          F.col("host").eqNullSafe(F.col("same")) & (F.col("copy") == F.col("hit")), "left")
+    cut = F.col("places").isNotNull()
+    found = found.withColumn("left", F.when(cut, without_lines("text", "places")).otherwise(F.col("text")))
+    found = found.withColumn("n_common_words", F.when(cut, F.col("n_words") - text_words("left")).otherwise(0).cast("long"))
+    base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    remains = F.col("n_words") - F.col("n_common_words") >= least_left * F.col("n_words")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        base_failed.alias("base_failed"), "n_common_words", (~base_failed & remains).alias("kept"),
+                        F.col("left").alias("text"))
