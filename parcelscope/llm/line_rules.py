@@ -44,22 +44,15 @@ def _window_hashes(words: str) -> Column:
 
 
 def _repeated_places(hashes: str) -> Column:
-    """Where the windows begin that occur more than once, in order.
-
-    Each hash gives up its highest bits for its place, so that one sort of
-    plain numbers brings equal windows together.
-    """
-    bits = F.length(F.bin(F.size(hashes))).cast("int")
-    packed = F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")))
-    key = lambda x: F.call_function("shiftright", x, bits)
-    place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+    """Where the windows begin that occur more than once, in order."""
+    placed = F.transform(hashes, lambda h, i: F.struct(h.alias("window"), i.cast("long").alias("place")))
 
     def twice(ordered: Column) -> Column:
-        same = lambda x, j: key(x).eqNullSafe(key(F.get(ordered, j)))
+        same = lambda x, j: x["window"].eqNullSafe(F.get(ordered, j)["window"])
         return F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))
 
-    ordered = F.transform(F.array(F.sort_array(packed)), twice)[0]
-    return F.sort_array(F.transform(ordered, place))
+    ordered = F.transform(F.array(F.sort_array(placed)), twice)[0]
+    return F.sort_array(F.transform(ordered, lambda x: x["place"]))
 
 
 def _covered(places: str) -> Column:
