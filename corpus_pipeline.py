@@ -48,8 +48,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with ``taken``: how many of their words it holds, repeats included."""
-    taken = mixing.mix_sources(docs).where(F.col("taken") > 0).groupBy("doc_id").agg(F.max("taken").alias("taken"))
-    return docs.drop("taken").join(taken, "doc_id")
+    numbered = stored(docs.drop("taken").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = mixing.mix_sources(numbered, keep=["_row"]).where(F.col("taken") > 0).select("_row", "taken")
+    return numbered.join(taken, "_row").drop("_row")
 
 
 STAGES = [

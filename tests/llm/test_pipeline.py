@@ -34,6 +34,15 @@ def test_passages_are_cut_and_a_text_of_nothing_else_goes(spark, small):
     assert item not in texts[2] and texts[3] == "clean"
 
 
+def test_mix_judges_rows_without_an_id_and_with_a_used_one_by_themselves(spark):
+    # Made-up texts: 100 words in each of two small sources, and 40 texts of 30 words under one id.
+    rows = [(None, "a " * 100, "a"), (None, "b " * 100, "b"), *((7, f"c{i} " * 30, "c") for i in range(40))]
+    kept = corpus_pipeline.mix_by_weight(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    taken = {r["text"]: r["taken"] for r in kept.collect()}
+    assert taken.pop("a " * 100) == taken.pop("b " * 100) == 300
+    assert sum(taken.values()) == 800 and len(taken) == 27
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_documents, no_documents, small):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents, small).count() <= 8
