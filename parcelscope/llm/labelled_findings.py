@@ -20,6 +20,16 @@ FORMS = [
     ("aws_access_key_id = ", "concat('AKIA', upper(left(b64, 16)))", "\n", "", 1),
     (" with ", "concat('ghp_', left(b64, 36))", " in", "", 1),
     ("key ", "concat('sk_live_', left(b64, 24))", ".", "", 1),
+    ("postgres://app:", "left(b64, 14)", "@db/prod", "", 1),
+    ("mysql://root:", "concat(left(b64, 7), '!', left(num, 2))", "@127.0.0.1:3306/shop", ".env", 1),
+    ("https://build:", "left(hex, 20)", "@git.internal/site", "", 1),
+    ("amqp://queue:", "concat('Winter', left(num, 4), '$')", "@broker", "config/app.yaml", 1),
+    ("password = \"", "concat(left(b64, 5), ',', substr(b64, 6, 4), ';=:', substr(b64, 10, 5))", "\"", "", 1),
+    ("'secret': '", "concat(left(b64, 6), ' ', substr(b64, 7, 6), ':', substr(b64, 13, 4))", "'", "settings.py", 1),
+    ("postgres://user:", "concat('password', left(num, 1))", "@localhost/db", "", 0),
+    ("redis://:", "concat('{cache_password_', left(num, 1), '}')", "@cache", "", 0),
+    ("password: \"", "concat('Please enter the value of field ', left(num, 2))", "\"", "", 0),
+    ("token = '", "concat('required, see section ', left(num, 1))", "'", "", 0),
     ("commit ", "left(hex, 40)", "\n", "", 0),
     ("sha256: ", "hex", "\n", "packages.lock", 0),
     ("checksum=", "left(hex, 32)", " ok", "", 0),
