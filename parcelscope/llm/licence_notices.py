@@ -56,6 +56,21 @@ NOTICES = {
     ],
 }
 
+#: Names that notices call each licence by, short identifiers included.
+NAMES = {
+    "MIT": ["MIT License", "MIT Licence", "License-Identifier: MIT"],
+    "Apache": ["Apache License", "Apache Licence", "Apache Software License", "License-Identifier: Apache"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL", "License-Identifier: GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL"],
+    "BSD": ["BSD License", "BSD Licence", "BSD 3-Clause", "BSD-style license", "License-Identifier: BSD"],
+    "MPL": ["Mozilla Public License", "MPL"],
+    "CC-BY": ["CC BY", "Creative Commons Attribution"],
+    "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
+    "CC-BY-NC": ["CC BY-NC", "Creative Commons Attribution-NonCommercial"],
+    "CC0": ["CC0", "Creative Commons Zero"],
+}
+
 #: Sentences with the same words that declare no licence of a known family.
 OTHERS = [
     "She renewed her driving licence at the office in town.", "The pub lost its license after the fire.",
@@ -68,4 +83,5 @@ OTHERS = [
     "The licensed premises close at midnight.", "Attribution of the painting to the master is uncertain.",
     "Distributed under our own commercial licence agreement.", "See the licence file for the terms.",
     "Licensed under the terms agreed with the seller.", "Released under the name of her late husband.",
+    "The book compares the GPL with the Apache License.", "A lawyer explained how the MIT License differs from the GPL.",
 ]

@@ -2,7 +2,7 @@
 
 A logistic regression on words and word pairs proposes a family.  It stands
 only if its chance beats that of look-alike sentences and the paragraph
-contains a known notice of the family.
+contains a name or a known notice of the family.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm.licence_notices import NOTICES, OTHERS
+from parcelscope.llm.licence_notices import NAMES, NOTICES, OTHERS
 
 #: Every notice has one of these; a paragraph without them declares nothing.
 TELLING = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|\bCC0\b|\bGPL\b"
+#: A line break within a sentence: words or commas before it, more text after it, comment marks aside.
+WRAP = r"\n(?<=[^\s.!?:*#/]\s{0,2}\n)[\x20\t*#/;%-]*+(?=[^\s])"
 UNKNOWN = "unknown"
 SHINGLE = 5
 
@@ -44,14 +46,16 @@ class LicenceModel:
 
 
 def train_licences(spark: SparkSession, notices: dict[str, list[str]] = NOTICES, others: list[str] = OTHERS,
-                   features: int = 1 << 12) -> LicenceModel:
-    """Fit on notices, whole and with foreign words around them, and on look-alikes.
+                   names: dict[str, list[str]] = NAMES, features: int = 1 << 12) -> LicenceModel:
+    """Fit on notices, whole and with foreign words around them, on names in short notices, and on look-alikes.
 
     Every other look-alike is held back to calibrate the unknown class.
     """
     families = [UNKNOWN, *sorted(notices)]
     around = ["{}", "{} and the", "by the author {}", "of it {} in this"]
     rows = [(float(families.index(f)), a.format(n)) for f, own in notices.items() for n in own for a in around]
+    short = ["Licensed under the {}.", "Released under {} v3.", "This project is available under the {}, version 2.", "{}"]
+    rows += [(float(families.index(f)), a.format(n)) for f, own in names.items() for n in own for a in short]
     rows += [(0.0, a.format(n)) for n in others[::2] for a in around]
     ready = lambda rows: spark.createDataFrame(rows, "label double, paragraph string").withColumn(
         "words", _words(F.col("paragraph"))).coalesce(1)
@@ -69,22 +73,23 @@ def train_licences(spark: SparkSession, notices: dict[str, list[str]] = NOTICES,
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str, list[str]] = NOTICES,
-                  least_match: float = 0.8) -> DataFrame:
+                  names: dict[str, list[str]] = NAMES, least_match: float = 0.8) -> DataFrame:
     """One row for each paragraph that speaks of licences: ``doc_id, paragraph_no, paragraph,
     family, chance, match``.
 
-    A paragraph is a line, counted from 0.  ``match`` is the largest share of
-    five-word shingles (a shorter notice is one) of a notice of the proposed
-    family that the paragraph has; under ``least_match`` the family is ``unknown``.  Null and empty
+    A paragraph is a line, or several that wrap one sentence, joined by
+    blanks; paragraphs count from 0, blank ones included.  ``match`` is the
+    largest share of five-word shingles (a shorter notice is one) of a notice
+    or name of the proposed family that the paragraph has; under ``least_match`` the family is ``unknown``.  Null and empty
     texts have no row; repeated documents and lines have one each.
     """
-    telling = F.filter(F.transform(F.split("text", "\n"), lambda p, i: F.struct(i.alias("no"), p.alias("paragraph"))),
+    telling = F.filter(F.transform(F.split(F.regexp_replace("text", WRAP, " "), "\n"), lambda p, i: F.struct(i.alias("no"), p.alias("paragraph"))),
                        lambda p: p["paragraph"].rlike(TELLING))
     rows = documents.select("doc_id", F.explode(telling).alias("p")).select(
         "doc_id", F.col("p.no").alias("paragraph_no"), "p.paragraph").withColumn("words", _words(F.col("paragraph")))
     judged = model.pipeline.transform(rows).withColumn("chances", vector_to_array("probability"))
     known = F.create_map(*(x for f, own in notices.items() for x in (
-        F.lit(f), F.array(*(_shingles(_words(F.lit(n))) for n in own)))))
+        F.lit(f), F.array(*(_shingles(_words(F.lit(n))) for n in [*own, *names.get(f, [])])))))
     proposed = F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1)
     judged = judged.select("doc_id", "paragraph_no", "paragraph", proposed.alias("proposed"),
                            F.array_max("chances").alias("chance"),
