@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import (byte_network, decontamination, language, licences, line_rules, main_text, mixing, secret_scan,
-                             simhash, word_pieces)
+from parcelscope.llm import (byte_network, decontamination, language, licences, line_rules, main_text, mixing, near_vectors,
+                             secret_scan, simhash, word_pieces)
 from parcelscope.llm.labelled_findings import labelled_findings
 from parcelscope.llm.labelled_pages import labelled_pages
 from parcelscope.llm.sampling import remainder
@@ -89,5 +89,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding to others of its label, and the one that stays of each group."""
+    found = near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
