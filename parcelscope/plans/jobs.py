@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import cubes, facts, handoff, promises, quality, reports
+from parcelscope.operators import (buyers, cubes, facts, handoff, lanes, late_chance, promises, quality, reports, seller_cities,
+                                   seller_records, summaries, transit)
 from parcelscope.plans import cleaning, dashboard, publish
 from parcelscope.session import fresh_work_dir, stored
 from parcelscope.sources import csv_files
@@ -502,3 +503,52 @@ def register_views(spark, source_dir):
                SUM(IF(s.seller_state = s.customer_state, 0, c.category_sales_cents)) / 100 AS crossing_brl
         FROM category_fact c JOIN seller_fact s USING (order_id)
         GROUP BY c.category""")
+
+
+# Where delays come from and how parcels travel.
+
+def delivery_time_curves(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return transit.delivery_time_curves(s.orders, s.customers)
+
+
+def parcels_in_transit(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return transit.parcels_in_transit(s.orders, s.customers)
+
+
+def lane_turning_points(spark, source_dir, min_gain: float = 12, min_eligible: int = 100):
+    return lanes.lane_turning_points(*_order_fact_and_sellers(spark, source_dir), min_gain, min_eligible)
+
+
+def explain_late_rate_change(spark, source_dir):
+    return lanes.explain_late_rate_change(*_order_fact_and_sellers(spark, source_dir))
+
+
+def seller_late_chance(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return late_chance.seller_late_chance(facts.order_outcome(s.orders), s.items)
+
+
+def seller_record_at_purchase(spark, source_dir):
+    order_fact, sellers = _order_fact_and_sellers(spark, source_dir)
+    return seller_records.seller_record_at_purchase(order_fact, load_sources(spark, source_dir).reviews, sellers)
+
+
+def seller_city_delays(spark, source_dir):
+    return seller_cities.seller_city_delays(*_order_fact_and_sellers(spark, source_dir))
+
+
+def slice_medians_and_buyers(spark, source_dir):
+    """Store the summaries, then answer every slice from them."""
+    return summaries.slice_medians_and_buyers(stored(summaries.slice_summaries(_order_fact(spark, source_dir)), "slice-summaries"))
+
+
+def draw_notification_trial(spark, source_dir, seed: int = 42):
+    s = load_sources(spark, source_dir)
+    return buyers.draw_notification_trial(facts.order_outcome(s.orders), s.customers, seed)
+
+
+def late_review_words(spark, source_dir):
+    s = load_sources(spark, source_dir)
+    return buyers.late_review_words(facts.order_outcome(s.orders), s.reviews)

@@ -18,6 +18,7 @@ from parcelscope.session import fresh_work_dir
 from parcelscope.sources import schema as S
 from parcelscope.sources.tables import blanks_to_null, load_sources, table_path
 from parcelscope.streaming import queries as Q
+from parcelscope.streaming.overdue import OverdueAlerts
 from parcelscope.streaming.sinks import read_keyed_log, stream_table
 
 
@@ -83,3 +84,14 @@ def stream_low_review_alerts(spark: SparkSession, source_dir: str, work: str | N
     updates = Q.low_review_alert_updates(reviews, late)
     Q.run_stream(updates, f"{work}/table", f"{work}/checkpoint")
     return read_keyed_log(spark, f"{work}/table", ["review_id", "order_id"], updates.schema)
+
+
+def overdue_parcel_alerts(spark: SparkSession, source_dir: str, work: str | None = None, landing: str | None = None,
+                          glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """One alert per order that arrived late or is still missing after its promised day."""
+    work = work or fresh_work_dir(spark, "overdue_parcel_alerts")
+    alerts = OverdueAlerts(f"{work}/table")
+    orders = _stream(spark, source_dir, S.ORDERS, landing, glob, max_files)
+    orders.writeStream.foreachBatch(alerts).option("checkpointLocation", f"{work}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    return alerts.read(spark)
