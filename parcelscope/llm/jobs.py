@@ -46,7 +46,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures of every document, whether quality rules keep it, and its text without lines common to its source."""
+    """Measures of every document, whether quality rules keep it, and which of its lines are common to its source."""
     return line_rules.apply_line_rules(_table(spark, folder, "documents"))
 
 
