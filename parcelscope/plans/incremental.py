@@ -6,17 +6,18 @@ Layout under the destination folder::
     fact_log/batch=<id>/attempt=<a>/           fact rows (re)built by that batch
     _commits/batch=<id>/attempt=<a>/           written last: the batch is applied
 
-Applying batch ``b`` stores its raw rows, finds every order it touches (new
+Applying a batch stores its raw rows, finds every order it touches (new
 orders, orders with new lines or reviews, orders of changed customers),
-rebuilds those orders' fact rows from all rows received up to ``b`` with the
-same builder as the full batch job, and logs them under ``b``.  The current
-fact is, per order, its row from the newest committed batch.
+rebuilds those orders' fact rows from all rows received so far with the same
+builder as the full batch job, and logs them.  The current fact is, per
+order, its row from the newest attempt.
 
 Every application of a batch writes under a new, time-ordered attempt id
-and nothing is ever deleted.  Readers take each batch's rows from its newest
-committed attempt, and every step reads only batches up to ``b``, so applying
-a batch twice, or rerunning after a stop at any point, leaves the same stored
-fact as one clean run, and a corrected batch replaces its earlier version.
+and nothing is ever deleted.  Readers take each batch's raw rows from its
+newest committed attempt, so applying a batch twice, or rerunning after a stop
+at any point, leaves the same stored fact as one clean run.  A corrected batch
+replaces its earlier version, also after later batches: it touches what either
+version holds, and an order that only the earlier one had is logged as gone.
 A batch reads the ids of what was received, and whole rows only from the
 batches that hold orders it touches; no step rewrites the whole fact.
 """
@@ -27,7 +28,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from parcelscope.operators import facts
 from parcelscope.sources import schema as S
@@ -35,6 +36,7 @@ from parcelscope.sources.writers import new_run_id, run_all
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+EXISTS = "_exists"
 INPUT_TABLES = [S.ORDERS, S.CUSTOMERS, S.ITEMS, S.REVIEWS]
 
 
@@ -83,21 +85,18 @@ class IncrementalOrderFact:
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Apply one batch: ``batch`` maps each of orders, customers, items and
         reviews to its new rows (bound sources; items with cent columns)."""
-        attempt = new_run_id()
-        known = [a for b, a in self._committed_attempts().items() if b < batch_id] + [attempt]
+        attempt, done = new_run_id(), self._committed_attempts()
+        replaced = done.pop(batch_id, None)
+        known = [*done.values(), attempt]
         place = [f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"]
         run_all([lambda t=table: batch[t].write.parquet(self._path("received", t, *place)) for table in INPUT_TABLES])
         received = lambda table, attempts: self._stored(f"received/{table}", batch[table].schema, attempts)
 
-        orders = received(S.ORDERS, known)
-        touched_customers = batch[S.CUSTOMERS].select("customer_id").distinct()
-        touched = (
-            batch[S.ORDERS].select("order_id")
-            .unionByName(batch[S.ITEMS].select("order_id"))
-            .unionByName(batch[S.REVIEWS].select("order_id"))
-            .unionByName(orders.join(touched_customers, "customer_id", "left_semi").select("order_id"))
-            .distinct()
-        )
+        orders, own = received(S.ORDERS, known), [attempt, *([replaced] if replaced else [])]
+        touched_customers = received(S.CUSTOMERS, own).select("customer_id").distinct()
+        touched = reduce(DataFrame.unionByName, (
+            *(received(t, own).select("order_id") for t in (S.ORDERS, S.ITEMS, S.REVIEWS)),
+            orders.join(touched_customers, "customer_id", "left_semi").select("order_id"))).distinct()
         holding = self.attempts_with(touched, known)
         orders, items, reviews = (received(t, holding) for t in (S.ORDERS, S.ITEMS, S.REVIEWS))
         t_orders = _newest(orders.join(touched, "order_id", "left_semi"), ["order_id"])
@@ -106,19 +105,22 @@ class IncrementalOrderFact:
         t_items = _newest(items.join(touched, "order_id", "left_semi"), ["order_id", "order_item_id"])
         t_reviews = reviews.join(touched, "order_id", "left_semi").drop(BATCH)
         rebuilt = facts.order_fact(t_orders, t_customers, t_items, t_reviews)
-        rebuilt.write.parquet(self._path("fact_log", *place))
+        logged = rebuilt.withColumn(EXISTS, F.lit(True))
+        if replaced:
+            logged = touched.join(logged, "order_id", "left")
+        logged.write.parquet(self._path("fact_log", *place))
         self.spark.range(1).select(F.lit(batch_id).cast("long").alias("applied")).write.parquet(
             self._path("_commits", *place))
 
     def current(self, schema: StructType) -> DataFrame:
-        """The stored fact: per order, its row from the newest committed batch."""
+        """The stored fact: per order, its row from the newest committed attempt."""
         done = self._committed_attempts()
         if not done:
             return self.spark.createDataFrame([], schema)
-        log = self._stored("fact_log", schema, list(done.values()))
+        log = self._stored("fact_log", StructType([*schema.fields, StructField(EXISTS, BooleanType())]), list(done.values()))
         values = [c for c in schema.fieldNames() if c != "order_id"]
-        latest = log.groupBy("order_id").agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_r"))
-        return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in values]).select(*schema.fieldNames())
+        latest = log.groupBy("order_id").agg(F.max_by(F.struct(*values, EXISTS), F.col(ATTEMPT)).alias("_r"))
+        return latest.where(F.col(f"_r.{EXISTS}")).select("order_id", *[F.col(f"_r.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
     def replay(self, batches: list[tuple[int, dict[str, DataFrame]]], restart: bool = True) -> None:
         """Apply batches in id order, skipping those already committed."""

@@ -169,8 +169,9 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
     Publishes, as one run: the three facts partitioned by purchase year;
     headed CSV reports (monthly cube, seller priority, state priority,
     reviews by delivery, category cube); JSON of the headline and of the
-    audit record; and the dashboard snapshot.  The facts are also registered
-    as temporary views for ad hoc SQL.  The snapshot is written first, and the
+    audit record; and the dashboard snapshot.  Once the run is
+    published, its facts are registered as temporary views for ad hoc SQL, so
+    that these never show a run that failed.  The snapshot is written first, and the
     reports that show its cubes are read from it.
     """
     started = datetime.now(timezone.utc)
@@ -197,7 +198,6 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
         for name, df in (("order_fact", of), ("seller_fact", sf), ("category_fact", cf))
     }
     sof, scf = written["order_fact"], written["category_fact"]
-    register_views(written)
 
     warnings = quality.quality_warnings(src.reviews, src.products, sof)
     members = snapshot_members(sof, src.sellers, scf, warnings)
@@ -222,4 +222,5 @@ def build_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str =
            lambda: W.write_report_json(audit, f"{base}/reports/audit")]
     )
     W.mark_published(spark, dest, run_id)
+    register_views(written)
     return spark.read.schema(headline.schema).json(f"{W.run_dir(dest, run_id)}/reports/summary")

@@ -8,6 +8,7 @@ repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -66,11 +67,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a new shared folder and return it as read back.
 
     This cuts the lineage and survives the loss of executors, unlike cached
-    blocks, which live on the machines that computed them.  A session that
-    names no ``spark.checkpoint.dir`` (a local trial) gets a temporary one.
+    blocks, which live on the machines that computed them.  A session on one
+    machine that names no ``spark.checkpoint.dir`` gets a temporary one; on a
+    cluster, where executors could not share it, that is an error.
     """
     spark = frame.sparkSession
-    if not checkpoint_root(spark, required=False):
+    local = re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master)
+    if not checkpoint_root(spark, required=not local):
         spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     path = fresh_work_dir(spark, purpose)
     frame.write.parquet(path)

@@ -66,3 +66,16 @@ def test_corrected_batch_replaces_the_earlier_one_and_late_reviews_read_little(s
     assert attempts[1] in store.attempts_with(late, list(attempts.values())) and len(attempts) == 3
     store.apply_batch(3, dict(nobody, **{S.REVIEWS: s.reviews.limit(1).withColumn("order_id", F.lit("a3"))}))
     assert {r.order_id: r.review_score for r in store.current(fact_schema(spark, tables)).collect()}["a3"] == 4.0
+
+
+def test_a_corrected_batch_shows_after_later_ones(spark, scratch):
+    s = fixtures.sources(spark)
+    whole = {S.ORDERS: s.orders, S.CUSTOMERS: s.customers, S.ITEMS: s.items, S.REVIEWS: s.reviews}
+    empty = {t: df.limit(0) for t, df in whole.items()}
+    store, schema = IncrementalOrderFact(spark, os.path.join(scratch, "fact")), fact_schema(spark, whole)
+    store.apply_batch(0, dict(whole, **{S.REVIEWS: empty[S.REVIEWS]}))
+    store.apply_batch(1, dict(empty, **{S.REVIEWS: s.reviews}))
+    corrected = s.orders.where("order_id <> 'a2'").withColumn("order_status", F.lit("canceled"))
+    store.apply_batch(0, dict(whole, **{S.ORDERS: corrected, S.REVIEWS: empty[S.REVIEWS]}))
+    expected = facts.order_fact(corrected, s.customers, s.items, s.reviews).select(*schema.fieldNames())
+    assert_same_rows(store.current(schema).collect(), expected.collect())

@@ -7,7 +7,7 @@ from parcelscope.operators import facts
 from parcelscope.sources.tables import blanks_to_null
 from parcelscope.streaming.jobs import overdue_parcel_alerts
 from parcelscope.streaming.overdue import OverdueAlerts
-from tests.fixtures import frames, random_market
+from fixtures import frames, random_market
 
 CLOSED = {"delivered", "canceled", "unavailable"}
 

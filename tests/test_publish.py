@@ -102,3 +102,21 @@ def test_build_from_headed_csv_sources(spark, scratch):
                                                    W.latest_run(spark, os.path.join(scratch, "out"))), "reports", "audit"))
     tables = {r.name: r.value for r in audit.where(F.col("kind") == "table").collect()}
     assert tables["market_orders"] == 6 and tables["order_items"] == 7
+
+
+def test_views_stay_on_the_published_run_when_a_report_fails(spark, scratch, monkeypatch):
+    source = fixtures.write_tables(spark, fixtures.SIX_ORDERS, os.path.join(scratch, "first"))
+    dest = os.path.join(scratch, "out")
+    publish.build_analytics(spark, source, dest)
+    run = W.latest_run(spark, dest)
+    fewer = dict(fixtures.SIX_ORDERS, market_orders=fixtures.SIX_ORDERS["market_orders"][:5],
+                 order_items=fixtures.SIX_ORDERS["order_items"][:6])
+    source = fixtures.write_tables(spark, fewer, os.path.join(scratch, "second"))
+
+    def broken(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(W, "write_report_json", broken)
+    with pytest.raises(OSError):
+        publish.build_analytics(spark, source, dest)
+    assert spark.sql("SELECT count(*) FROM order_fact").first()[0] == 6 and W.latest_run(spark, dest) == run

@@ -4,9 +4,10 @@ offender listing adds up to the violation counts."""
 import copy
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixtures
-from parcelscope.operators import facts, quality
+from parcelscope.operators import cubes, facts, quality, reports
 from parcelscope.sources.tables import blanks_to_null
 
 
@@ -66,6 +67,11 @@ CASES = [
 def test_dirty_input_fails_its_check(spark, rows, key, violations):
     raw, v = checks(spark, rows)
     assert v[key].violations == violations and v[key].passed is (violations == 0)
+    alone = {"shape": quality.check_shape, "null_keys": quality.check_null_keys, "unique_keys": quality.check_unique_keys,
+             "foreign_keys": quality.check_foreign_keys, "review_scores": lambda t: quality.check_review_scores(t["order_reviews"]),
+             "purchase_timestamps": lambda t: quality.check_purchase_timestamps(t["market_orders"]),
+             "money": lambda t: quality.check_money(t["order_items"])}[key[0]](raw)
+    assert [r.violations for r in alone.collect() if (r.check, r.table_name, r.column_name) == key] == [violations]
     offenders = quality.validation_offenders(raw).collect()
     mine = [o for o in offenders if (o.check, o.table_name, o.column_name) == key]
     if key[0] == "unique_keys":
@@ -128,3 +134,17 @@ def test_offenders_job_writes_quarantine_tables(spark, scratch):
     assert [(r.order_item_id, list(r.failed_checks)) for r in items] == [(3, ["money"])]
     assert spark.read.parquet(os.path.join(dest, "order_reviews")).count() == 1
     assert spark.read.parquet(os.path.join(dest, "market_orders")).count() == 0
+
+
+def test_tampered_cube_and_headline_fail(spark):
+    s = fixtures.sources(spark)
+    of = facts.order_fact(s.orders, s.customers, s.items, s.reviews)
+    headline, monthly = reports.headline_kpis(of), cubes.monthly_cube(of)
+    passed = lambda frame, name: {r[name]: r.passed for r in frame.collect()}
+    assert passed(quality.reconcile_cube(headline, monthly), "check") == {"cube_orders": True, "cube_late": True}
+    tampered = monthly.withColumn("late", F.col("late") + 1)
+    assert passed(quality.reconcile_cube(headline, tampered), "check") == {"cube_orders": True, "cube_late": False}
+    assert all(passed(quality.reconcile_headline(s.orders, s.items, headline), "measure").values())
+    for column, measure in [("late_orders", "late_orders"), ("delivered_sales_brl", "delivered_sales_cents"), ("all_orders", "all_orders")]:
+        changed = passed(quality.reconcile_headline(s.orders, s.items, headline.withColumn(column, F.col(column) + 1)), "measure")
+        assert [m for m, ok in changed.items() if not ok] == [measure]

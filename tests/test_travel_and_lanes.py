@@ -10,8 +10,8 @@ import pytest
 
 from parcelscope.functions import columns as C
 from parcelscope.operators import buyers, facts, lanes, late_chance, seller_cities, seller_records, summaries, transit
-from tests.fixtures import random_market, sources
-from tests.helpers import assert_same_rows
+from fixtures import random_market, sources
+from helpers import assert_same_rows
 
 CLOSED = {"delivered", "canceled", "unavailable"}
 
