@@ -123,22 +123,22 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 1500,
-                  sample_chars: int = 12_000) -> Network:
+def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 1500, longest: int = 200_000) -> Network:
     """A network for ``labels.quality``, fitted to a bounded sample of ``documents``.
 
     About ``sample_rows`` documents of each label are drawn, with equal weight
-    of both labels, and at most ``sample_chars`` characters of each, from any
-    place in it; the labels drawn are few enough to go to every executor.
-    Rows without a text or label teach nothing; without any row
-    of one of the labels every score is near that of the other.
+    of both labels; the labels drawn are few enough to go to every executor.
+    Drawn texts count whole, wherever in them lies what the label is about;
+    those of over ``longest`` characters are left out of the sample.  An id
+    that several rows share gives one of them.  Rows without a text or label
+    teach nothing; without any row of one of the labels every score is near
+    that of the other, and without any row at all scores mean nothing.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = sample_per_value(known.join(documents.select("doc_id").distinct(), "doc_id"), "quality", "doc_id",
                              sample_rows)
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
-    rows = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = rows.select("quality", F.col("text").substr(start.cast("int"), F.lit(sample_chars)).alias("text"))
+    rows = documents.where(F.length("text") <= longest).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rows = rows.groupBy("doc_id").agg(F.min(F.struct("quality", "text")).alias("row")).select("row.*")
     rows = sorted(map(tuple, rows.collect()))
     return fit([text for _, text in rows], np.array([label for label, _ in rows]))
 

@@ -85,6 +85,16 @@ class _Writer:
         named = "" if tag in ("article", "main") and self.chance(0.7) else f' class="{self.random.choice(MAIN)}"'
         return f"<{tag}{named} data-main>{self.blocks()}</{tag}>"
 
+    def small(self) -> str:
+        """A page of one or two paragraphs, perhaps with a link or two around them."""
+        link = f'<a href="/">{self.words(1, 2)}</a>'
+        before = self.random.choice(["", "", f"<nav>{link}</nav>", f"<header>{link}</header>", f"<p>{link}</p>", self.other("aside"), self.other("div")])
+        text = "".join(f"<p data-main>{self.words(3, 40)}</p>" for _ in range(self.random.choice([1, 1, 2])))
+        text = f"<h1 data-main>{self.words(1, 8)}</h1>{text}" if self.chance(0.3) else text
+        text = f"<div data-main>{text}</div>" if self.chance(0.3) else text
+        after = f"<footer>{self.words(1, 6)}</footer>" if self.chance(0.3) else ""
+        return f"<body>{before}{text}{after}</body>" if self.chance(0.6) else f"{before}{text}{after}"
+
     def page(self) -> str:
         if self.chance(0.1):
             return f"<body data-main>{self.blocks()}{self.other('footer', ' data-other') if self.chance(0.5) else ''}</body>"
@@ -96,4 +106,6 @@ class _Writer:
 
 
 def labelled_pages(count: int = 400, seed: int = 11) -> list[str]:
-    return [_Writer(seed * 100_003 + i).page() for i in range(count)]
+    """``count`` usual pages, and a small one after every fourth."""
+    writers = [_Writer(seed * 100_003 + i) for i in range(count)]
+    return [page for i, w in enumerate(writers) for page in ([w.page()] if i % 4 else [w.page(), w.small()])]

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.sampling import sample_per_value
@@ -99,11 +99,11 @@ class LanguageModel:
         return self._rows[[seen[word] for word in wanted]]
 
 
-def learn_languages(documents: DataFrame, sample_rows: int = 1000, most_words: int = 40_000) -> LanguageModel:
+def learn_languages(documents: DataFrame, sample_rows: int = 1000, longest: int = 200_000) -> LanguageModel:
     """Word frequencies of each non-null ``lang`` of ``documents``.
 
-    They come from about ``sample_rows`` documents of each language, whole
-    texts, and keep the ``most_words`` most frequent words of each.
+    They come from all words of about ``sample_rows`` documents of each
+    language; texts of over ``longest`` characters are left out of the sample.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +117,10 @@ def learn_languages(documents: DataFrame, sample_rows: int = 1000, most_words: i
 
     kinds = [pa.string(), pa.string(), pa.int64()]
     sample = sample_per_value(documents.select("lang", "text", "doc_id"), "lang", "doc_id", sample_rows)
-    counted = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
+    counted = sample.where(F.length("text") <= longest).select("lang", "text").mapInArrow(count, "lang string, word string, n long")
     counted = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts: dict[str, Counter] = {}
-    for language, word, n in _rows(counted.withColumn("rank", F.row_number().over(order)).where(
-            F.col("rank") <= most_words).select("lang", "word", "n")):
+    for language, word, n in _rows(counted):
         counts.setdefault(language, Counter())[word] = n
     return LanguageModel(counts)
 

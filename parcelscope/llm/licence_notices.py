@@ -85,3 +85,13 @@ OTHERS = [
     "Licensed under the terms agreed with the seller.", "Released under the name of her late husband.",
     "The book compares the GPL with the Apache License.", "A lawyer explained how the MIT License differs from the GPL.",
 ]
+
+#: Sentences that only speak of a licence by its name.
+MENTIONS = [
+    "The {} dates from the eighties and people still argue about it.", "The {} was written long ago at a university.",
+    "Many developers prefer the {} because it covers patents.", "Some companies avoid the {} and its duties.",
+    "A new version of the {} took years to draft.", "What does the {} allow, and what does it forbid?",
+    "Why was the {} changed, and by whom?", "Museums like the {} for photographs of old paintings.",
+    "Critics say that the {} is too weak.", "In her talk she described the history of the {}.",
+    "He asked if the {} was valid in court.", "Teachers explained whether the {} covers pictures.",
+]

@@ -7,6 +7,7 @@ contains a name or a known notice of the family.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,12 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm.licence_notices import NAMES, NOTICES, OTHERS
+from parcelscope.llm.licence_notices import MENTIONS, NAMES, NOTICES, OTHERS
 
-#: Every notice has one of these; a paragraph without them declares nothing.
-TELLING = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|\bCC0\b|\bGPL\b"
+#: Every notice has one of these, or a name of its licence; a paragraph without them declares nothing.
+TELLING = r"licen[sc]|copyright|rights reserved|permission|redistribut|public domain"
+#: What begins an item of a list.
+ITEM = r"\*[\x20\t]|[\x20\t]*+(?:[-+\u2013\u2022]|[0-9]{1,3}[.)]|[a-z][.)])[\x20\t]"
 #: A line break within a sentence: words or commas before it, more text after it, comment marks aside.
-WRAP = r"\n(?<=[^\s.!?:*#/]\s{0,2}\n)[\x20\t*#/;%-]*+(?=[^\s])"
+WRAP = rf"\n(?<=[^\s.!?:*#/]\s{{0,2}}\n)(?!{ITEM})[\x20\t*#/;%-]*+(?=[^\s])"
 UNKNOWN = "unknown"
 SHINGLE = 5
 
@@ -46,8 +49,8 @@ class LicenceModel:
 
 
 def train_licences(spark: SparkSession, notices: dict[str, list[str]] = NOTICES, others: list[str] = OTHERS,
-                   names: dict[str, list[str]] = NAMES, features: int = 1 << 12) -> LicenceModel:
-    """Fit on notices, whole and with foreign words around them, on names in short notices, and on look-alikes.
+                   names: dict[str, list[str]] = NAMES, mentions: list[str] = MENTIONS, features: int = 1 << 12) -> LicenceModel:
+    """Fit on notices, whole and with foreign words around them, on names in short notices and in mere mentions, and on look-alikes.
 
     Every other look-alike is held back to calibrate the unknown class.
     """
@@ -56,6 +59,7 @@ def train_licences(spark: SparkSession, notices: dict[str, list[str]] = NOTICES,
     rows = [(float(families.index(f)), a.format(n)) for f, own in notices.items() for n in own for a in around]
     short = ["Licensed under the {}.", "Released under {} v3.", "This project is available under the {}, version 2.", "{}"]
     rows += [(float(families.index(f)), a.format(n)) for f, own in names.items() for n in own for a in short]
+    rows += [(0.0, m.format(n)) for own in names.values() for n in own for m in mentions]
     rows += [(0.0, a.format(n)) for n in others[::2] for a in around]
     ready = lambda rows: spark.createDataFrame(rows, "label double, paragraph string").withColumn(
         "words", _words(F.col("paragraph"))).coalesce(1)
@@ -78,13 +82,16 @@ def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str,
     family, chance, match``.
 
     A paragraph is a line, or several that wrap one sentence, joined by
-    blanks; paragraphs count from 0, blank ones included.  ``match`` is the
+    blanks, but each item of a list is one; paragraphs count from 0, blank ones
+    included.  ``match`` is the
     largest share of five-word shingles (a shorter notice is one) of a notice
     or name of the proposed family that the paragraph has; under ``least_match`` the family is ``unknown``.  Null and empty
     texts have no row; repeated documents and lines have one each.
     """
+    named = "|".join(re.escape(n) for own in names.values() for n in own)
+    speaks = rf"(?i){TELLING}|\b(?:{named})\b"
     telling = F.filter(F.transform(F.split(F.regexp_replace("text", WRAP, " "), "\n"), lambda p, i: F.struct(i.alias("no"), p.alias("paragraph"))),
-                       lambda p: p["paragraph"].rlike(TELLING))
+                       lambda p: p["paragraph"].rlike(speaks))
     rows = documents.select("doc_id", F.explode(telling).alias("p")).select(
         "doc_id", F.col("p.no").alias("paragraph_no"), "p.paragraph").withColumn("words", _words(F.col("paragraph")))
     judged = model.pipeline.transform(rows).withColumn("chances", vector_to_array("probability"))

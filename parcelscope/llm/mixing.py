@@ -90,21 +90,24 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     seeded order.  ``taken`` counts a document's words in the mix, repeats
     included, ``most_repeats`` times its size at most.
 
-    A null text has size 0.  Repeated rows count each by itself; a tie in the
-    seeded order falls to equal rows, which are interchangeable.
+    A null text has size 0.  Repeated rows count each by itself.  Ids and texts
+    together decide on shard and order, so documents without an id, or with
+    one id in common, are drawn as fairly as others; ties fall to equal rows,
+    which are interchangeable.
     """
-    sizes = stored(documents.select("doc_id", "source", text_words().alias("size"), *keep), "sizes")
+    sizes = stored(documents.select("doc_id", "source", text_words().alias("size"), F.xxhash64("doc_id", "text").alias("_draw"), *keep),
+                   "sizes")
     per_source = stored(source_targets(sizes, weights, most_repeats).join(
         sizes.groupBy("source").agg(F.count("*").alias("rows")).withColumnRenamed("source", "same"),
         F.col("source").eqNullSafe(F.col("same"))).drop("same"), "sources")
     dealt = sizes.join(per_source.withColumnRenamed("source", "same"), F.col("source").eqNullSafe(F.col("same"))).drop("same")
     shards = F.ceil(F.col("rows") / shard_documents)
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("_draw", F.lit(seed)), shards))
 
     summed = dealt.groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("shard_size"))
     quotas = stored(shard_quotas(summed, most_repeats, block_words), "quotas").withColumnsRenamed(
         {"source": "same", "shard": "same_shard"})
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *keep)
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("_draw", F.lit(seed + 1)), "doc_id", "size", *keep)
     dealt = dealt.withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     dealt = dealt.join(quotas, F.col("source").eqNullSafe(F.col("same")) & (F.col("shard") == F.col("same_shard")), "left")
     passes = F.floor(F.col("quota") / F.col("shard_size"))

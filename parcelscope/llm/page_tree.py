@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style noscript template svg iframe head title object canvas math".split())
+UNSEEN = set("script style noscript template svg iframe head title object canvas math textarea datalist".split())
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section select summary "
@@ -35,13 +35,14 @@ class Page:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.page, self.open, self.block = Page(), [], 0
+        self.page, self.open, self.block, self.unseen = Page(), [], 0, []
         self._add("html", [])
 
     def _add(self, tag: str, attributes: list) -> None:
         page, parent = self.page, self.open[-1] if self.open else -1
         page.tags.append(tag)
         page.parents.append(parent)
+        self.unseen.append(tag in UNSEEN or (parent >= 0 and self.unseen[parent]))
         page.names.append({w for k, v in attributes if k in ("class", "id", "role")
                            for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", v or "").lower())})
         own = [LABELS[k] for k, _ in attributes if k in LABELS]
@@ -63,8 +64,8 @@ class _Reader(HTMLParser):
             self._end({"p"}, BLOCKS - {"p"})
         if tag in ENDED_BY:
             self._end(*ENDED_BY[tag])
-        if tag == "body":
-            self._end({"head"})
+        if tag == "body" or tag in BLOCKS:
+            self._end({"head"}, UNSEEN - {"head"})
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID and tag != "html":
@@ -78,7 +79,9 @@ class _Reader(HTMLParser):
         self._end({tag}, {"table"} if tag not in ("table", "body") else frozenset())
 
     def handle_data(self, data: str) -> None:
-        if not UNSEEN.intersection((self.page.tags[self.open[-1]],)):
+        if self.open[-1] == 0 and data.strip():
+            self._add("p", [])  # text outside of all elements is a paragraph, too
+        if not self.unseen[self.open[-1]]:
             self.page.texts.append((self.open[-1], self.block, data))
 
 
@@ -91,7 +94,7 @@ def read_page(html: str | None) -> Page:
 
 
 def page_features(page: Page) -> list[list[str]]:
-    """What is known of each element: tag, names, and how much text and how many links it holds."""
+    """What is known of each element: tag, names, how much text and how many links it holds, and its part of the page's text."""
     size, linked = np.zeros(len(page.tags)), np.zeros(len(page.tags))
     for at, _, text in page.texts:
         size[at] += len(text.strip())
@@ -103,8 +106,11 @@ def page_features(page: Page) -> list[list[str]]:
             linked[parent] += linked[at]
     amount = np.digitize(size, [1, 20, 80, 300, 2000])
     share = np.digitize(linked / np.maximum(size, 1), [0.01, 0.2, 0.5, 0.9])
-    return [["any", f"tag {t}", f"size {a}", f"links {s}", *(f"name {n}" for n in sorted(names))]
-            for t, a, s, names in zip(page.tags, amount, share, page.names)]
+    unlinked = size - linked
+    part, whole = np.digitize(unlinked / max(unlinked[0], 1), [0.05, 0.3, 0.6, 0.9]), amount[0]
+    return [["any", f"tag {t}", f"size {a}", f"links {s}", f"part {p} {t}", f"page {whole} part {p} links {s}",
+             *(f"name {n}" for n in sorted(names))]
+            for t, a, s, p, names in zip(page.tags, amount, share, part, page.names)]
 
 
 def tree_levels(parents: np.ndarray) -> list[np.ndarray]:

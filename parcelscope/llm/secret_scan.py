@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential"
 #: What stands before the password of an address such as scheme://user:password@host.
-USER = r"""://[^\s:/?#@"'<>]{0,100}:"""
+USER = r"""://[^\s:/?#@"'<>]{0,1000}:"""
 ASSIGNED = rf"""(?i:{NAMES})["']?\s?[=:]\s?"""
 #: The password of an address, a quoted value of a telling name up to its closing quote, a run of 16 or more
 #: characters with a digit in it, or whatever else is assigned to a telling name.
 CANDIDATE = (
     rf"""(?<=:)(?<={USER})[^\s/?#"'<>]+(?=@)"""
-    + "".join(rf"""|(?<={q})(?<={ASSIGNED}{q})(?=[^{q}\n]{{6}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,50}}+(?={q})""" for q in "\"'")
+    + "".join(rf"""|(?<={q})(?<={ASSIGNED}{q})(?=[^{q}\n]{{6}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})""" for q in "\"'")
     + r"|(?<![\p{L}\p{N}_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}(?![\p{L}\p{N}@])"
     rf"""|(?<=[=:\s"'])(?<={ASSIGNED}["']?)[^\s"',;=:]{{6,}}+"""
 )
@@ -52,7 +52,7 @@ def _features(before: Column, candidate: Column, after: Column, path: Column) ->
         flag(candidate, "^[0-9]+$"), flag(candidate, ISSUED),
         flag(near, rf"""(?:{NAMES}|key_id|key|bearer|auth)["']?\s*[=:]?\s*["']?$"""),
         flag(near, r"(?:commit|sha\d*|md5|checksum|digest|hash|integrity|uuid|\bid|order|card|phone)\W*(?:sha\d+-)?$"),
-        flag(near, r"""[=:]\s*["']?$"""), flag(path, PLACES), flag(F.right(before, F.lit(110)), f"{USER}$"), share(r"\s"))
+        flag(near, r"""[=:]\s*["']?$"""), flag(path, PLACES), flag(F.right(before, F.lit(1010)), f"{USER}$"), share(r"\s"))
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> str:

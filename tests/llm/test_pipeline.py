@@ -1,7 +1,9 @@
 """Stages of the corpus pipeline, on a small folder and on odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from parcelscope.llm import simhash
+from parcelscope.llm import mixing, simhash
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, small):
@@ -44,6 +46,17 @@ def test_mix_judges_rows_without_an_id_and_with_a_used_one_by_themselves(spark):
 
 
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_documents, no_documents, small):
-    for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, odd_documents, small).count() <= 8
+    own = [c for c in odd_documents.columns if c not in ("doc_id", "text", "lang", "source", "n_chars")]
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, odd_documents.withColumn("_row", F.lit("kept")), small).collect()
+        assert len(rows) <= 8
+        assert all(r[c] == "kept" for r in rows for c in [*own, "_row"] if (name, c) != ("source mix", "taken"))
         assert stage(spark, no_documents, small).count() == 0
+
+
+def test_long_and_short_texts_without_an_id_are_drawn_alike(spark):
+    rows = [(None, f"w{i} " * (10 if i % 2 else 50), "large") for i in range(600)] + [(1, "b " * 5000, "small")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(documents, weights=(1, 1)).where("source = 'large'").collect()
+    share = lambda size: sum(r.taken for r in mixed if r.size == size) / sum(r.size for r in mixed if r.size == size)
+    assert 0.1 < share(10) < 0.95 and abs(share(10) - share(50)) < 0.15
