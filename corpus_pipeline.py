@@ -7,6 +7,9 @@ document's part in the mix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,26 @@ from parcelscope.llm.labelled_findings import labelled_findings
 from parcelscope.llm.sampling import remainder
 from parcelscope.session import stored
 
+READ = ("doc_id", "text", "source", "n_chars")
+
+
+def with_other_columns_apart(stage: Callable) -> Callable:
+    """``stage`` on documents whose other columns have plain numbers for names, so that it can't overwrite them.
+
+    Only what the stage adds replaces a column of the same name.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        numbers = {name: f"column {i}" for i, name in enumerate(docs.columns) if name not in READ}
+        found = stage(spark, docs.withColumnsRenamed(numbers), sf_dir)
+        names = {number: name for name, number in numbers.items()}
+        return found.drop(*(number for number, name in names.items() if name in found.columns)).withColumnsRenamed(names)
+
+    return run_stage
+
 
+@with_other_columns_apart
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the quality network rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -25,11 +47,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns)
 
 
+@with_other_columns_apart
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
     return simhash.one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
+@with_other_columns_apart
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of benchmark items; a document without any other word goes."""
     found = decontamination.find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -39,6 +63,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return found.where(~cut).select(*docs.columns).unionByName(clean.select(*docs.columns))
 
 
+@with_other_columns_apart
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with a mask in place of every secret."""
     forest = secret_scan.train_forest(labelled_findings(spark))
@@ -46,9 +71,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@with_other_columns_apart
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with ``taken``: how many of their words it holds, repeats included."""
-    numbered = stored(docs.drop("taken").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     taken = mixing.mix_sources(numbered, keep=["_row"]).where(F.col("taken") > 0).select("_row", "taken")
     return numbered.join(taken, "_row").drop("_row")
 
