@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 21
 
 
 def add_text_columns(frame: DataFrame, column: str, compute: Callable[..., Sequence[Sequence]], new: str,
@@ -21,7 +21,7 @@ def add_text_columns(frame: DataFrame, column: str, compute: Callable[..., Seque
     ``compute`` gets the texts of some rows as a list, and a list for each
     column of ``also``; it returns a list for each new column.  ``new`` names
     these and their types as in a schema string.  A part of a batch holds
-    about 8 MB of text, or one longer text.  The result has the columns of
+    about 2 MB of text, or one longer text.  The result has the columns of
     ``keep`` (all if not given); new columns replace those of the same name.
     """
     fields = StructType.fromDDL(new).fields
