@@ -57,10 +57,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of benchmark items; a document without any other word goes."""
     found = decontamination.find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    cut, first = F.size("hit_words") > 0, F.get("hit_words", 0)
-    clean = decontamination.cut_hits(found.where(cut & (first["end"] - first["first"] < F.col("n_words"))))
-    clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.where(~cut).select(*docs.columns).unionByName(clean.select(*docs.columns))
+    hit, first = F.size("hit_words") > 0, F.get("hit_words", 0)
+    clean = decontamination.cut_hits(found.where(~hit | (first["end"] - first["first"] < F.col("n_words"))))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", F.when(hit, length).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 @with_other_columns_apart
