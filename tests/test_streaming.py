@@ -14,7 +14,7 @@ from helpers import assert_same_rows
 from parcelscope.operators import cubes, facts
 from parcelscope.sources.tables import load_sources
 from parcelscope.streaming import jobs as SJ
-from parcelscope.streaming.sinks import KeyedLogSink, read_keyed_log
+from parcelscope.streaming.sinks import KeyedLogSink, compact_keyed_log, read_keyed_log
 
 
 def land(source, table, landing, parts, start, stop, sort_by):
@@ -115,3 +115,38 @@ def test_streams_read_a_table_of_part_files(spark, scratch):
 def test_table_is_empty_before_the_first_batch(spark, scratch):
     schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
     assert read_keyed_log(spark, os.path.join(scratch, "none"), ["k"], schema).collect() == []
+
+
+def test_a_compacted_log_reads_the_same(spark, scratch):
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    path, table = os.path.join(scratch, "t"), {}
+    sink = KeyedLogSink(path)
+    rows = lambda: dict(map(tuple, read_keyed_log(spark, path, ["k"], schema).collect()))
+    compact = lambda: compact_keyed_log(spark, path, ["k"], schema)
+    assert compact() is None
+    folded = []
+    for epoch, batch in enumerate([{"a": 1, "b": 2}, {"a": 3, None: 4}, {}, {"b": None, "c": 6}, {"a": 7}, {"c": 8}]):
+        for attempt in range(2):  # the newest batch may be repeated after a stop, also once the log was compacted
+            sink(spark.createDataFrame(list(batch.items()), schema), epoch)
+            table |= batch
+            assert rows() == table
+            folded.append(compact())
+            assert rows() == table
+    assert folded == [None, None, 0, None, None, None, 2, None, 3, None, 4, None]
+
+
+def test_readers_of_a_compacted_log_skip_what_is_folded(spark, scratch):
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    path = os.path.join(scratch, "t")
+    sink = KeyedLogSink(path)
+    for epoch in range(4):
+        sink(spark.createDataFrame([("a", epoch), (f"only {epoch}", epoch)], schema), epoch)
+    assert compact_keyed_log(spark, path, ["k"], schema) == 2
+    for epoch in range(3):  # made unreadable by this test: whoever opens these files fails
+        for folder, _, files in os.walk(os.path.join(path, f"epoch={epoch}")):
+            for file in files:
+                if file.endswith(".parquet"):
+                    with open(os.path.join(folder, file), "wb") as out:
+                        out.write(b"not parquet")
+    got = read_keyed_log(spark, path, ["k"], schema)
+    assert sorted(map(tuple, got.collect())) == [("a", 3), ("only 0", 0), ("only 1", 1), ("only 2", 2), ("only 3", 3)]
