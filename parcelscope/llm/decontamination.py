@@ -11,11 +11,13 @@ import re
 from itertools import repeat
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.fm_index import FMIndex
 from parcelscope.llm.text_columns import add_text_columns
+from parcelscope.session import stored
 
 WINDOW = 10
 _word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -32,15 +34,20 @@ class Phrases:
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for name, text in items:
-            own = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            for i in range(max(1, len(own) - window + 1) if own else 0):
-                owners.setdefault(tuple(own[i : i + window]), set()).update([] if name is None else [name])
+        self.names = [name for name, _ in items]
+        by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, (_, text) in enumerate(items):
+            own = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], np.int32)
+            if len(own):
+                length = min(window, len(own))
+                by_length.setdefault(length, []).append((item, sliding_window_view(own, length)))
         self.groups = []
-        for length in sorted({len(w) for w in owners}):
-            own = [w for w in owners if len(w) == length]
-            self.groups.append((length, np.array(own), [sorted(owners[w]) for w in own]))
+        for length, parts in sorted(by_length.items()):
+            windows, number = np.unique(np.concatenate([w for _, w in parts]), axis=0, return_inverse=True)
+            owners = np.repeat(np.array([i for i, _ in parts], np.int32), [len(w) for _, w in parts])
+            order = np.argsort(number, kind="stable")
+            first = np.concatenate([[0], np.cumsum(np.bincount(number))])
+            self.groups.append((length, windows, owners[order], first))
 
     def find(self, texts: list[str | None], hit_words: list | None = None, items: list | None = None) -> list[list]:
         """For each text its number of words, ranges of hit words, and items with occurrences.
@@ -65,7 +72,7 @@ class Phrases:
         places = self._searchable(shard)
         if len(places):
             index = FMIndex(shard[places])
-            for length, windows, owners in self.groups:
+            for length, windows, owners, first in self.groups:
                 begin, end = index.search(windows)
                 count = end - begin
                 rows = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -74,13 +81,13 @@ class Phrases:
                 np.add.at(edges, at + length, -1)
                 text = np.searchsorted(starts, at, "right") - 1
                 for i, w in np.unique(np.stack([text, window], 1), axis=0).tolist():
-                    named[i].update(owners[w])
+                    named[i].update(self.names[o] for o in owners[first[w] : first[w + 1]])
         change = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(edges) > 0, [0]]).astype(np.int8)))
         ranges: list[list] = [[] for _ in texts]
         begins = change[::2]
         for i, first, end in zip(np.searchsorted(starts, begins, "right") - 1, begins, change[1::2]):
             ranges[i].append({"first": int(first - starts[i]), "end": int(end - starts[i])})
-        return [sizes.tolist(), ranges, [sorted(x) for x in named]]
+        return [sizes.tolist(), ranges, [sorted(x - {None}) for x in named]]
 
     def _searchable(self, shard: np.ndarray) -> np.ndarray:
         """Places of long enough stretches of known words, each with the blank that follows it."""
@@ -92,13 +99,14 @@ class Phrases:
 
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, window: int = WINDOW,
-                   block_chars: int = 20_000_000) -> DataFrame:
+                   block_chars: int = 10_000_000) -> DataFrame:
     """``documents`` with ``n_words``, ranges of ``hit_words`` and the ``items`` they come from.
 
     Null and empty texts have no word.  Items without a word are ignored; hits
     of an item with a null id count, under no name.  ``benchmark`` goes to the
     executors in blocks of about ``block_chars`` characters, each against all
-    documents, so its size is not bounded.
+    documents, so its size is not bounded.  Every fourth block ends in a stored
+    table, so that a task never runs more than four of them at once.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // block_chars
@@ -110,6 +118,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, keep: list[str] |
         last = k == blocks - 1
         documents = add_text_columns(documents, "text", phrases.find, FOUND, also=["hit_words", "items"] if k else [],
                                      keep=kept if last else list(dict.fromkeys([*kept, "text"])))
+        if k % 4 == 3 and not last:
+            documents = stored(documents, "benchmark")
     return documents
 
 
