@@ -94,4 +94,6 @@ MENTIONS = [
     "Why was the {} changed, and by whom?", "Museums like the {} for photographs of old paintings.",
     "Critics say that the {} is too weak.", "In her talk she described the history of the {}.",
     "He asked if the {} was valid in court.", "Teachers explained whether the {} covers pictures.",
+    "Two speakers compared the {} with older ones.", "We discussed the {} and the duties that it brings.",
+    "She read a long article about the {} and its authors.", "The survey counted how often the {} is chosen.",
 ]

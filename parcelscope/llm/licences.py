@@ -25,6 +25,9 @@ TELLING = r"licen[sc]|copyright|rights reserved|permission|redistribut|public do
 ITEM = r"\*[\x20\t]|[\x20\t]*+(?:[-+\u2013\u2022]|[0-9]{1,3}[.)]|[a-z][.)])[\x20\t]"
 #: A line break within a sentence: words or commas before it, more text after it, comment marks aside.
 WRAP = rf"\n(?<=[^\s.!?:*#/]\s{{0,2}}\n)(?!{ITEM})[\x20\t*#/;%-]*+(?=[^\s])"
+#: What may stand between the names of licences that one statement declares together.
+LINK = (r"""(?:[\s,;/()&+"'-]|\b(?:and|or|both|either|any|later|only|the|terms|of|version|v\.?)(?![\p{L}\p{N}])"""
+        r"""|\bv?[0-9]+(?:\.[0-9]+)*)++""")
 UNKNOWN = "unknown"
 SHINGLE = 5
 
@@ -78,18 +81,21 @@ def train_licences(spark: SparkSession, notices: dict[str, list[str]] = NOTICES,
 
 def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str, list[str]] = NOTICES,
                   names: dict[str, list[str]] = NAMES, least_match: float = 0.8) -> DataFrame:
-    """One row for each paragraph that speaks of licences: ``doc_id, paragraph_no, paragraph,
-    family, chance, match``.
+    """One row for each paragraph that speaks of licences and each family that it declares:
+    ``doc_id, paragraph_no, paragraph, family, chance, match``.
 
     A paragraph is a line, or several that wrap one sentence, joined by
     blanks, but each item of a list is one; paragraphs count from 0, blank ones
-    included.  ``match`` is the
-    largest share of five-word shingles (a shorter notice is one) of a notice
-    or name of the proposed family that the paragraph has; under ``least_match`` the family is ``unknown``.  Null and empty
-    texts have no row; repeated documents and lines have one each.
+    included.  ``match`` is the largest share of five-word shingles (a shorter
+    notice is one) of a notice or name of the likeliest family that the
+    paragraph has; under ``least_match`` the family is ``unknown``.  A paragraph
+    that declares the likeliest family declares others too if it names them
+    together, as in "the MIT License or the GPL", or after "under"; their rows
+    have the same ``chance`` and ``match``.  Null and empty texts have no row;
+    repeated documents and lines have their own each.
     """
-    named = "|".join(re.escape(n) for own in names.values() for n in own)
-    speaks = rf"(?i){TELLING}|\b(?:{named})\b"
+    named = rf"\b(?:{'|'.join(re.escape(n) for n in sorted(sum(names.values(), []), key=len, reverse=True))})\b"
+    speaks = rf"(?i){TELLING}|{named}"
     telling = F.filter(F.transform(F.split(F.regexp_replace("text", WRAP, " "), "\n"), lambda p, i: F.struct(i.alias("no"), p.alias("paragraph"))),
                        lambda p: p["paragraph"].rlike(speaks))
     rows = documents.select("doc_id", F.explode(telling).alias("p")).select(
@@ -105,6 +111,18 @@ def find_licences(documents: DataFrame, model: LicenceModel, notices: dict[str,
     share = lambda notice: F.size(F.filter(notice, holds)) / F.size(notice)
     match = F.coalesce(F.array_max(F.transform(F.try_element_at(known, F.col("proposed")), share)), F.lit(0.0))
     sure = (F.col("chance") > model.least) & (F.col("match") >= least_match)
+    families = F.when(sure, _named_together(names, named)).otherwise(F.array(F.lit(UNKNOWN)))
     return judged.withColumn("match", match).select(
-        "doc_id", "paragraph_no", "paragraph", F.when(sure, F.col("proposed")).otherwise(UNKNOWN).alias("family"),
-        "chance", "match")
+        "doc_id", "paragraph_no", "paragraph", F.explode(families).alias("family"), "chance", "match")
+
+
+def _named_together(names: dict[str, list[str]], named: str) -> Column:
+    """The proposed family, then those that ``paragraph`` names in one statement with it or after "under"."""
+    family = F.create_map(*(F.lit(x) for f, own in names.items() for n in own for x in (n.lower(), f)))
+    statements = F.regexp_extract_all("paragraph", F.lit(rf"(?i)(?:\bunder{LINK})?{named}(?:{LINK}{named})*"), F.lit(0))
+    each = F.transform(statements, lambda s: F.struct(
+        s.rlike("(?i)^under").alias("declares"),
+        F.transform(F.regexp_extract_all(s, F.lit(f"(?i){named}"), F.lit(0)),
+                    lambda n: F.try_element_at(family, F.lower(n))).alias("families")))
+    joined = F.filter(each, lambda s: s["declares"] | F.array_contains(s["families"], F.col("proposed")))
+    return F.array_distinct(F.concat(F.array("proposed"), F.flatten(F.transform(joined, lambda s: s["families"]))))
