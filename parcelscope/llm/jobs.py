@@ -67,8 +67,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every likely secret in the documents, masked but for its first four characters."""
-    forest = secret_scan.train_forest(labelled_findings(spark))
-    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"), forest)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    forest = secret_scan.train_forest(labelled_findings(spark), secret_scan.frequent_words(documents))
+    found = secret_scan.find_secrets(documents, forest)
     secret = F.col("secret")
     return found.select("doc_id", F.explode("secrets").alias("secret")).select(
         "doc_id", secret["place"].alias("place"), F.concat(F.left(secret["value"], F.lit(4)), F.lit("...")).alias("begins"),

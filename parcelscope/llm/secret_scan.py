@@ -7,6 +7,7 @@ from one pattern, and the trained forest is applied to them as CASE branches.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -26,7 +27,7 @@ CANDIDATE = (
     rf"""|(?<=[=:\s"'])(?<={ASSIGNED}["']?)[^\s"',;=:]{{6,}}+"""
 )
 ISSUED = "^(?:AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|xox[abp]-|eyJ)"
-#: Words that readable names, paths and placeholders are made of.
+#: Words that readable names, paths and placeholders are made of, whatever the texts are about.
 DICTIONARY = (
     "access account address admin after before build cache chapter check client code color column config content "
     "count create customer data date default delete detail device document dist download email error event example "
@@ -39,12 +40,29 @@ DICTIONARY = (
 PLACES = "(?i)test|example|sample|fixture|readme|docs?/|lock"
 
 
-def _features(before: Column, candidate: Column, after: Column, path: Column) -> Column:
+@dataclass
+class Forest:
+    """``votes`` is an SQL expression over an array ``f`` of features: the share of trees that vote for a secret."""
+
+    votes: str
+    dictionary: list[str]
+
+
+def frequent_words(documents: DataFrame, size: int = 500) -> list[str]:
+    """The ``size`` most frequent words of 5 to 15 letters in the whole ``text`` column, ties by the alphabet.
+
+    Shorter ones would turn up in random strings by chance.
+    """
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{5,15}+(?!\p{L})"), F.lit(0))).alias("word"))
+    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
+
+
+def _features(before: Column, candidate: Column, after: Column, path: Column, dictionary: list[str]) -> Column:
     """Numbers about a candidate, its path and its neighbours, in a fixed order."""
     size = F.length(candidate).cast("double")
     near = F.lower(F.right(before, F.lit(30)))
     share = lambda pattern: F.regexp_count(candidate, F.lit(pattern)) / size
-    unread = F.length(F.regexp_replace(F.lower(candidate), "|".join(DICTIONARY), ""))
+    unread = F.length(F.regexp_replace(F.lower(candidate), "|".join(dictionary), ""))
     flag = lambda text, pattern: F.coalesce(text.rlike(pattern), F.lit(False)).cast("double")
     turns = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     return F.array(
@@ -55,19 +73,20 @@ def _features(before: Column, candidate: Column, after: Column, path: Column) ->
         flag(near, r"""[=:]\s*["']?$"""), flag(path, PLACES), flag(F.right(before, F.lit(1010)), f"{USER}$"), share(r"\s"))
 
 
-def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> str:
+def train_forest(findings: DataFrame, words: list[str] = (), trees: int = 20, depth: int = 6) -> Forest:
     """A forest for labelled findings (``before, candidate, after, path, label``).
 
-    It is returned as an SQL expression over an array ``f`` of features: the
-    share of trees that vote for a secret.
+    ``words`` join the dictionary, whose share of a candidate is one of the
+    features; take those that are frequent in the texts to be searched.
     """
+    dictionary = sorted({*DICTIONARY, *words}, key=lambda w: (-len(w), w))
     columns = (F.col(c) for c in ("before", "candidate", "after", "path"))
-    rows = findings.select(F.col("label").cast("double"), array_to_vector(_features(*columns)).alias("features"))
+    rows = findings.select(F.col("label").cast("double"), array_to_vector(_features(*columns, dictionary)).alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
     votes = []
     for lines in re.split(r"\n\s*Tree \d+.*\n", forest.toDebugString)[1:]:
         votes.append(_branches(iter(line.strip() for line in lines.strip().split("\n"))))
-    return f"({' + '.join(votes)}) / {len(votes)}"
+    return Forest(f"({' + '.join(votes)}) / {len(votes)}", dictionary)
 
 
 def _branches(lines) -> str:
@@ -81,7 +100,7 @@ def _branches(lines) -> str:
     return f"CASE WHEN f[{feature}] <= {float(limit)!r}D THEN {below} ELSE {_branches(lines)} END"
 
 
-def find_secrets(documents: DataFrame, forest: str, threshold: float = 0.5, path: Column | None = None) -> DataFrame:
+def find_secrets(documents: DataFrame, forest: Forest, threshold: float = 0.5, path: Column | None = None) -> DataFrame:
     """``documents`` with ``secrets``, an array of ``place, value, score`` in text order.
 
     ``place`` counts the candidates before the secret.  ``text`` is searched
@@ -93,7 +112,7 @@ def find_secrets(documents: DataFrame, forest: str, threshold: float = 0.5, path
         lambda s: s["score"] >= threshold)).drop("_values", "_between", "_scores")
 
 
-def mask_secrets(documents: DataFrame, forest: str, threshold: float = 0.5, mask: str = "[SECRET]",
+def mask_secrets(documents: DataFrame, forest: Forest, threshold: float = 0.5, mask: str = "[SECRET]",
                  path: Column | None = None) -> DataFrame:
     """``documents`` with ``mask`` in place of every secret; all other text stays as it is."""
     judged = _judged(documents, forest, path)
@@ -103,12 +122,12 @@ def mask_secrets(documents: DataFrame, forest: str, threshold: float = 0.5, mask
     return judged.withColumn("text", text).select(*documents.columns)
 
 
-def _judged(documents: DataFrame, forest: str, path: Column | None) -> DataFrame:
+def _judged(documents: DataFrame, forest: Forest, path: Column | None) -> DataFrame:
     """With all candidates, the text between them, and the score of each."""
     found = documents.withColumn("_values", F.coalesce(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
                                                        F.array().cast("array<string>")))
     between = F.when(F.size("_values") > 0, F.split("text", CANDIDATE, -1))
     features = lambda v, i: _features(F.col("_between")[i], v, F.col("_between")[i + 1],
-                                      F.lit("") if path is None else path)
+                                      F.lit("") if path is None else path, forest.dictionary)
     return found.withColumn("_between", between).withColumn("_features", F.transform("_values", features)).withColumn(
-        "_scores", F.expr(f"transform(_features, f -> {forest})")).drop("_features")
+        "_scores", F.expr(f"transform(_features, f -> {forest.votes})")).drop("_features")
