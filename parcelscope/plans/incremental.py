@@ -3,6 +3,7 @@
 Layout under the destination folder::
 
     received/<table>/batch=<id>/attempt=<a>/   the raw rows each batch delivered
+    touched/batch=<id>/attempt=<a>/            ids of the orders to rebuild
     fact_log/batch=<id>/attempt=<a>/           fact rows (re)built by that batch
     _commits/batch=<id>/attempt=<a>/           written last: the batch is applied
 
@@ -37,6 +38,8 @@ from parcelscope.sources.writers import new_run_id, run_all
 BATCH = "batch"
 ATTEMPT = "attempt"
 EXISTS = "_exists"
+#: Hash values that tell the keys of a batch from others, 64 to a number: at most 262,144 numbers go to every executor.
+HASHES = 1 << 24
 INPUT_TABLES = [S.ORDERS, S.CUSTOMERS, S.ITEMS, S.REVIEWS]
 
 
@@ -79,7 +82,7 @@ class IncrementalOrderFact:
         one = StructType([StructField("order_id", StringType())])
         rows = reduce(DataFrame.unionByName, (
             self._stored(f"received/{t}", one, attempts) for t in (S.ORDERS, S.ITEMS, S.REVIEWS)))
-        found = rows.join(order_ids, "order_id", "left_semi").select(ATTEMPT).distinct()
+        found = _among(rows, order_ids, "order_id").select(ATTEMPT).distinct()
         return sorted(r[ATTEMPT] for r in found.collect())
 
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
@@ -87,23 +90,25 @@ class IncrementalOrderFact:
         reviews to its new rows (bound sources; items with cent columns)."""
         attempt, done = new_run_id(), self._committed_attempts()
         replaced = done.pop(batch_id, None)
-        known = [*done.values(), attempt]
+        earlier = list(done.values())
         place = [f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"]
         run_all([lambda t=table: batch[t].write.parquet(self._path("received", t, *place)) for table in INPUT_TABLES])
         received = lambda table, attempts: self._stored(f"received/{table}", batch[table].schema, attempts)
 
-        orders, own = received(S.ORDERS, known), [attempt, *([replaced] if replaced else [])]
+        own = [attempt, *([replaced] if replaced else [])]
         touched_customers = received(S.CUSTOMERS, own).select("customer_id").distinct()
         touched = reduce(DataFrame.unionByName, (
             *(received(t, own).select("order_id") for t in (S.ORDERS, S.ITEMS, S.REVIEWS)),
-            orders.join(touched_customers, "customer_id", "left_semi").select("order_id"))).distinct()
-        holding = self.attempts_with(touched, known)
+            _among(received(S.ORDERS, earlier), touched_customers, "customer_id").select("order_id"))).distinct()
+        touched.write.parquet(self._path("touched", *place))
+        touched = self.spark.read.schema(touched.schema).parquet(self._path("touched", *place))
+        holding = [*self.attempts_with(touched, earlier), attempt]
         orders, items, reviews = (received(t, holding) for t in (S.ORDERS, S.ITEMS, S.REVIEWS))
-        t_orders = _newest(orders.join(touched, "order_id", "left_semi"), ["order_id"])
-        t_customers = _newest(received(S.CUSTOMERS, known).join(t_orders.select("customer_id"), "customer_id", "left_semi"),
-                              ["customer_id"])
-        t_items = _newest(items.join(touched, "order_id", "left_semi"), ["order_id", "order_item_id"])
-        t_reviews = reviews.join(touched, "order_id", "left_semi").drop(BATCH)
+        t_orders = _newest(_among(orders, touched, "order_id"), ["order_id"])
+        buyers = _likely(orders, touched, "order_id").select("customer_id")
+        t_customers = _newest(_likely(received(S.CUSTOMERS, [*earlier, attempt]), buyers, "customer_id"), ["customer_id"])
+        t_items = _newest(_among(items, touched, "order_id"), ["order_id", "order_item_id"])
+        t_reviews = _among(reviews, touched, "order_id").drop(BATCH)
         rebuilt = facts.order_fact(t_orders, t_customers, t_items, t_reviews)
         logged = rebuilt.withColumn(EXISTS, F.lit(True))
         if replaced:
@@ -130,6 +135,28 @@ class IncrementalOrderFact:
                 self.apply_batch(batch_id, batch)
 
 
+def _likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose ``column`` occurs in ``keys``, and some others with the same hash value.
+
+    A batch touches few of the rows received so far; most others go here,
+    where they are read, and not after a shuffle.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(HASHES))
+    marks = keys.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_place % 64 AS int)))").alias("_marks"))
+    marked = rows.withColumn("_place", place).join(F.broadcast(marks), F.expr("_place div 64") == F.col("_word"))
+    return marked.where(F.expr("getbit(_marks, cast(_place % 64 AS int))") == 1).select(*rows.columns)
+
+
+def _among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` occurs in ``keys``.
+
+    An inner join with distinct keys, as Spark would move a semi join below
+    the one that drops most rows.
+    """
+    return _likely(rows, keys, column).join(keys.select(column).distinct(), column)
+
+
 def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows of the newest batch that delivered each key: a changed order,
     customer or line replaces its earlier versions, while repeats within one

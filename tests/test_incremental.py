@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import fixtures
 from helpers import assert_same_rows
 from parcelscope.operators import facts
+from parcelscope.plans import incremental
 from parcelscope.plans.incremental import IncrementalOrderFact, fact_schema
 from parcelscope.sources import schema as S
 from parcelscope.sources.tables import load_sources
@@ -79,3 +80,18 @@ def test_a_corrected_batch_shows_after_later_ones(spark, scratch):
     store.apply_batch(0, dict(whole, **{S.ORDERS: corrected, S.REVIEWS: empty[S.REVIEWS]}))
     expected = facts.order_fact(corrected, s.customers, s.items, s.reviews).select(*schema.fieldNames())
     assert_same_rows(store.current(schema).collect(), expected.collect())
+
+
+def test_few_of_the_received_rows_are_shuffled_to_find_those_of_a_batch(spark, scratch):
+    rows = spark.range(200000).selectExpr("sha2(string(id), 256) AS order_id", "id")
+    keys = rows.where("id % 1000 = 7").select("order_id").unionByName(spark.createDataFrame([(None,), ("absent",)], "order_id string"))
+    found = incremental._among(rows, keys, "order_id")
+    assert sorted(r.id for r in found.collect()) == list(range(7, 200000, 1000))
+    plan, joins = found._jdf.queryExecution().optimizedPlan(), []
+    while not plan.children().isEmpty():
+        joins += [plan] if plan.nodeName() == "Join" else []
+        plan = plan.children().head()
+    exact, marked = joins
+    assert "getbit" in marked.condition().toString() and "getbit" not in exact.condition().toString()
+    reaching = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, exact.left())
+    assert 200 <= reaching.count() < 220
