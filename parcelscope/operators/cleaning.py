@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import columns as C
@@ -38,19 +38,21 @@ def judge_rows(table: str, rows: DataFrame, judged: dict[str, DataFrame]) -> Dat
     found = rows.select(F.struct(*(rows[f"`{c}`"] for c in rows.columns)).alias("row"))
     faults = _value_faults(table, field)
     if key:
-        found = found.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+        # Dealt by the first part of the key, rows need no other shuffle to be compared or to find what that part refers to.
         names = [f"key_{i}" for i in range(len(key))]
-        differing = found.groupBy(*(field(k).alias(n) for k, n in zip(key, names))).agg(
-            F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
-        found = found.join(differing, [field(k) == F.col(n) for k, n in zip(key, names)], "left")
+        found = found.select("row", *(field(k).alias(n) for k, n in zip(key, names))).repartition(names[0]).groupBy(
+            "row", *names).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+            "versions", F.count(F.lit(1)).over(Window.partitionBy(*names)))
+        differing = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names], F.col("versions") > 1)
         blank = reduce(lambda a, b: a | b, [F.coalesce(field(k).cast("string"), F.lit("")) == "" for k in key])
-        faults += [F.when(blank, F.lit("missing_key")), F.when(F.col("versions").isNotNull(), F.lit("differing_rows"))]
+        faults += [F.when(blank, F.lit("missing_key")), F.when(differing, F.lit("differing_rows"))]
     else:
         found = found.withColumn("copies", F.lit(1).cast("bigint"))
     for child, column, parent in S.FOREIGN_KEYS:
         if child == table:
             trusted = judged[parent].where(F.size("faults") == 0).select(field(column).alias(f"trusted_{column}"))
-            found = found.join(trusted, field(column) == F.col(f"trusted_{column}"), "left")
+            reference = F.col("key_0") if key and column == key[0] else field(column)
+            found = found.join(trusted, reference == F.col(f"trusted_{column}"), "left")
             faults.append(F.when(F.col(f"trusted_{column}").isNull(), F.lit(f"no_trusted_{column}")))
     return found.select("row", "copies", F.array_compact(F.array(*faults)).cast("array<string>").alias("faults"))
 

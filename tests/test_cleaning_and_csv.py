@@ -4,6 +4,7 @@ import pytest
 
 import fixtures
 from parcelscope.operators import quality
+from parcelscope.operators.cleaning import judge_rows
 from parcelscope.plans import cleaning, jobs
 from parcelscope.sources import csv_files
 from parcelscope.sources.tables import SourceError, read_raw_tables
@@ -28,6 +29,15 @@ def test_cleaning_follows_parents_and_keeps_one_copy(spark, scratch):
     assert all(r.rows_quarantined == 0 for r in again.collect())
 
 
+def test_cleaning_shuffles_keyed_rows_once(spark):
+    customers = fixtures.frames(spark, fixtures.SIX_ORDERS)["market_customers"]
+    rows = customers.unionByName(spark.createDataFrame([(None, "a"), (None, "b")], "customer_id string, customer_unique_id string"), True)
+    judged = judge_rows("market_customers", rows, {})
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    faulty = judged.where("row.customer_id IS NULL").select("copies", "faults").collect()
+    assert [tuple(r) for r in faulty] == [(1, ["missing_key"])] * 2
+
+
 # Made-up values that a careless CSV reader or writer would change.
 AWKWARD = [" two  blanks ", 'a "quoted", word', "back\\slash\\", '\\"', "line\nbreak", "carriage\rreturn", "both\r\n", "\t", '"',
            "ação 🙂  ", "﻿mark", "#note", ",", "NULL", "\n", "'", "a\x00b", "\x00"]
