@@ -8,7 +8,8 @@ vector with ``FeatureHasher`` / ``HashingTF`` instead of indexed, so no
 vocabulary is collected to the driver however many sellers or categories
 there are; training is a distributed L-BFGS over the partitions.  Logistic
 regression keeps the predicted probabilities calibrated to the training
-share, which the risk numbers are read as.
+share, which the risk numbers are read as.  The feature rows are stored once,
+since training and scoring both read them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import columns as C
+from parcelscope.session import stored
 
 HASH_WIDTH = 1 << 14
 
@@ -96,7 +98,7 @@ def late_delivery_risk(order_fact: DataFrame, sellers: DataFrame, category_items
     """Train on eligible orders purchased before ``cutoff``; return
     (order_id, late_probability) for eligible orders on or after it."""
     cutoff = cutoff or default_cutoff(order_fact)
-    rows = late_risk_features(order_fact, sellers, order_categories(category_items_df))
+    rows = stored(late_risk_features(order_fact, sellers, order_categories(category_items_df)), "late-risk-rows")
     train, test = _split(rows, cutoff)
     model = _pipeline(
         ["customer_state", "seller", "seller_state", "lane", "month", "weekday", "promised_bucket"],
@@ -133,7 +135,7 @@ def low_review_risk(order_fact: DataFrame, category_items_df: DataFrame, cutoff:
     """Train on reviewed eligible orders purchased before ``cutoff``; return
     (order_id, low_review_probability) for those on or after it."""
     cutoff = cutoff or default_cutoff(order_fact)
-    rows = low_review_features(order_fact, order_categories(category_items_df))
+    rows = stored(low_review_features(order_fact, order_categories(category_items_df)), "low-review-rows")
     train, test = _split(rows, cutoff)
     model = _pipeline(
         ["customer_state", "late_flag", "slack_bucket"],

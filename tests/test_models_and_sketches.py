@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.operators import facts, models, reports
+from parcelscope.plans import jobs
 from parcelscope.sources.tables import load_sources
 
 
@@ -69,3 +70,10 @@ def test_distinct_buyers_within_error(spark, sf01):
         a = approx[r.purchase_month]
         assert a.orders == r.orders
         assert abs(a.buyers - r.buyers) <= 0.06 * r.buyers
+
+
+@pytest.mark.parametrize("job", [jobs.late_delivery_risk_model, jobs.review_score_model])
+def test_scoring_reads_stored_features_not_the_sources(spark, data_root, job):
+    source_dir = os.path.join(data_root, "sf0.01")
+    scored = job(spark, source_dir)
+    assert scored.inputFiles() and not any(source_dir in path for path in scored.inputFiles())
